@@ -1,0 +1,10 @@
+import pytest
+
+from salesflow.plans import dashboard as D
+from salesflow.plans import sql
+from tests.oracle import assert_same, duck
+
+
+@pytest.mark.parametrize("name", ["top_shops"])
+def test_matches_reference_sql(spark, sf_mid, name):
+    assert_same(getattr(D, name)(spark, sf_mid), duck(sf_mid), sql.load(name))
