@@ -67,10 +67,18 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "rn",
                       num_chunks: int | None = None, keep_chunk: bool = False) -> DataFrame:
     """Add a 1-based row number following ``order_cols``, which must be a
     total order (ties would be numbered arbitrarily)."""
+    return numbered_rows(df, order_cols, name, num_chunks, keep_chunk)[0]
+
+
+def numbered_rows(df: DataFrame, order_cols: list, name: str = "rn",
+                  num_chunks: int | None = None,
+                  keep_chunk: bool = False) -> tuple[DataFrame, int]:
+    """``global_row_number`` plus the total number of rows."""
     chunks = range_chunks(df, order_cols, num_chunks)
     counts = [(r[0], r[1]) for r in chunks.groupBy("_chunk").count().collect()]
     out = chunks.withColumn(name, _offsets_column(counts) + F.col("_local") + 1).drop("_local")
-    return out if keep_chunk else out.drop("_chunk")
+    total = sum(n for _, n in counts)
+    return (out if keep_chunk else out.drop("_chunk")), total
 
 
 def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list, value: str,
@@ -81,23 +89,25 @@ def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list, value: s
     (key, chunk) group the running sum is an ordinary window; a hot key is
     spread over many chunks, so no task holds more than one chunk of it.
     The sums of earlier chunks of the same key come from a small table of
-    per-(key, chunk) totals, prefix-summed per key and joined back.
+    per-(key, chunk) totals, prefix-summed per key and joined back.  Keys
+    are packed into one struct so that a null key value forms its own group
+    and still matches in the join.
     """
-    chunks = range_chunks(df, order_cols, num_chunks)
+    if not keys:
+        raise ValueError("keyed_running_sum needs at least one key")
+    chunks = range_chunks(df.withColumn("_key", F.struct(*keys)), order_cols, num_chunks)
     cols = _sort_cols(order_cols)
-    inner = Window.partitionBy(*keys, "_chunk").orderBy(*cols).rowsBetween(
+    inner = Window.partitionBy("_key", "_chunk").orderBy(*cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     within = chunks.withColumn("_within", F.sum(value).over(inner))
-    totals = chunks.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_sum"))
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
+    totals = chunks.groupBy("_key", "_chunk").agg(F.sum(value).alias("_chunk_sum"))
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = totals.select(*keys, "_chunk",
+    carried = totals.select("_key", "_chunk",
                             F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_carry"))
-    joined = within.join(carried, [*keys, "_chunk"], "inner") if keys else None
-    if joined is None:
-        raise ValueError("keyed_running_sum needs at least one key")
-    return (joined.withColumn(name, F.col("_carry") + F.col("_within"))
-            .drop("_carry", "_within", "_chunk", "_local"))
+    return (within.join(carried, ["_key", "_chunk"], "inner")
+            .withColumn(name, F.col("_carry") + F.col("_within"))
+            .drop("_carry", "_within", "_chunk", "_local", "_key"))
 
 
 def prefix_sum_by_bucket(df: DataFrame, bucket: str, order_col: str, value: str,

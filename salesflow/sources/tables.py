@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from salesflow.session import apply_sql_conf
+
 _ts = T.TimestampType()
 
 # Message feeds as they come off a topic: one row per delivery of a message.
@@ -98,7 +100,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema.
+
+    Results of this library are defined in UTC, so reading also pins the
+    session time zone (and adaptive execution) before any expression that
+    depends on it is analysed.
+    """
+    apply_sql_conf(spark)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
@@ -113,6 +121,7 @@ def read_table_stream(spark: SparkSession, path: str, name: str,
     ``path`` is a folder (or a single file) that keeps receiving new Parquet
     files; ``max_files_per_trigger`` bounds the size of a micro-batch.
     """
+    apply_sql_conf(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
