@@ -31,16 +31,32 @@ def committed_deliveries(msgs: DataFrame) -> DataFrame:
 def dedupe_deliveries(msgs: DataFrame) -> DataFrame:
     """One row per message within each delivery (batch_id, attempt).
 
-    A message always carries the same body, so the body joins the grouping
-    key; other columns (arrival times) take their earliest value.  Grouping
-    this way stays a hash aggregate with fixed-width buffers.
+    Copies of a message should be identical, but a copy can arrive with a
+    lost (null) body; the copy kept is the one with a body, then the
+    earliest arrival, then the smallest body text, so the choice never
+    depends on row order.
     """
-    keys = [c for c in ("batch_id", "attempt", "topic_partition", "msg_offset", "value")
+    keys = [c for c in ("batch_id", "attempt", "topic_partition", "msg_offset")
             if c in msgs.columns]
     rest = [c for c in msgs.columns if c not in keys]
-    if not rest:
-        return msgs.distinct()
-    return msgs.groupBy(*keys).agg(*[F.min(c).alias(c) for c in rest])
+    return pick_copy(msgs, keys, rest)
+
+
+def pick_copy(msgs: DataFrame, keys: list[str], cols: list[str],
+              order: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """One row per ``keys``: the copy with a non-null ``value`` first, then
+    the smallest ``order`` columns, then the smallest value."""
+    lead = [c for c in order if c in cols]
+    tail = [c for c in cols if c not in lead]
+    parts = []
+    if "value" in cols:
+        parts.append(F.col("value").isNull().alias("_nobody"))
+        tail = ["value"] + [c for c in tail if c != "value"]
+    parts += [F.col(c) for c in lead + tail]
+    if not parts:
+        return msgs.select(*keys).distinct()
+    best = F.min(F.struct(*parts)).alias("_m")
+    return msgs.groupBy(*keys).agg(best).select(*keys, *[F.col("_m")[c].alias(c) for c in cols])
 
 
 def committed_orders(msgs: DataFrame) -> DataFrame:
@@ -65,7 +81,7 @@ def first_touch_deltas(msgs: DataFrame) -> DataFrame:
     """
     per_delivery = (parse_shop_orders(
         dedupe_deliveries(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
-                                      "value")))
+                                      "received_at", "value")))
         .where(F.col("reason").isNull())
         .groupBy("shop_id", "batch_id", "attempt").agg(F.sum("amt").alias("delta")))
     first = F.min(F.struct("attempt", "delta"))

@@ -112,19 +112,15 @@ def parse_stamped_sentences(msgs: DataFrame) -> DataFrame:
 def distinct_messages(msgs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per message ``(topic_partition, msg_offset)``.
 
-    A message redelivered in several batches is kept in the smallest batch
-    that holds it (ties on the earliest arrival).  The choice is a min over a
-    struct, a partial-aggregatable expression, so a hot message key costs no
-    more than any other.
+    The copy kept is one with a body when any copy has one, then the one in
+    the smallest batch, then the earliest arrival, then the smallest body.
+    The choice is a min over a struct, so it never depends on row order.
     """
+    from salesflow.operators.deliveries import pick_copy
     cols = [c for c in (keep or msgs.columns)
             if c not in ("topic_partition", "msg_offset")]
-    order = [c for c in ("batch_id", "received_at") if c in cols]
-    rest = [c for c in cols if c not in order]
-    packed = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_m")
-    return (msgs.groupBy("topic_partition", "msg_offset").agg(packed)
-            .select("topic_partition", "msg_offset",
-                    *[F.col("_m")[c].alias(c) for c in cols]))
+    return pick_copy(msgs, ["topic_partition", "msg_offset"], cols,
+                     order=("batch_id", "received_at"))
 
 
 def tokenize_messages(msgs: DataFrame, text_col: str = "value") -> DataFrame:

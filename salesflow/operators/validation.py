@@ -79,7 +79,7 @@ def validate_order_lines(lines: DataFrame, max_attempts: int = 3) -> DataFrame:
     shaped = amt_text.rlike(AMOUNT_SHAPE)
     amount, over = order_amount(amt_text)
     t = t.select("file_name", "line_no", "fields",
-                 F.when((F.size(f) >= 3) & shaped, amount).alias("amount"),
+                 F.when((F.size(f) >= 3) & shaped & ~over, amount).alias("amount"),
                  (~shaped | over).alias("_bad_amount"),
                  F.get(f, 2).startswith("3").alias("_bad_date"))
 

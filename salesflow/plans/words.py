@@ -26,7 +26,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every distinct message, split exactly at single spaces."""
     msgs = distinct_messages(_feed(spark, data_dir).select("topic_partition", "msg_offset",
-                                                           "batch_id", "value"))
+                                                           "batch_id", "received_at", "value"))
     return tokenize_messages(msgs.where(F.col("value").isNotNull()))
 
 
