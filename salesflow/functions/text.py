@@ -31,12 +31,32 @@ def field(fields: Column, n: int) -> Column:
     return F.get(fields, n - 1)
 
 
+def ascii_digits(col: Column) -> Column:
+    """True when the text is one or more ASCII digits and nothing else.
+
+    ``translate`` deletes the ten digits; anything left over (a space, a
+    carriage return, a full-width digit) makes the text fail.  This is a
+    plain string pass, cheaper than a regular expression per row.
+    """
+    return (F.length(col) > 0) & (F.translate(col, "0123456789", "") == "")
+
+
+_SIGNS = {SIGNED_DIGITS: ("+", "-"), MINUS_DIGITS: ("-",), UNSIGNED_DIGITS: ()}
+
+
 def strict_bigint(col: Column, pattern: str = SIGNED_DIGITS) -> Column:
-    """Parse text as a BIGINT only when it matches ``pattern`` exactly.
+    """Parse text as a BIGINT only when it is exactly an integer of the
+    given shape (``SIGNED_DIGITS``: optional ``+``/``-``; ``MINUS_DIGITS``:
+    optional ``-``; ``UNSIGNED_DIGITS``: digits only).
 
     Returns null for anything else, including values outside BIGINT.
     """
-    return F.when(col.rlike(pattern), col.try_cast("bigint"))
+    signs = _SIGNS[pattern]
+    body = col
+    if signs:
+        body = F.when(F.substring(col, 1, 1).isin(*signs), F.substring(col, F.lit(2), F.length(col) - 1)
+                      ).otherwise(col)
+    return F.when(ascii_digits(body), col.try_cast("bigint"))
 
 
 def java_split_tokens(col: Column, sep: str = " ") -> Column:

@@ -116,15 +116,19 @@ def prefix_sum_by_bucket(df: DataFrame, bucket: str, order_col: str, value: str,
 
     Meant for already-aggregated series with a bounded bucket size, such as
     one row per second bucketed by day (at most 86,400 rows a bucket): a
-    running window per bucket, plus the running total of earlier buckets from
-    the small per-bucket totals table.
+    running window per bucket, plus the running total of earlier buckets.
+    The bucket totals are read off the same windowed frame, so both branches
+    share one shuffle and the input is computed once; the table of bucket
+    totals has one row per bucket and is broadcast back.
     """
     inner = Window.partitionBy(bucket).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    within = df.withColumn("_within", F.sum(value).over(inner))
-    totals = df.groupBy(bucket).agg(F.sum(value).alias("_b"))
+    whole = Window.partitionBy(bucket)
+    within = (df.withColumn("_within", F.sum(value).over(inner))
+              .withColumn("_bucket_total", F.sum(value).over(whole)))
+    totals = within.groupBy(bucket).agg(F.max("_bucket_total").alias("_b"))
     before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(bucket, F.coalesce(F.sum("_b").over(before), F.lit(0)).alias("_carry"))
-    return (within.join(carried, bucket, "inner")
+    return (within.join(F.broadcast(carried), bucket, "inner")
             .withColumn(name, F.col("_carry") + F.col("_within"))
-            .drop("_carry", "_within"))
+            .drop("_carry", "_within", "_bucket_total"))

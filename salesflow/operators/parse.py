@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.text import (
-    MINUS_DIGITS, SIGNED_DIGITS, UNSIGNED_DIGITS, after_first, before_first,
+    MINUS_DIGITS, SIGNED_DIGITS, ascii_digits, after_first, before_first,
     drop_one_trailing_cr, field, java_split_tokens, split_keep_empty,
     strict_bigint,
 )
@@ -40,24 +40,26 @@ def parse_shop_orders(msgs: DataFrame) -> DataFrame:
     from the regional producer (``amount<TAB>province<TAB>user``) fails
     ``amount`` because its second field is a province.
     """
+    keep = [c for c in ("topic_partition", "msg_offset", "batch_id", "attempt",
+                        "received_at") if c in msgs.columns]
+    # split once; the rules below read the two fields by name
     fields = split_keep_empty(F.col("value"), "\t")
-    shop = field(fields, 1)
-    amt_text = field(fields, 2)
-    amt = strict_bigint(amt_text, SIGNED_DIGITS)
+    staged = msgs.select(*keep, F.col("value").isNull().alias("_null"),
+                         F.size(fields).alias("_n"),
+                         field(fields, 1).alias("_shop"), field(fields, 2).alias("_amt"))
+    amt = strict_bigint(F.col("_amt"), SIGNED_DIGITS)
+    staged = staged.select(*keep, "_null", "_n", "_shop", amt.alias("_amount"))
     reason = _first_failure(
-        ("null", F.col("value").isNull()),
-        ("short", F.size(fields) < 2),
-        ("shop", ~shop.rlike(UNSIGNED_DIGITS)),
-        ("amount", amt.isNull()),
+        ("null", F.col("_null")),
+        ("short", F.col("_n") < 2),
+        ("shop", ~ascii_digits(F.col("_shop"))),
+        ("amount", F.col("_amount").isNull()),
     )
-    keep = [c for c in ("topic_partition", "msg_offset", "batch_id", "attempt",
-                        "received_at") if c in msgs.columns]
-    return (msgs
-            .withColumn("_reason", reason)
-            .select(*keep,
-                    F.when(F.col("_reason").isNull(), shop).alias("shop_id"),
-                    F.when(F.col("_reason").isNull(), amt).alias("amt"),
-                    F.col("_reason").alias("reason")))
+    ok = reason.isNull()
+    return staged.select(*keep,
+                         F.when(ok, F.col("_shop")).alias("shop_id"),
+                         F.when(ok, F.col("_amount")).alias("amt"),
+                         reason.alias("reason"))
 
 
 def parse_sales_csv(msgs: DataFrame) -> DataFrame:
@@ -69,26 +71,30 @@ def parse_sales_csv(msgs: DataFrame) -> DataFrame:
     date field; ``event_ts`` is that field as a UTC time when it has exactly
     the ``yyyy-MM-dd HH:mm:ss`` shape and names a real time.
     """
+    base = ["topic_partition", "msg_offset", "batch_id", "received_at"]
     fields = split_keep_empty(F.col("value"), ",")
-    date_text = field(fields, 1)
-    amt = strict_bigint(field(fields, 2), MINUS_DIGITS)
+    staged = msgs.select(*base, F.col("value").isNull().alias("_null"),
+                         F.size(fields).alias("_n"), field(fields, 1).alias("_date"),
+                         field(fields, 2).alias("_amt"), field(fields, 3).alias("_city"),
+                         field(fields, 4).alias("_product"))
+    staged = staged.withColumn("_amount", strict_bigint(F.col("_amt"), MINUS_DIGITS))
     reason = _first_failure(
-        ("null", F.col("value").isNull()),
-        ("short", F.size(fields) < 2),
-        ("amount", amt.isNull()),
+        ("null", F.col("_null")),
+        ("short", F.col("_n") < 2),
+        ("amount", F.col("_amount").isNull()),
     )
+    staged = staged.withColumn("_reason", reason)
     ok = F.col("_reason").isNull()
+    date_text = F.col("_date")
     event_ts = F.when(date_text.rlike(SECOND_SHAPE),
                       F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd HH:mm:ss")))
-    return (msgs
-            .withColumn("_reason", reason)
-            .select("topic_partition", "msg_offset", "batch_id", "received_at",
-                    F.when(ok, F.substring(date_text, 1, 10)).alias("day"),
-                    F.when(ok, event_ts).alias("event_ts"),
-                    F.when(ok, amt).alias("amt"),
-                    F.when(ok, field(fields, 3)).alias("city"),
-                    F.when(ok, field(fields, 4)).alias("product"),
-                    F.col("_reason").alias("reason")))
+    return staged.select(*base,
+                         F.when(ok, F.substring(date_text, 1, 10)).alias("day"),
+                         F.when(ok, event_ts).alias("event_ts"),
+                         F.when(ok, F.col("_amount")).alias("amt"),
+                         F.when(ok, F.col("_city")).alias("city"),
+                         F.when(ok, F.col("_product")).alias("product"),
+                         F.col("_reason").alias("reason"))
 
 
 def parse_stamped_sentences(msgs: DataFrame) -> DataFrame:
