@@ -30,7 +30,7 @@ def _first_failure(*rules: tuple[str, Column]) -> Column:
     return expr
 
 
-def parse_shop_orders(msgs: DataFrame) -> DataFrame:
+def parse_shop_orders(msgs: DataFrame, keep_body: bool = False) -> DataFrame:
     """Parse ``shop_id<TAB>amount`` order messages.
 
     Rules, in order: ``null`` (no body), ``short`` (fewer than 2 fields),
@@ -38,10 +38,13 @@ def parse_shop_orders(msgs: DataFrame) -> DataFrame:
     optionally signed ASCII integer within BIGINT).  Shop ids stay text, so
     leading zeros are kept; fields after the second are ignored.  A message
     from the regional producer (``amount<TAB>province<TAB>user``) fails
-    ``amount`` because its second field is a province.
+    ``amount`` because its second field is a province.  With ``keep_body``
+    the raw ``value`` travels along, for quarantine tables.
     """
     keep = [c for c in ("topic_partition", "msg_offset", "batch_id", "attempt",
                         "received_at") if c in msgs.columns]
+    if keep_body:
+        keep.append("value")
     # split once; the rules below read the two fields by name
     fields = split_keep_empty(F.col("value"), "\t")
     staged = msgs.select(*keep, F.col("value").isNull().alias("_null"),

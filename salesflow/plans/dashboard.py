@@ -8,7 +8,7 @@ forms are what it must converge to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.keys import money_text
@@ -179,3 +179,55 @@ def lookup_state_left(spark: SparkSession, data_dir: str) -> DataFrame:
     state = state_grand_total(spark, data_dir).select(F.col("key").alias("re_key"), "value")
     return lookup_left(tokens.withColumnRenamed("token", "re_key"), state, "re_key", "re_key") \
         .select("request_id", "pos", "re_key", "value")
+
+
+def dashboard_poll_service(spark: SparkSession, data_dir: str,
+                           lag_ms: int = CURVE_LAG_MS) -> DataFrame:
+    """Dashboard polls answered against what was committed when they arrived.
+
+    A batch is committed when the last message of its committed (highest)
+    attempt has been read.  The grand total after each commit time is a
+    prefix sum over the commit series (one row per commit time), and each
+    poll takes the latest commit at or before its arrival through an as-of
+    lookup, so the work is linear in polls plus batches.
+
+    Columns: request_id, function_name, requested_at, committed_batch (the
+    last batch committed by then), grand_total (the kfk-all total then),
+    x_time and point_amt (for curve polls: the lagged second and the curve
+    point stored there).  Ranking polls carry the committed batch; their
+    panel is read from the leaderboard table published for that batch.
+    """
+    from salesflow.operators.deliveries import committed_deliveries
+    from salesflow.operators.ordering import prefix_sum_by_bucket
+    msgs = read_table(spark, data_dir, "order_msgs")
+    rows = committed_deliveries(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
+                                            "received_at", "value"))
+    commits = rows.groupBy("batch_id").agg(F.max("received_at").alias("committed_at"))
+    orders = parse_shop_orders(rows).where(F.col("reason").isNull())
+    per_batch = orders.groupBy("batch_id").agg(F.sum("amt").alias("_amt"))
+    per_time = (commits.join(per_batch, "batch_id", "left")
+                .groupBy("committed_at")
+                .agg(F.coalesce(F.sum("_amt"), F.lit(0)).alias("_amt"),
+                     F.max("batch_id").alias("committed_batch"))
+                .withColumn("_day", F.to_date("committed_at")))
+    series = prefix_sum_by_bucket(per_time, "_day", "committed_at", "_amt", "grand_total")
+    # the batch committed last by a time is the largest batch committed up to then
+    last_batch = Window.partitionBy("_day").orderBy("committed_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    series = series.withColumn("committed_batch", F.max("committed_batch").over(last_batch))
+    polls = read_table(spark, data_dir, "poll_requests").select(
+        "request_id", "function_name", "requested_at")
+    answered = asof_latest(polls, "requested_at",
+                           series.select("committed_at", "grand_total", "committed_batch"),
+                           "committed_at", ["grand_total", "committed_batch"])
+    curve = running_total_curve(spark, data_dir).select(F.col("ts").alias("_lagged"),
+                                                        F.col("amt_sum").alias("point_amt"))
+    lagged = lagged_second(F.col("requested_at"), lag_ms)
+    is_curve = F.col("function_name") == "xtime_Amt"
+    out = (answered.withColumn("_lagged", F.when(is_curve, lagged))
+           .join(curve, "_lagged", "left"))
+    return out.select("request_id", "function_name", "requested_at", "committed_batch",
+                      F.when(F.col("function_name") == "all_Amt",
+                             F.coalesce("grand_total", F.lit(0))).alias("grand_total"),
+                      F.date_format("_lagged", "yyyyMMdd-HH:mm:ss").alias("x_time"),
+                      "point_amt")

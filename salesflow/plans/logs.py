@@ -17,6 +17,11 @@ def order_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_order_lines(read_table(spark, data_dir, "order_log_lines"))
 
 
+def order_log_accepted_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and count of the accepted order log amounts."""
+    return accepted_order_total(order_log_validation(spark, data_dir))
+
+
 def accepted_order_total(validated: DataFrame) -> DataFrame:
     """Sum of the accepted amounts (the figure the validation job reports)."""
     return validated.where(F.col("status") == "accepted").agg(

@@ -25,14 +25,11 @@ def parse_shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic_partition", "msg_offset", "batch_id", "attempt", "shop_id", "amt", "reason")
 
 
-def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected feed rows with their raw body and reason."""
-    msgs = _feed(spark, data_dir)
-    parsed = parse_orders(msgs).select("topic_partition", "msg_offset", "batch_id", "attempt",
-                                       "reason")
-    return parsed.where(F.col("reason").isNotNull()).join(
-        msgs.select("topic_partition", "msg_offset", "batch_id", "attempt", "value").distinct(),
-        ["topic_partition", "msg_offset", "batch_id", "attempt"])
+    parsed = parse_orders(_feed(spark, data_dir), keep_body=True)
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "topic_partition", "msg_offset", "batch_id", "attempt", "reason", "value")
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,11 +76,11 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None)
     """foreachBatch body of the dashboard job."""
     spark = batch.sparkSession
     parsed = parse_shop_orders(batch.select("topic_partition", "msg_offset", "batch_id",
-                                            "attempt", "received_at", "value"))
+                                            "attempt", "received_at", "value"), keep_body=True)
     parsed = parsed.persist()
     try:
         sinks.write_epoch(parsed.where(F.col("reason").isNotNull()), f"{out}/quarantine", epoch)
-        aggs = delivery_aggregates(parsed.where(F.col("reason").isNull()))
+        aggs = delivery_aggregates(parsed.where(F.col("reason").isNull()).drop("value"))
         sinks.write_epoch(aggs, f"{out}/deliveries", epoch)
     finally:
         parsed.unpersist()
