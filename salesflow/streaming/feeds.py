@@ -144,3 +144,36 @@ def run_user_enrichment(spark: SparkSession, users_path: str, bridge: DataFrame,
 def read_enriched_users(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_epochs(spark, f"{out}/users").select(
         "user_id", "user_name", "dept_name", "create_date")
+
+
+def run_line_count(spark: SparkSession, folder: str, checkpoint: str, out: str,
+                   max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Number every line of the log files in ``folder`` with one global count.
+
+    Each run picks up the files added since the last run; their lines are
+    numbered in (file name, line) order after every line counted before,
+    which is the global order when log files are rotated under increasing
+    names.  The running total is kept per epoch next to the lines."""
+    from salesflow.operators.ordering import numbered_rows
+    from salesflow.sources.text import number_lines, read_log_lines_stream
+
+    stream = read_log_lines_stream(spark, folder, max_files_per_trigger)
+
+    def body(df: DataFrame, epoch: int) -> None:
+        lines = number_lines(df.withColumn("_mid", F.monotonically_increasing_id()))
+        totals_path = f"{out}/line_totals"
+        try:
+            prior = sinks.read_epochs(spark, totals_path).where(F.col("epoch") < epoch)
+            offset = prior.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+        except Exception:
+            offset = 0
+        numbered, total = numbered_rows(lines, ["file_name", "line_no"], name="_n")
+        result = numbered.select("file_name", "line_no", "line",
+                                 (F.col("_n") + F.lit(int(offset))).alias("num"))
+        sinks.write_epoch(result, f"{out}/lines", epoch)
+        sinks.write_epoch(spark.createDataFrame([(int(total),)], "lines long"), totals_path, epoch)
+    return _start(stream, body, checkpoint, available_now)
+
+
+def read_numbered_lines(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_epochs(spark, f"{out}/lines").select("file_name", "line_no", "line", "num")

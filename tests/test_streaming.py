@@ -90,3 +90,31 @@ def test_user_enrichment_stream_matches_batch(spark, sf_small, tmp_path):
                               read_table(spark, sf_small, "departments"),
                               str(tmp_path / "ckpt"), out, max_files_per_trigger=1)
     same_rows(feeds.read_enriched_users(spark, out), users.user_enrichment_append(spark, sf_small))
+
+
+def test_line_count_picks_up_new_files(spark, tmp_path):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    texts = {}
+
+    def add(name, n, stamp):
+        # made-up access log lines
+        lines = [f"app-{i % 3}\t2026-11-02 00:{i % 60:02d}\tcart" if i % 9 else "" for i in range(n)]
+        (folder / name).write_text("\n".join(lines) + "\n")
+        os.utime(folder / name, (stamp, stamp))
+        texts[name] = lines
+
+    add("svc-000.log", 120, 1_000_000)
+    add("svc-001.log", 80, 1_000_001)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    feeds.run_line_count(spark, str(folder), ckpt, out, max_files_per_trigger=1)
+    add("svc-002.log", 50, 1_000_002)
+    feeds.run_line_count(spark, str(folder), ckpt, out)
+    got = {(os.path.basename(r.file_name), r.line_no): (r.line, r.num)
+           for r in feeds.read_numbered_lines(spark, out).collect()}
+    want, num = {}, 0
+    for name in sorted(texts):
+        for i, line in enumerate(texts[name]):
+            num += 1
+            want[(name, i + 1)] = (line, num)
+    assert got == want
