@@ -9,7 +9,7 @@ support.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.operators.parse import parse_shop_orders
@@ -45,18 +45,20 @@ def dedupe_deliveries(msgs: DataFrame) -> DataFrame:
 def pick_copy(msgs: DataFrame, keys: list[str], cols: list[str],
               order: tuple[str, ...] = ("received_at",)) -> DataFrame:
     """One row per ``keys``: the copy with a non-null ``value`` first, then
-    the smallest ``order`` columns, then the smallest value."""
-    lead = [c for c in order if c in cols]
-    tail = [c for c in cols if c not in lead]
-    parts = []
+    the smallest ``order`` columns, then the smallest value.
+
+    ``row_number() == 1`` over the key is planned with a per-partition group
+    limit before the shuffle, so repeated copies of a hot key are trimmed on
+    the map side, and only one sort is needed."""
+    lead = [F.col(c).asc() for c in order if c in cols]
+    tail = [F.col(c).asc() for c in cols if c not in order and c != "value"]
     if "value" in cols:
-        parts.append(F.col("value").isNull().alias("_nobody"))
-        tail = ["value"] + [c for c in tail if c != "value"]
-    parts += [F.col(c) for c in lead + tail]
-    if not parts:
-        return msgs.select(*keys).distinct()
-    best = F.min(F.struct(*parts)).alias("_m")
-    return msgs.groupBy(*keys).agg(best).select(*keys, *[F.col("_m")[c].alias(c) for c in cols])
+        lead = [F.col("value").isNull().asc()] + lead
+        tail = [F.col("value").asc()] + tail
+    w = Window.partitionBy(*keys).orderBy(*(lead + tail)) if lead + tail else \
+        Window.partitionBy(*keys).orderBy(*keys)
+    return (msgs.select(*keys, *cols).withColumn("_copy", F.row_number().over(w))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def committed_orders(msgs: DataFrame) -> DataFrame:
