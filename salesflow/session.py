@@ -17,6 +17,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # coalesce shuffle partitions towards a target size rather than towards
+    # the core count, so a large initial partition count stays cheap
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -52,6 +56,26 @@ def apply_sql_conf(spark: SparkSession) -> None:
         spark.conf.set(key, SESSION_CONF[key])
 
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk and is
+    checkpointed incrementally) unless a provider was chosen already; large
+    de-duplication and per-key state then does not live on the JVM heap.
+    A query keeps the provider it was first started with."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        if not _has_started_queries(spark):
+            spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def _has_started_queries(spark: SparkSession) -> bool:
+    return bool(spark.streams.active)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, setting one only in local mode.
 

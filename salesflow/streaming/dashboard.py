@@ -6,8 +6,10 @@ Feed rows arrive as a stream of deliveries.  Each micro-batch:
    de-duplication bounded by a watermark on arrival time);
 2. parses the bodies with the declared schema and writes rejected rows with
    their reason to the quarantine table;
-3. sums the accepted orders per (batch_id, attempt, shop, second) and writes
-   these delivery aggregates under the epoch -- far fewer rows than orders;
+3. sums the accepted orders per (batch_id, attempt, shop) and per
+   (batch_id, attempt, second) and writes these delivery aggregates under the
+   epoch -- one row per shop or per second of a delivery, far fewer than
+   orders;
 4. rebuilds the published tables from the delivery aggregates: the highest
    attempt of each batch counts, earlier attempts leave no trace; shop
    totals, leaderboard, grand total and curve are written as one versioned
@@ -29,33 +31,58 @@ from salesflow.operators.lookups import attach_names
 from salesflow.operators.ordering import prefix_sum_by_bucket
 from salesflow.operators.parse import parse_shop_orders
 from salesflow.sources.tables import read_table_stream
+from salesflow.session import use_rocksdb_state
 from salesflow.streaming import sinks
 
-DELIVERY_AGG = T.StructType([
+BY_SHOP = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.IntegerType()),
     T.StructField("shop_id", T.StringType()),
-    T.StructField("second", T.TimestampType()),
     T.StructField("amt", T.LongType()),
     T.StructField("orders", T.LongType()),
     T.StructField("epoch", T.LongType()),
 ])
 
+ATTEMPTS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+BY_SECOND = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("second", T.TimestampType()),
+    T.StructField("amt", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+
+def delivery_aggregates(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted orders summed per (batch_id, attempt, shop_id) and per
+    (batch_id, attempt, second)."""
+    by_shop = (accepted.groupBy("batch_id", "attempt", "shop_id")
+               .agg(F.sum("amt").alias("amt"), F.count(F.lit(1)).alias("orders")))
+    by_second = (accepted.groupBy("batch_id", "attempt",
+                                  F.date_trunc("second", "received_at").alias("second"))
+                 .agg(F.sum("amt").alias("amt")))
+    return by_shop, by_second
+
 
-def delivery_aggregates(accepted: DataFrame) -> DataFrame:
-    """Accepted orders summed per (batch_id, attempt, shop_id, second)."""
-    return (accepted.groupBy("batch_id", "attempt", "shop_id",
-                             F.date_trunc("second", "received_at").alias("second"))
-            .agg(F.sum("amt").alias("amt"), F.count(F.lit(1)).alias("orders")))
+def _committed(aggs: DataFrame, attempts: DataFrame) -> DataFrame:
+    return aggs.join(attempts, ["batch_id", "attempt"], "left_semi")
 
 
-def published_tables(aggs: DataFrame, names: DataFrame | None) -> dict[str, DataFrame]:
+def published_tables(seen: DataFrame, by_shop: DataFrame, by_second: DataFrame,
+                     names: DataFrame | None) -> dict[str, DataFrame]:
     """Shop totals, leaderboard, grand total and curve from delivery
-    aggregates, counting only the highest attempt of each batch."""
-    latest = aggs.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    committed = aggs.join(latest, ["batch_id", "attempt"], "left_semi")
-    per_batch = committed.groupBy("shop_id", "batch_id").agg(F.sum("amt").alias("amt"),
-                                                            F.sum("orders").alias("orders"))
+    aggregates, counting only the highest attempt of each batch.  ``seen``
+    lists every delivery (batch_id, attempt), including those whose orders
+    were all rejected, since such an attempt still replaces earlier ones."""
+    attempts = seen.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    committed_seconds = _committed(by_second, attempts)
+    per_batch = (_committed(by_shop, attempts).groupBy("shop_id", "batch_id")
+                 .agg(F.sum("amt").alias("amt"), F.sum("orders").alias("orders")))
     totals = S.opaque_totals(per_batch)
     board = per_batch.groupBy("shop_id").agg(F.sum("amt").alias("amt_sum"),
                                              F.sum("orders").alias("order_count"))
@@ -65,7 +92,8 @@ def published_tables(aggs: DataFrame, names: DataFrame | None) -> dict[str, Data
         board = board.withColumn("shop_name", F.lit(None).cast("string"))
     board = board.select("shop_id", "shop_name", "amt_sum", "order_count")
     grand = S.grand_total(per_batch.select("batch_id", "amt"))
-    per_second = (committed.groupBy(F.col("second").alias("ts")).agg(F.sum("amt").alias("_amt"))
+    per_second = (committed_seconds.groupBy(F.col("second").alias("ts"))
+                  .agg(F.sum("amt").alias("_amt"))
                   .withColumn("_day", F.to_date("ts")))
     curve = prefix_sum_by_bucket(per_second, "_day", "ts", "_amt", "amt_sum").select(
         F.date_format("ts", SECOND_KEY_FORMAT).alias("x_time"), "ts", "amt_sum")
@@ -80,12 +108,18 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None)
     parsed = parsed.persist()
     try:
         sinks.write_epoch(parsed.where(F.col("reason").isNotNull()), f"{out}/quarantine", epoch)
-        aggs = delivery_aggregates(parsed.where(F.col("reason").isNull()).drop("value"))
-        sinks.write_epoch(aggs, f"{out}/deliveries", epoch)
+        sinks.write_epoch(parsed.select("batch_id", "attempt").distinct(),
+                          f"{out}/deliveries_seen", epoch)
+        by_shop, by_second = delivery_aggregates(parsed.where(F.col("reason").isNull()))
+        sinks.write_epoch(by_shop, f"{out}/deliveries_by_shop", epoch)
+        sinks.write_epoch(by_second, f"{out}/deliveries_by_second", epoch)
     finally:
         parsed.unpersist()
-    history = sinks.read_epochs(spark, f"{out}/deliveries", DELIVERY_AGG, upto=epoch)
-    sinks.publish(spark, f"{out}/published", epoch, published_tables(history, names))
+    shops = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP, upto=epoch)
+    seconds = sinks.read_epochs(spark, f"{out}/deliveries_by_second", BY_SECOND, upto=epoch)
+    seen = sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS, upto=epoch)
+    sinks.publish(spark, f"{out}/published", epoch,
+                  published_tables(seen, shops, seconds, names))
 
 
 def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
@@ -99,6 +133,7 @@ def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out
     the published tables.  With ``available_now`` the call processes what is
     there and returns the finished query; otherwise it keeps running.
     """
+    use_rocksdb_state(spark)
     stream = read_table_stream(spark, feed_path, "order_msgs", max_files_per_trigger)
     deduped = (stream.withWatermark("received_at", dedup_delay)
                .dropDuplicatesWithinWatermark(["batch_id", "attempt", "topic_partition",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from salesflow.operators.parse import parse_sales_csv, tokenize_messages
 from salesflow.plans.users import enrich_users
 from salesflow.sources.tables import read_table_stream
+from salesflow.session import use_rocksdb_state
 from salesflow.streaming import sinks
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
@@ -29,6 +30,7 @@ MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
 def _start(stream: DataFrame, body, checkpoint: str, available_now: bool,
            output_mode: str = "append"):
+    use_rocksdb_state(stream.sparkSession)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(body)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

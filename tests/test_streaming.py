@@ -62,6 +62,31 @@ def test_dashboard_stream_matches_batch_across_restart(spark, sf_small, tmp_path
     assert rejected.count() > 0
 
 
+def test_retry_with_only_rejected_orders_replaces_the_first_attempt(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    utc = dt.timezone.utc
+    t = dt.datetime(2026, 11, 3, 12, tzinfo=utc)
+    schema = pa.schema([("msg_offset", pa.int64()), ("topic_partition", pa.int32()),
+                        ("batch_id", pa.int64()), ("attempt", pa.int32()),
+                        ("received_at", pa.timestamp("us", tz="UTC")),
+                        ("produced_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    # batch 2 is retried and its retry holds only an unparseable body
+    parts = [[(1, 0, 1, 1, t, t, "11\t10")], [(2, 0, 2, 1, t, t, "11\t5")],
+             [(2, 0, 2, 2, t + dt.timedelta(seconds=1), t, "11\tbad")]]
+    for i, part in enumerate(parts):
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema=schema)
+        pq.write_table(table, feed / f"p{i}.parquet")
+        os.utime(feed / f"p{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    out = str(tmp_path / "out")
+    run_shop_dashboard(spark, str(feed), str(tmp_path / "ckpt"), out, max_files_per_trigger=1)
+    totals = sinks.read_published(spark, f"{out}/published", "shop_totals").collect()
+    assert [(r.key, r.value, r.batch_id) for r in totals] == [("11", 10, 1)]
+
+
 def test_word_count_stream_matches_batch(spark, sf_small, tmp_path):
     feed = str(tmp_path / "feed")
     split_feed(os.path.join(sf_small, "sentence_msgs.parquet"), feed, ["received_at"], 4)
