@@ -79,3 +79,12 @@ def skew_report(parsed: DataFrame, part_col: str = "topic_partition",
                     F.coalesce("distinct_shops", F.lit(0)).cast("long").alias("distinct_shops"),
                     F.col("_top._k").alias("top_shop"),
                     (-F.col("_top._neg") / F.col("accepted_count")).cast("double").alias("top_share")))
+
+
+def partition_profile(df: DataFrame, key: str, num_partitions: int) -> DataFrame:
+    """Route rows by ``key`` into ``num_partitions`` hash partitions (as a
+    keyed shuffle would) and report rows and distinct keys per partition:
+    the skew a key-based routing produces."""
+    routed = df.repartition(num_partitions, key).withColumn("partition", F.spark_partition_id())
+    return routed.groupBy("partition").agg(F.count(F.lit(1)).alias("row_count"),
+                                           F.count_distinct(key).alias("distinct_keys"))

@@ -100,3 +100,9 @@ def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     both = orders.groupBy("batch_id").agg(F.sum("amt").alias("_s"),
                                           F.count(F.lit(1)).alias("_c"))
     return both.select("batch_id", F.explode(F.array("_s", "_c")).alias("v"))
+
+
+def shop_partition_profile(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Committed orders routed by shop into hash partitions: rows and shops
+    per partition, to size the shop-keyed shuffle and spot a hot shop."""
+    return feed.partition_profile(committed_orders(_feed(spark, data_dir)), "shop_id", partitions)

@@ -179,3 +179,54 @@ def run_line_count(spark: SparkSession, folder: str, checkpoint: str, out: str,
 
 def read_numbered_lines(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_epochs(spark, f"{out}/lines").select("file_name", "line_no", "line", "num")
+
+
+def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
+                      length: int = 4, slide: int = 3, dedup_delay: str = "1 hour",
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Sliding count windows (``length`` rows every ``slide`` rows) over the
+    accepted sales in arrival order, as a stream.
+
+    Each micro-batch numbers its rows after the rows counted before (arrival
+    order within the batch: received_at, topic_partition, msg_offset), adds
+    the last ``length + slide - 1`` rows kept from earlier batches (enough
+    for a window and the one before it), and emits every
+    window whose last row arrived in this batch.  Windows are computed with
+    the same grouped aggregation as the batch form; only the short tail
+    crosses batches."""
+    from salesflow.operators.ordering import numbered_rows
+    from salesflow.operators.windows import count_window_deltas
+
+    parsed = parse_sales_csv(_deduped(spark, feed_path, "sales_msgs", dedup_delay,
+                                      max_files_per_trigger))
+    accepted = parsed.where(F.col("reason").isNull()).select(
+        "received_at", "topic_partition", "msg_offset", "amt")
+    # a window needs its last `length` rows and its delta the previous window's
+    keep = length + slide - 1
+
+    def body(df: DataFrame, epoch: int) -> None:
+        totals_path, tail_path = f"{out}/row_totals", f"{out}/tail"
+        try:
+            prior = sinks.read_epochs(spark, totals_path).where(F.col("epoch") < epoch)
+            offset = prior.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+            tail = (sinks.read_epochs(spark, tail_path).where(F.col("epoch") < epoch)
+                    .select("rn", "amt").where(F.col("rn") > F.lit(offset - keep)))
+        except Exception:
+            offset, tail = 0, None
+        numbered, total = numbered_rows(df, ["received_at", "topic_partition", "msg_offset"])
+        rows = numbered.select((F.col("rn") + F.lit(int(offset))).alias("rn"), "amt")
+        frame = rows if tail is None else tail.unionByName(rows)
+        windows = count_window_deltas(frame, "amt", length, slide)
+        first_new = (int(offset) // slide) + 1
+        emitted = windows.where(F.col("window_id") >= F.lit(first_new))
+        if tail is None or int(offset) == 0:
+            emitted = windows
+        sinks.write_epoch(emitted, f"{out}/windows", epoch)
+        sinks.write_epoch(frame.where(F.col("rn") > F.lit(int(offset) + total - keep)),
+                          tail_path, epoch)
+        sinks.write_epoch(spark.createDataFrame([(int(total),)], "rows long"), totals_path, epoch)
+    return _start(accepted, body, checkpoint, available_now)
+
+
+def read_count_windows(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_epochs(spark, f"{out}/windows").select("window_id", "win_sum", "delta")

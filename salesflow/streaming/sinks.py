@@ -79,3 +79,10 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
     should carry their batch id so a replayed batch can be replaced."""
     (df.write.mode("append").option("batchsize", batch_size)
      .jdbc(url, table, properties=properties or {}))
+
+
+def print_stream(df: DataFrame, num_rows: int = 20, truncate: bool = False,
+                 output_mode: str = "append"):
+    """Print every micro-batch to the console (development and demos)."""
+    return (df.writeStream.format("console").outputMode(output_mode)
+            .option("numRows", num_rows).option("truncate", truncate).start())

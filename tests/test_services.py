@@ -45,3 +45,15 @@ def test_curve_polls_read_the_lagged_point(spark):
     want = {r.request_id: (r.x_time, r.amt_sum)
             for r in dashboard.lookup_lagged_point(spark, path).collect()}
     assert got == want
+
+
+def test_partition_profile_keeps_each_shop_in_one_partition(spark):
+    from salesflow.operators.deliveries import committed_orders
+    from salesflow.plans import orders
+    from salesflow.sources.tables import read_table
+    path = os.path.join(data_root(), "sf0.01")
+    prof = orders.shop_partition_profile(spark, path, 8).collect()
+    committed = committed_orders(read_table(spark, path, "order_msgs"))
+    assert sum(r.row_count for r in prof) == committed.count()
+    assert sum(r.distinct_keys for r in prof) == committed.select("shop_id").distinct().count()
+    assert len(prof) <= 8

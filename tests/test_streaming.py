@@ -143,3 +143,12 @@ def test_line_count_picks_up_new_files(spark, tmp_path):
             num += 1
             want[(name, i + 1)] = (line, num)
     assert got == want
+
+
+def test_count_window_stream_matches_batch(spark, sf_small, tmp_path):
+    feed = str(tmp_path / "feed")
+    split_feed(os.path.join(sf_small, "sales_msgs.parquet"), feed,
+               ["received_at", "topic_partition", "msg_offset"], 5)
+    out = str(tmp_path / "out")
+    feeds.run_count_windows(spark, feed, str(tmp_path / "ckpt"), out, max_files_per_trigger=1)
+    same_rows(feeds.read_count_windows(spark, out), sales.win_sliding_delta(spark, sf_small))
