@@ -5,7 +5,6 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 
 from salesflow.plans import dashboard, sales, users, words
 from salesflow.sources.tables import read_table
