@@ -8,9 +8,10 @@ map side before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.operators.ordering import keyed_running_sum
 from salesflow.operators.ranking import top_k
 from salesflow.operators.lookups import attach_names
 
@@ -83,13 +84,13 @@ def grand_total(orders: DataFrame, key: str = GRAND_TOTAL_KEY) -> DataFrame:
 def change_feed(orders: DataFrame) -> DataFrame:
     """After each batch, the new cumulative total of every shop it touched.
 
-    Rows are aggregated per (shop, batch) first, so the running window per
-    shop runs over one row per batch, not per order.
+    Rows are aggregated per (shop, batch) first; the running total per shop
+    then runs over balanced chunks of the batch order, so a shop present in
+    every batch is still spread over many tasks.
     """
     per_batch = orders.groupBy("shop_id", "batch_id").agg(F.sum("amt").alias("delta"))
-    w = Window.partitionBy("shop_id").orderBy("batch_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select("batch_id", "shop_id", F.sum("delta").over(w).alias("value"))
+    out = keyed_running_sum(per_batch, ["shop_id"], ["batch_id", "shop_id"], "delta", "value")
+    return out.select("batch_id", "shop_id", "value")
 
 
 def overwrite_totals(base: DataFrame, corrections: DataFrame, batch: int) -> DataFrame:
