@@ -48,3 +48,73 @@ def sort_records(df: DataFrame, measure: str, descending: bool = True,
     """Sort records by a chosen measure and direction, ties by ``tie_breaker``."""
     m = F.col(measure).desc() if descending else F.col(measure).asc()
     return numbered_sort(df, [m, F.col(tie_breaker).asc()], position_col)
+
+
+def top_k_as_of(intervals: DataFrame, start: str, end: str, order: list,
+                probes: DataFrame, point: str, k: int, rank_col: str = "rank") -> DataFrame:
+    """For every probe, the ``k`` intervals that hold at its point, ranked.
+
+    ``intervals`` hold over integer points ``start <= p < end`` (for example
+    a shop's running total from the batch that set it until the batch that
+    next changed it).  Each interval is placed on the maximal dyadic blocks
+    that tile it -- at most two per level, so O(log range) rows -- and each
+    block keeps only its ``k`` best intervals (a limited ``row_number``,
+    trimmed per partition before the shuffle).  A probe point lies in one
+    block per level; the best ``k`` among those blocks' lists are its answer.
+    Exact, because an interval holding at the point sits on exactly one
+    block of that path, and a block's dropped intervals are beaten by ``k``
+    intervals that also hold there.  No probe is paired with every interval.
+
+    Returns the probe columns plus the interval columns and ``rank_col``.
+    """
+    order_cols = _cols(order)
+    probe_bounds = probes.agg(F.min(point), F.max(point)).first()
+    if probe_bounds[0] is None:
+        return _empty_answer(probes, intervals, rank_col)
+    # nothing past the last probe can be asked for, so clip open ends there
+    low, high = probe_bounds[0], probe_bounds[1] + 1
+    intervals = intervals.where((F.col(start) < F.lit(high)) & (F.col(end) > F.lit(low)))
+    base = low
+    span = max(1, high - low + 1)
+    levels = max(1, (span - 1).bit_length() + 1)
+
+    s = (F.greatest(F.col(start), F.lit(low)) - F.lit(base)).cast("long")
+    e = (F.least(F.col(end), F.lit(high)) - F.lit(base)).cast("long")
+
+    def inside(level, node):
+        size = F.lit(1 << level)
+        return (node * size >= s) & ((node + 1) * size <= e)
+
+    blocks = []
+    for level in range(levels):
+        size = 1 << level
+        first = F.ceil(s / F.lit(size)).cast("long")
+        last = (F.floor(e / F.lit(size)) - 1).cast("long")
+        for node, extra in ((first, F.lit(True)), (last, last != first)):
+            parent_inside = inside(level + 1, F.floor(node / 2).cast("long"))
+            keep = inside(level, node) & ~parent_inside & extra
+            blocks.append(F.when(keep, F.struct(F.lit(level).alias("level"), node.alias("node"))))
+    placed = (intervals.withColumn("_blocks", F.filter(F.array(*blocks), lambda b: b.isNotNull()))
+              .select("*", F.explode("_blocks").alias("_b")).drop("_blocks")
+              .select("*", F.col("_b.level").alias("_level"), F.col("_b.node").alias("_node"))
+              .drop("_b"))
+    per_block = top_k_per_group(placed, ["_level", "_node"], order_cols, k, "_block_rank")
+
+    p = (F.col(point) - F.lit(base)).cast("long")
+    path = F.array(*[F.struct(F.lit(lv).alias("level"), F.shiftright(p, lv).alias("node"))
+                     for lv in range(levels)])
+    probe_cols = probes.columns
+    walked = (probes.where(F.col(point).isNotNull()).select("*", F.explode(path).alias("_b"))
+              .select(*probe_cols, F.col("_b.level").alias("_level"), F.col("_b.node").alias("_node")))
+    candidates = walked.join(per_block.drop("_block_rank"), ["_level", "_node"], "inner")
+    ranked = top_k_per_group(candidates, probe_cols, order_cols, k, rank_col)
+    return ranked.drop("_level", "_node")
+
+
+def _empty_answer(probes: DataFrame, intervals: DataFrame, rank_col: str) -> DataFrame:
+    """No probe points: an empty answer with the result's columns."""
+    from pyspark.sql import types as T
+    fields = list(probes.schema.fields) + [f for f in intervals.schema.fields
+                                           if f.name not in probes.columns]
+    schema = T.StructType(fields + [T.StructField(rank_col, T.IntegerType())])
+    return probes.sparkSession.createDataFrame([], schema)

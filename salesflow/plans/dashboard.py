@@ -194,8 +194,12 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     Columns: request_id, function_name, requested_at, committed_batch (the
     last batch committed by then), grand_total (the kfk-all total then),
     x_time and point_amt (for curve polls: the lagged second and the curve
-    point stored there).  Ranking polls carry the committed batch; their
-    panel is read from the leaderboard table published for that batch.
+    point stored there), ranking (for ranking polls: the top ten shops as
+    committed then, as a JSON array of {shop_id, amt_sum} in rank order).
+
+    The ranking as of a batch comes from ``top_k_as_of``: each shop total
+    holds from the batch that set it until the shop's next batch, and the
+    top ten at every polled batch is found without pairing polls with shops.
     """
     from salesflow.operators.deliveries import committed_deliveries
     from salesflow.operators.ordering import prefix_sum_by_bucket
@@ -226,8 +230,36 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     is_curve = F.col("function_name") == "xtime_Amt"
     out = (answered.withColumn("_lagged", F.when(is_curve, lagged))
            .join(curve, "_lagged", "left"))
+    rankings = _rankings_as_of(orders, answered.where(F.col("function_name") == "shop_ranking")
+                               .select("request_id", "committed_batch"))
+    is_ranking = F.col("function_name") == "shop_ranking"
+    out = out.join(rankings, "request_id", "left")
     return out.select("request_id", "function_name", "requested_at", "committed_batch",
                       F.when(F.col("function_name") == "all_Amt",
                              F.coalesce("grand_total", F.lit(0))).alias("grand_total"),
                       F.date_format("_lagged", "yyyyMMdd-HH:mm:ss").alias("x_time"),
-                      "point_amt")
+                      "point_amt",
+                      F.when(is_ranking, F.coalesce("ranking", F.lit("[]"))).alias("ranking"))
+
+
+def _rankings_as_of(orders: DataFrame, polls: DataFrame, n: int = 10) -> DataFrame:
+    """request_id, ranking: the top ``n`` shops as of each poll's committed
+    batch, as a compact JSON array in rank order."""
+    from salesflow.operators.ranking import top_k_as_of
+    per_batch = orders.groupBy("shop_id", "batch_id").agg(F.sum("amt").alias("_d"))
+    # one row per (shop, batch): the window per shop is bounded by batches
+    w = Window.partitionBy("shop_id").orderBy("batch_id")
+    intervals = (per_batch
+                 .withColumn("amt_sum", F.sum("_d").over(w.rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)))
+                 .withColumn("_until", F.coalesce(F.lead("batch_id").over(w),
+                                                  F.lit(2 ** 62).cast("long")))
+                 .select("shop_id", "amt_sum", F.col("batch_id").alias("_from"), "_until"))
+    probes = polls.where(F.col("committed_batch").isNotNull()).select(
+        "request_id", F.col("committed_batch").alias("_at"))
+    top = top_k_as_of(intervals, "_from", "_until",
+                      [F.col("amt_sum").desc(), F.col("shop_id").asc()], probes, "_at", n)
+    arr = F.sort_array(F.collect_list(F.struct("rank", "shop_id", "amt_sum")))
+    body = F.to_json(F.transform(arr, lambda x: F.struct(x["shop_id"].alias("shop_id"),
+                                                         x["amt_sum"].alias("amt_sum"))))
+    return top.groupBy("request_id").agg(body.alias("ranking"))

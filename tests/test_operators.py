@@ -301,3 +301,24 @@ def test_hierarchy_rollup_small_tree(spark):
     assert got == {(0, None, None): (24, False, 1), (1, "x", None): (12, False, 1),
                    (1, "y", None): (12, False, 2), (2, "x", "q"): (7, True, 1),
                    (2, "x", "p"): (5, True, 2), (2, "y", "p"): (12, True, 1)}
+
+
+def test_top_k_as_of_matches_brute_force(spark):
+    from salesflow.operators.ranking import top_k_as_of
+    rnd = random.Random(1)
+    intervals = []
+    for shop in range(40):
+        start = rnd.randint(0, 30)
+        while start < 150:
+            nxt = start + rnd.randint(1, 40)
+            intervals.append((f"s{shop}", start, nxt if nxt < 150 else 10 ** 12, rnd.randint(-50, 1000)))
+            start = nxt
+    probes = [(i, rnd.randint(-5, 170)) for i in range(60)]
+    iv = spark.createDataFrame(intervals, "shop string, s long, e long, v long")
+    pr = spark.createDataFrame(probes, "pid long, p long")
+    got = {}
+    for r in top_k_as_of(iv, "s", "e", [F.col("v").desc(), F.col("shop").asc()], pr, "p", 5).collect():
+        got.setdefault(r.pid, []).append((r["rank"], r.shop, r.v))
+    for pid, p in probes:
+        live = sorted((-v, shop) for shop, s, e, v in intervals if s <= p < e)[:5]
+        assert sorted(got.get(pid, [])) == [(i + 1, shop, -nv) for i, (nv, shop) in enumerate(live)]

@@ -57,3 +57,37 @@ def test_partition_profile_keeps_each_shop_in_one_partition(spark):
     assert sum(r.row_count for r in prof) == committed.count()
     assert sum(r.distinct_keys for r in prof) == committed.select("shop_id").distinct().count()
     assert len(prof) <= 8
+
+
+RANKING_BRUTE_FORCE = """
+WITH latest AS (SELECT batch_id, max(attempt) AS attempt FROM order_msgs GROUP BY batch_id),
+rows AS (
+  SELECT * FROM (
+    SELECT m.*, row_number() OVER (PARTITION BY m.batch_id, m.attempt, m.topic_partition, m.msg_offset
+                                   ORDER BY m.value IS NULL, m.received_at, m.value) AS ck
+    FROM order_msgs m JOIN latest USING (batch_id, attempt)) WHERE ck = 1),
+orders AS (
+  SELECT batch_id, string_split(value, chr(9))[1] AS shop_id,
+         TRY_CAST(string_split(value, chr(9))[2] AS BIGINT) AS amt FROM rows
+  WHERE value IS NOT NULL AND len(string_split(value, chr(9))) >= 2
+    AND regexp_full_match(string_split(value, chr(9))[1], '[0-9]+')
+    AND regexp_full_match(string_split(value, chr(9))[2], '[+-]?[0-9]+')
+    AND TRY_CAST(string_split(value, chr(9))[2] AS BIGINT) IS NOT NULL)
+SELECT shop_id, CAST(sum(amt) AS BIGINT) AS amt_sum FROM orders
+WHERE batch_id <= ? GROUP BY shop_id ORDER BY amt_sum DESC, shop_id LIMIT 10
+"""
+
+
+def test_ranking_polls_see_the_top_ten_as_committed(spark):
+    import json
+    path = os.path.join(data_root(), "sf0.001")
+    con = duck(path)
+    rows = (dashboard.dashboard_poll_service(spark, path)
+            .where("function_name = 'shop_ranking'").collect())
+    assert rows
+    for r in rows:
+        if r.committed_batch is None:
+            assert r.ranking == "[]"
+            continue
+        want = [{"shop_id": s, "amt_sum": a} for s, a in con.execute(RANKING_BRUTE_FORCE, [r.committed_batch]).fetchall()]
+        assert json.loads(r.ranking) == want, r.request_id
