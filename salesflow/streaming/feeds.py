@@ -130,12 +130,11 @@ def run_user_enrichment(spark: SparkSession, users_path: str, bridge: DataFrame,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Enrich arriving user rows with department names and append them.
 
-    The department and bridge tables are reset from the given frames before
-    the stream starts, then joined to every micro-batch."""
-    bridge.write.mode("overwrite").parquet(f"{out}/user_department")
-    departments.write.mode("overwrite").parquet(f"{out}/department")
-    bridge_t = spark.read.parquet(f"{out}/user_department")
-    dept_t = spark.read.parquet(f"{out}/department")
+    The department and bridge tables are reloaded from the given frames into
+    fresh folders before the stream starts, then joined to every
+    micro-batch."""
+    bridge_t = spark.read.parquet(sinks.write_fresh(bridge, f"{out}/dimensions", "user_department"))
+    dept_t = spark.read.parquet(sinks.write_fresh(departments, f"{out}/dimensions", "department"))
     users = read_table_stream(spark, users_path, "app_users", max_files_per_trigger)
 
     def body(df: DataFrame, epoch: int) -> None:

@@ -1,13 +1,17 @@
-"""Replay-safe sinks for micro-batches.
+"""Replay-safe sinks for micro-batches, without deleting anything.
 
-* ``write_epoch`` writes one micro-batch's rows under ``<table>/epoch=<n>``,
-  replacing that folder if the epoch is replayed, so a table built from
-  epoch folders never counts a batch twice.
-* ``publish`` writes a consistent set of result tables for an epoch under
-  ``<root>/v=<n>/<name>`` and then a commit marker; readers follow the
-  marker (``read_published``) and never see a half-written set.
-* ``latest_per_key`` reads a keyed table kept as per-epoch change sets: the
-  newest row of each key wins, which is an upsert without rewriting files.
+``foreachBatch`` may run an epoch again after a failure.  Every write here
+goes to a fresh folder (``.../run=<id>``) and is then recorded in an
+append-only commit log next to the table; readers take, for each epoch, the
+last run recorded for it.  A replayed epoch therefore replaces its earlier
+result for every reader, no file is ever overwritten or removed, and a
+crashed attempt leaves only an unreferenced folder behind.
+
+* ``write_epoch`` / ``read_epochs``: a table kept as per-epoch row sets.
+* ``publish`` / ``read_published``: a consistent set of tables per epoch,
+  visible together once its commit row is written.
+* ``latest_per_key``: the newest row of each key from per-epoch changes,
+  which is an upsert without rewriting files.
 
 Paths are plain Hadoop paths, so the same code works on a local folder, HDFS
 or an object store.
@@ -15,29 +19,63 @@ or an object store.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-COMMIT_MARKER = "_committed"
+COMMIT_LOG = "_commits"
+_COMMIT_SCHEMA = "epoch long, run string, committed_ms long"
 
 
-def epoch_path(table: str, epoch: int) -> str:
-    return f"{table.rstrip('/')}/epoch={int(epoch):012d}"
+def _run_id() -> str:
+    return uuid.uuid4().hex
 
 
-def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
-    """Write (or rewrite, on replay) the rows of one epoch."""
-    df.write.mode("overwrite").parquet(epoch_path(table, epoch))
+def _log_commit(spark: SparkSession, root: str, epoch: int, run: str) -> None:
+    row = spark.createDataFrame([(int(epoch), run, int(time.time() * 1000))], _COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMIT_LOG}")
+
+
+def _commits(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(epoch, run) of the last commit of every epoch, oldest epoch first."""
+    try:
+        log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMIT_LOG}")
+        rows = (log.groupBy("epoch").agg(F.max(F.struct("committed_ms", "run")).alias("_c"))
+                .select("epoch", F.col("_c.run").alias("run")).collect())
+    except Exception:
+        return []
+    return sorted((r.epoch, r.run) for r in rows)
 
 
-def read_epochs(spark: SparkSession, table: str, schema=None, upto: int | None = None) -> DataFrame:
-    """All epoch folders of a table, with their ``epoch`` column; ``upto``
-    prunes later epochs through partition filtering."""
-    reader = spark.read
+def epoch_path(table: str, epoch: int, run: str) -> str:
+    return f"{table.rstrip('/')}/epoch={int(epoch):012d}/run={run}"
+
+
+def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
+    """Write the rows of one epoch to a new folder and record it."""
+    run = _run_id()
+    df.write.mode("errorifexists").parquet(epoch_path(table, epoch, run))
+    _log_commit(df.sparkSession, table, epoch, run)
+
+
+def read_epochs(spark: SparkSession, table: str, schema: T.StructType | None = None,
+                upto: int | None = None) -> DataFrame:
+    """Rows of every committed epoch (the last run of each), with ``epoch``."""
+    commits = [(e, r) for e, r in _commits(spark, table) if upto is None or e <= upto]
+    if not commits:
+        if schema is None:
+            raise FileNotFoundError(f"no committed epochs under {table}")
+        return spark.createDataFrame([], schema)
+    paths = [epoch_path(table, e, r) for e, r in commits]
+    reader = spark.read.option("basePath", table.rstrip("/"))
     if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.option("basePath", table).parquet(f"{table.rstrip('/')}/epoch=*")
-    return df if upto is None else df.where(F.col("epoch") <= upto)
+        data = T.StructType([f for f in schema.fields if f.name not in ("epoch", "run")])
+        reader = reader.schema(T.StructType(data.fields + [T.StructField("epoch", T.LongType()),
+                                                           T.StructField("run", T.StringType())]))
+    return reader.parquet(*paths).drop("run")
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], order: str = "epoch") -> DataFrame:
@@ -48,29 +86,35 @@ def latest_per_key(changes: DataFrame, keys: list[str], order: str = "epoch") ->
 
 
 def publish(spark: SparkSession, root: str, epoch: int, tables: dict[str, DataFrame]) -> None:
-    """Write every table of one epoch, then mark the epoch committed."""
-    base = f"{root.rstrip('/')}/v={int(epoch):012d}"
+    """Write every table of one epoch to a new folder, then commit the set."""
+    run = _run_id()
+    base = f"{root.rstrip('/')}/v={int(epoch):012d}/run={run}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    marker = spark.createDataFrame([(int(epoch),)], "epoch long")
-    marker.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{COMMIT_MARKER}")
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    _log_commit(spark, root, epoch, run)
 
 
 def committed_epoch(spark: SparkSession, root: str) -> int | None:
     """The last committed epoch of a published set, or None."""
-    try:
-        rows = spark.read.schema("epoch long").json(f"{root.rstrip('/')}/{COMMIT_MARKER}").collect()
-    except Exception:
-        return None
-    return max((r.epoch for r in rows), default=None)
+    commits = _commits(spark, root)
+    return commits[-1][0] if commits else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the last committed set."""
-    epoch = committed_epoch(spark, root)
-    if epoch is None:
+    commits = _commits(spark, root)
+    if not commits:
         raise FileNotFoundError(f"nothing committed under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/v={epoch:012d}/{name}")
+    epoch, run = commits[-1]
+    return spark.read.parquet(f"{root.rstrip('/')}/v={epoch:012d}/run={run}/{name}")
+
+
+def write_fresh(df: DataFrame, root: str, name: str) -> str:
+    """Write a table to a new folder under ``root`` and return its path
+    (for inputs reloaded at each start, such as dimension tables)."""
+    path = f"{root.rstrip('/')}/run={_run_id()}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = None,
