@@ -7,7 +7,8 @@ WITH dedup AS (
 ), ssplit AS (
   SELECT *, string_split(value, ',') AS f FROM dedup
 ), sales AS (
-  SELECT topic_partition, msg_offset, batch_id, received_at, substr(f[1], 1, 10) AS day,
+  SELECT topic_partition, msg_offset, batch_id, timezone('UTC', received_at) AS received_at,
+         substr(f[1], 1, 10) AS day,
          TRY_CAST(f[2] AS BIGINT) AS amt, f[3] AS city, f[4] AS product
   FROM ssplit
   WHERE value IS NOT NULL AND len(f) >= 2 AND regexp_full_match(f[2], '-?[0-9]+')

@@ -3,7 +3,8 @@ WITH latest AS (
   SELECT batch_id, max(attempt) AS attempt FROM order_msgs GROUP BY batch_id
 ), committed AS (
   SELECT * FROM (
-    SELECT m.batch_id, m.attempt, m.topic_partition, m.msg_offset, m.value, m.received_at,
+    SELECT m.batch_id, m.attempt, m.topic_partition, m.msg_offset, m.value,
+           timezone('UTC', m.received_at) AS received_at,
            row_number() OVER (PARTITION BY m.batch_id, m.attempt, m.topic_partition, m.msg_offset
                               ORDER BY m.value IS NULL, m.received_at, m.value) AS ck
     FROM order_msgs m JOIN latest l ON m.batch_id = l.batch_id AND m.attempt = l.attempt)

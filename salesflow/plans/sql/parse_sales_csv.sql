@@ -7,7 +7,7 @@ WITH ssplit AS (
                    THEN 'amount' END AS reason
   FROM ssplit
 )
-SELECT topic_partition, msg_offset, batch_id, received_at,
+SELECT topic_partition, msg_offset, batch_id, timezone('UTC', received_at) AS received_at,
        CASE WHEN reason IS NULL THEN substr(f[1], 1, 10) END AS day,
        CASE WHEN reason IS NULL AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
             THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S') END AS event_ts,

@@ -16,7 +16,8 @@ TABLES = ["order_msgs", "sales_msgs", "sentence_msgs", "order_log_lines",
 
 def duck(data_dir: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # a zone other than UTC, so SQL that leaned on the session zone would show
+    con.execute("SET TimeZone='America/Los_Angeles'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
@@ -30,9 +31,8 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        # zone-aware values are kept apart, so they never equal Spark's UTC values
+        return v.isoformat() if v.tzinfo is None else ("aware", v.isoformat())
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, decimal.Decimal):
