@@ -322,3 +322,19 @@ def test_top_k_as_of_matches_brute_force(spark):
     for pid, p in probes:
         live = sorted((-v, shop) for shop, s, e, v in intervals if s <= p < e)[:5]
         assert sorted(got.get(pid, [])) == [(i + 1, shop, -nv) for i, (nv, shop) in enumerate(live)]
+
+
+@pytest.mark.parametrize("chunks", [1, 3, 16])
+def test_numbering_and_running_sums_do_not_depend_on_chunking(spark, chunks):
+    rnd = random.Random(chunks)
+    rows = [(i, rnd.choice(["a", "b", "hot", "hot"]), rnd.randint(-3, 9)) for i in range(700)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long").repartition(rnd.randint(1, 9))
+    numbered = {r.seq: r.rn for r in global_row_number(df, ["seq"], num_chunks=chunks).collect()}
+    assert numbered == {i: i + 1 for i in range(700)}
+    sums = {r.seq: r.running_total
+            for r in keyed_running_sum(df, ["k"], ["seq"], "v", num_chunks=chunks).collect()}
+    totals, want = {}, {}
+    for seq, k, v in rows:
+        totals[k] = totals.get(k, 0) + v
+        want[seq] = totals[k]
+    assert sums == want

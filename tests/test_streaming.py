@@ -5,6 +5,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from salesflow.plans import dashboard, sales, users, words
 from salesflow.sources.tables import read_table
@@ -151,3 +152,42 @@ def test_count_window_stream_matches_batch(spark, sf_small, tmp_path):
     out = str(tmp_path / "out")
     feeds.run_count_windows(spark, feed, str(tmp_path / "ckpt"), out, max_files_per_trigger=1)
     same_rows(feeds.read_count_windows(spark, out), sales.win_sliding_delta(spark, sf_small))
+
+
+def test_dashboard_recovers_from_a_crash_between_writes(spark, sf_small, tmp_path, monkeypatch):
+    from salesflow.streaming import dashboard as dash_stream
+    feed = str(tmp_path / "feed")
+    split_feed(os.path.join(sf_small, "order_msgs.parquet"), feed,
+               ["batch_id", "attempt", "received_at"], 4)
+    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    real_publish = sinks.publish
+    calls = {"n": 0}
+
+    def crash_once(spark_, root, epoch, tables):
+        # simulated failure: the delivery aggregates of this epoch are written,
+        # the published set is not
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash before publishing")
+        return real_publish(spark_, root, epoch, tables)
+
+    monkeypatch.setattr(dash_stream.sinks, "publish", crash_once)
+    with pytest.raises(Exception):
+        run_shop_dashboard(spark, feed, ckpt, out, max_files_per_trigger=1)
+    monkeypatch.setattr(dash_stream.sinks, "publish", real_publish)
+    run_shop_dashboard(spark, feed, ckpt, out, max_files_per_trigger=1)
+    same_rows(sinks.read_published(spark, f"{out}/published", "shop_totals"),
+              dashboard.shop_dashboard_opaque(spark, sf_small))
+    same_rows(sinks.read_published(spark, f"{out}/published", "curve"),
+              dashboard.running_total_curve(spark, sf_small))
+
+
+def test_word_count_restart_adds_only_new_messages(spark, sf_small, tmp_path):
+    feed = str(tmp_path / "feed")
+    src = os.path.join(sf_small, "sentence_msgs.parquet")
+    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
+    split_feed(src, feed, ["received_at"], 5, first=2)
+    feeds.run_word_count(spark, feed, ckpt, out)
+    split_feed(src, feed, ["received_at"], 5)
+    feeds.run_word_count(spark, feed, ckpt, out, max_files_per_trigger=2)
+    same_rows(feeds.read_word_counts(spark, out), words.word_count_service(spark, sf_small))
