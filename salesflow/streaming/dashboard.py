@@ -100,8 +100,13 @@ def published_tables(seen: DataFrame, by_shop: DataFrame, by_second: DataFrame,
     return {"shop_totals": totals, "leaderboard": board, "grand_total": grand, "curve": curve}
 
 
-def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None) -> None:
-    """foreachBatch body of the dashboard job."""
+def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None,
+                compact_every: int = 100) -> None:
+    """foreachBatch body of the dashboard job.
+
+    Every ``compact_every`` epochs the delivery tables of earlier epochs are
+    folded into one folder each, so a rebuild reads a few folders, not one
+    per micro-batch."""
     spark = batch.sparkSession
     parsed = parse_shop_orders(batch.select("topic_partition", "msg_offset", "batch_id",
                                             "attempt", "received_at", "value"), keep_body=True)
@@ -115,6 +120,10 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None)
         sinks.write_epoch(by_second, f"{out}/deliveries_by_second", epoch)
     finally:
         parsed.unpersist()
+    if compact_every and epoch > 0 and epoch % compact_every == 0:
+        for name, schema in (("deliveries_seen", ATTEMPTS), ("deliveries_by_shop", BY_SHOP),
+                             ("deliveries_by_second", BY_SECOND)):
+            sinks.compact_epochs(spark, f"{out}/{name}", epoch - 1, schema)
     shops = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP, upto=epoch)
     seconds = sinks.read_epochs(spark, f"{out}/deliveries_by_second", BY_SECOND, upto=epoch)
     seen = sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS, upto=epoch)
@@ -125,7 +134,7 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None)
 def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
                        names: DataFrame | None = None, dedup_delay: str = "1 hour",
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, compact_every: int = 100):
     """Start the dashboard stream over Parquet files of the order feed.
 
     ``feed_path`` is a folder receiving feed files; ``checkpoint`` keeps the
@@ -139,7 +148,7 @@ def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out
                .dropDuplicatesWithinWatermark(["batch_id", "attempt", "topic_partition",
                                                "msg_offset"]))
     writer = (deduped.writeStream
-              .foreachBatch(lambda df, epoch: apply_batch(df, epoch, out, names))
+              .foreachBatch(lambda df, epoch: apply_batch(df, epoch, out, names, compact_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_LOG = "_commits"
+COMPACTION_LOG = "_compactions"
 _COMMIT_SCHEMA = "epoch long, run string, committed_ms long"
+_COMPACTION_SCHEMA = "upto long, run string, committed_ms long"
 
 
 def _run_id() -> str:
@@ -61,21 +63,66 @@ def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
     _log_commit(df.sparkSession, table, epoch, run)
 
 
+def _latest_compaction(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    try:
+        log = spark.read.schema(_COMPACTION_SCHEMA).json(f"{table.rstrip('/')}/{COMPACTION_LOG}")
+        row = log.agg(F.max(F.struct("upto", "committed_ms", "run")).alias("_c")).first()[0]
+    except Exception:
+        return None
+    return None if row is None else (row["upto"], row["run"])
+
+
 def read_epochs(spark: SparkSession, table: str, schema: T.StructType | None = None,
                 upto: int | None = None) -> DataFrame:
-    """Rows of every committed epoch (the last run of each), with ``epoch``."""
-    commits = [(e, r) for e, r in _commits(spark, table) if upto is None or e <= upto]
-    if not commits:
+    """Rows of every committed epoch (the last run of each), with ``epoch``.
+
+    Epochs folded by ``compact_epochs`` are read from the compacted folder,
+    later epochs from their own folders."""
+    root = table.rstrip("/")
+    compacted = _latest_compaction(spark, table)
+    if compacted is not None and upto is not None and compacted[0] > upto:
+        compacted = None
+    floor = compacted[0] if compacted is not None else None
+    commits = [(e, r) for e, r in _commits(spark, table)
+               if (upto is None or e <= upto) and (floor is None or e > floor)]
+    data = None
+    if schema is not None:
+        data = T.StructType([f for f in schema.fields if f.name not in ("epoch", "run")])
+    parts = []
+    if compacted is not None:
+        reader = spark.read
+        if data is not None:
+            reader = reader.schema(T.StructType(data.fields + [T.StructField("epoch", T.LongType())]))
+        parts.append(reader.parquet(f"{root}/compacted/run={compacted[1]}"))
+    if commits:
+        reader = spark.read.option("basePath", root)
+        if data is not None:
+            reader = reader.schema(T.StructType(data.fields + [T.StructField("epoch", T.LongType()),
+                                                               T.StructField("run", T.StringType())]))
+        parts.append(reader.parquet(*[epoch_path(table, e, r) for e, r in commits]).drop("run"))
+    if not parts:
         if schema is None:
             raise FileNotFoundError(f"no committed epochs under {table}")
         return spark.createDataFrame([], schema)
-    paths = [epoch_path(table, e, r) for e, r in commits]
-    reader = spark.read.option("basePath", table.rstrip("/"))
-    if schema is not None:
-        data = T.StructType([f for f in schema.fields if f.name not in ("epoch", "run")])
-        reader = reader.schema(T.StructType(data.fields + [T.StructField("epoch", T.LongType()),
-                                                           T.StructField("run", T.StringType())]))
-    return reader.parquet(*paths).drop("run")
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out if upto is None else out.where(F.col("epoch") <= upto)
+
+
+def compact_epochs(spark: SparkSession, table: str, upto: int,
+                   schema: T.StructType | None = None) -> None:
+    """Fold every committed epoch up to ``upto`` into one new folder.
+
+    Only pass epochs that can no longer be replayed (in ``foreachBatch``,
+    epochs before the current one).  The previous compacted folder and the
+    epoch folders stay where they are; readers switch to the new folder once
+    its row is in the compaction log."""
+    rows = read_epochs(spark, table, schema, upto=upto)
+    run = _run_id()
+    rows.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/compacted/run={run}")
+    row = spark.createDataFrame([(int(upto), run, int(time.time() * 1000))], _COMPACTION_SCHEMA)
+    row.coalesce(1).write.mode("append").json(f"{table.rstrip('/')}/{COMPACTION_LOG}")
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], order: str = "epoch") -> DataFrame:

@@ -46,7 +46,8 @@ def test_dashboard_stream_matches_batch_across_restart(spark, sf_small, tmp_path
     run_shop_dashboard(spark, feed, ckpt, out, names=names, max_files_per_trigger=1)
     first_epoch = sinks.committed_epoch(spark, f"{out}/published")
     split_feed(src, feed, order, 6)
-    run_shop_dashboard(spark, feed, ckpt, out, names=names, max_files_per_trigger=2)
+    run_shop_dashboard(spark, feed, ckpt, out, names=names, max_files_per_trigger=1,
+                       compact_every=2)
     assert sinks.committed_epoch(spark, f"{out}/published") > first_epoch
     published = f"{out}/published"
     same_rows(sinks.read_published(spark, published, "shop_totals"),
