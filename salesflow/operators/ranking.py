@@ -51,7 +51,8 @@ def sort_records(df: DataFrame, measure: str, descending: bool = True,
 
 
 def top_k_as_of(intervals: DataFrame, start: str, end: str, order: list,
-                probes: DataFrame, point: str, k: int, rank_col: str = "rank") -> DataFrame:
+                probes: DataFrame, point: str, k: int, rank_col: str = "rank",
+                point_range: tuple[int, int] | None = None) -> DataFrame:
     """For every probe, the ``k`` intervals that hold at its point, ranked.
 
     ``intervals`` hold over integer points ``start <= p < end`` (for example
@@ -65,10 +66,13 @@ def top_k_as_of(intervals: DataFrame, start: str, end: str, order: list,
     block of that path, and a block's dropped intervals are beaten by ``k``
     intervals that also hold there.  No probe is paired with every interval.
 
+    ``point_range`` (lowest, highest possible probe point) spares a pass over
+    the probes when the caller knows it, e.g. from a cheap scan of ids.
+
     Returns the probe columns plus the interval columns and ``rank_col``.
     """
     order_cols = _cols(order)
-    probe_bounds = probes.agg(F.min(point), F.max(point)).first()
+    probe_bounds = point_range or probes.agg(F.min(point), F.max(point)).first()
     if probe_bounds[0] is None:
         return _empty_answer(probes, intervals, rank_col)
     # nothing past the last probe can be asked for, so clip open ends there

@@ -230,8 +230,11 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     is_curve = F.col("function_name") == "xtime_Amt"
     out = (answered.withColumn("_lagged", F.when(is_curve, lagged))
            .join(curve, "_lagged", "left"))
+    # committed batches are feed batch ids, so their range comes from one
+    # cheap column scan instead of evaluating the polls twice
+    batch_range = tuple(msgs.agg(F.min("batch_id"), F.max("batch_id")).first())
     rankings = _rankings_as_of(orders, answered.where(F.col("function_name") == "shop_ranking")
-                               .select("request_id", "committed_batch"))
+                               .select("request_id", "committed_batch"), batch_range)
     is_ranking = F.col("function_name") == "shop_ranking"
     out = out.join(rankings, "request_id", "left")
     return out.select("request_id", "function_name", "requested_at", "committed_batch",
@@ -242,7 +245,8 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
                       F.when(is_ranking, F.coalesce("ranking", F.lit("[]"))).alias("ranking"))
 
 
-def _rankings_as_of(orders: DataFrame, polls: DataFrame, n: int = 10) -> DataFrame:
+def _rankings_as_of(orders: DataFrame, polls: DataFrame, batch_range: tuple,
+                    n: int = 10) -> DataFrame:
     """request_id, ranking: the top ``n`` shops as of each poll's committed
     batch, as a compact JSON array in rank order."""
     from salesflow.operators.ranking import top_k_as_of
@@ -258,7 +262,8 @@ def _rankings_as_of(orders: DataFrame, polls: DataFrame, n: int = 10) -> DataFra
     probes = polls.where(F.col("committed_batch").isNotNull()).select(
         "request_id", F.col("committed_batch").alias("_at"))
     top = top_k_as_of(intervals, "_from", "_until",
-                      [F.col("amt_sum").desc(), F.col("shop_id").asc()], probes, "_at", n)
+                      [F.col("amt_sum").desc(), F.col("shop_id").asc()], probes, "_at", n,
+                      point_range=batch_range if batch_range[0] is not None else None)
     arr = F.sort_array(F.collect_list(F.struct("rank", "shop_id", "amt_sum")))
     body = F.to_json(F.transform(arr, lambda x: F.struct(x["shop_id"].alias("shop_id"),
                                                          x["amt_sum"].alias("amt_sum"))))
