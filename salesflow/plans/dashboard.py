@@ -224,6 +224,8 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     answered = asof_latest(polls, "requested_at",
                            series.select("committed_at", "grand_total", "committed_batch"),
                            "committed_at", ["grand_total", "committed_batch"])
+    # one row per poll, read by two branches below: materialise it once
+    answered = answered.checkpoint(eager=True)
     curve = running_total_curve(spark, data_dir).select(F.col("ts").alias("_lagged"),
                                                         F.col("amt_sum").alias("point_amt"))
     lagged = lagged_second(F.col("requested_at"), lag_ms)
