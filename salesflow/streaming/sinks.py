@@ -41,10 +41,25 @@ def _log_commit(spark: SparkSession, root: str, epoch: int, run: str) -> None:
     row.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMIT_LOG}")
 
 
-def _commits(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(epoch, run) of the last commit of every epoch, oldest epoch first."""
+def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMIT_LOG}")
+    except Exception:
+        return None
+
+
+def _commits(spark: SparkSession, root: str, after: int | None = None,
+             upto: int | None = None) -> list[tuple[int, str]]:
+    """(epoch, run) of the last commit of every epoch in (after, upto],
+    oldest first; the range is applied before anything reaches the driver."""
+    log = _commit_log(spark, root)
+    if log is None:
+        return []
+    if after is not None:
+        log = log.where(F.col("epoch") > after)
+    if upto is not None:
+        log = log.where(F.col("epoch") <= upto)
     try:
-        log = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMIT_LOG}")
         rows = (log.groupBy("epoch").agg(F.max(F.struct("committed_ms", "run")).alias("_c"))
                 .select("epoch", F.col("_c.run").alias("run")).collect())
     except Exception:
@@ -52,6 +67,17 @@ def _commits(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted((r.epoch, r.run) for r in rows)
 
 
+def _last_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    log = _commit_log(spark, root)
+    if log is None:
+        return None
+    try:
+        row = log.agg(F.max(F.struct("epoch", "committed_ms", "run")).alias("_c")).first()[0]
+    except Exception:
+        return None
+    return None if row is None else (row["epoch"], row["run"])
+
+
 def epoch_path(table: str, epoch: int, run: str) -> str:
     return f"{table.rstrip('/')}/epoch={int(epoch):012d}/run={run}"
 
@@ -83,8 +109,7 @@ def read_epochs(spark: SparkSession, table: str, schema: T.StructType | None = N
     if compacted is not None and upto is not None and compacted[0] > upto:
         compacted = None
     floor = compacted[0] if compacted is not None else None
-    commits = [(e, r) for e, r in _commits(spark, table)
-               if (upto is None or e <= upto) and (floor is None or e > floor)]
+    commits = _commits(spark, table, after=floor, upto=upto)
     data = None
     if schema is not None:
         data = T.StructType([f for f in schema.fields if f.name not in ("epoch", "run")])
@@ -143,16 +168,16 @@ def publish(spark: SparkSession, root: str, epoch: int, tables: dict[str, DataFr
 
 def committed_epoch(spark: SparkSession, root: str) -> int | None:
     """The last committed epoch of a published set, or None."""
-    commits = _commits(spark, root)
-    return commits[-1][0] if commits else None
+    last = _last_commit(spark, root)
+    return None if last is None else last[0]
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the last committed set."""
-    commits = _commits(spark, root)
-    if not commits:
+    last = _last_commit(spark, root)
+    if last is None:
         raise FileNotFoundError(f"nothing committed under {root}")
-    epoch, run = commits[-1]
+    epoch, run = last
     return spark.read.parquet(f"{root.rstrip('/')}/v={epoch:012d}/run={run}/{name}")
 
 
