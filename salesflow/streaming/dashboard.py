@@ -106,7 +106,8 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None,
 
     Every ``compact_every`` epochs the delivery tables of earlier epochs are
     folded into one folder each, so a rebuild reads a few folders, not one
-    per micro-batch."""
+    per micro-batch; rows of attempts a retry has replaced are dropped
+    there."""
     spark = batch.sparkSession
     parsed = parse_shop_orders(batch.select("topic_partition", "msg_offset", "batch_id",
                                             "attempt", "received_at", "value"), keep_body=True)
@@ -121,9 +122,15 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None,
     finally:
         parsed.unpersist()
     if compact_every and epoch > 0 and epoch % compact_every == 0:
+        done = epoch - 1
+        # a later epoch can only raise a batch's attempt, so rows of attempts
+        # already replaced can never count again and are left out
+        latest = (sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS, upto=done)
+                  .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
         for name, schema in (("deliveries_seen", ATTEMPTS), ("deliveries_by_shop", BY_SHOP),
                              ("deliveries_by_second", BY_SECOND)):
-            sinks.compact_epochs(spark, f"{out}/{name}", epoch - 1, schema)
+            sinks.compact_epochs(spark, f"{out}/{name}", done, schema,
+                                 keep=lambda rows: _committed(rows, latest))
     shops = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP, upto=epoch)
     seconds = sinks.read_epochs(spark, f"{out}/deliveries_by_second", BY_SECOND, upto=epoch)
     seen = sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS, upto=epoch)

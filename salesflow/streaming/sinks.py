@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -136,14 +137,19 @@ def read_epochs(spark: SparkSession, table: str, schema: T.StructType | None = N
 
 
 def compact_epochs(spark: SparkSession, table: str, upto: int,
-                   schema: T.StructType | None = None) -> None:
+                   schema: T.StructType | None = None,
+                   keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Fold every committed epoch up to ``upto`` into one new folder.
 
     Only pass epochs that can no longer be replayed (in ``foreachBatch``,
-    epochs before the current one).  The previous compacted folder and the
+    epochs before the current one).  ``keep``, when given, filters the rows
+    (keeping their columns) so that rows which can no longer count are left
+    out of the compacted folder.  The previous compacted folder and the
     epoch folders stay where they are; readers switch to the new folder once
     its row is in the compaction log."""
     rows = read_epochs(spark, table, schema, upto=upto)
+    if keep is not None:
+        rows = keep(rows)
     run = _run_id()
     rows.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/compacted/run={run}")
     row = spark.createDataFrame([(int(upto), run, int(time.time() * 1000))], _COMPACTION_SCHEMA)

@@ -88,6 +88,41 @@ def test_retry_with_only_rejected_orders_replaces_the_first_attempt(spark, tmp_p
     assert [(r.key, r.value, r.batch_id) for r in totals] == [("11", 10, 1)]
 
 
+def test_compaction_drops_replaced_attempts_and_keeps_totals(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from salesflow.streaming.dashboard import BY_SHOP
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    t = dt.datetime(2026, 11, 3, 12, tzinfo=dt.timezone.utc)
+    sec = dt.timedelta(seconds=1)
+    schema = pa.schema([("msg_offset", pa.int64()), ("topic_partition", pa.int32()),
+                        ("batch_id", pa.int64()), ("attempt", pa.int32()),
+                        ("received_at", pa.timestamp("us", tz="UTC")),
+                        ("produced_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    # one file per epoch; batch 2 is retried in epoch 2 with another shop, and
+    # the compaction at epoch 3 folds epochs 0-2
+    parts = [[(1, 0, 1, 1, t, t, "11\t10")], [(2, 0, 2, 1, t + sec, t, "11\t5")],
+             [(3, 0, 2, 2, t + 2 * sec, t, "12\t4")], [(4, 0, 3, 1, t + 3 * sec, t, "12\t7")]]
+    for i, part in enumerate(parts):
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema=schema)
+        pq.write_table(table, feed / f"p{i}.parquet")
+        os.utime(feed / f"p{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    out = str(tmp_path / "out")
+    run_shop_dashboard(spark, str(feed), str(tmp_path / "ckpt"), out, max_files_per_trigger=1,
+                       compact_every=3)
+    stored = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP)
+    assert sorted((r.batch_id, r.attempt, r.shop_id) for r in stored.collect()) == [
+        (1, 1, "11"), (2, 2, "12"), (3, 1, "12")]
+    totals = sinks.read_published(spark, f"{out}/published", "shop_totals").collect()
+    assert sorted((r.key, r.value, r.prev_value, r.batch_id) for r in totals) == [
+        ("11", 10, None, 1), ("12", 11, 4, 3)]
+    grand = sinks.read_published(spark, f"{out}/published", "grand_total").collect()
+    assert [(r.value, r.batch_id) for r in grand] == [(21, 3)]
+
+
 def test_word_count_stream_matches_batch(spark, sf_small, tmp_path):
     feed = str(tmp_path / "feed")
     split_feed(os.path.join(sf_small, "sentence_msgs.parquet"), feed, ["received_at"], 4)
