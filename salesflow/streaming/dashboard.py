@@ -127,8 +127,11 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None,
         # already replaced can never count again and are left out
         latest = (sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS, upto=done)
                   .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
-        for name, schema in (("deliveries_seen", ATTEMPTS), ("deliveries_by_shop", BY_SHOP),
-                             ("deliveries_by_second", BY_SECOND)):
+        # the seen list needs one row per batch: its latest attempt
+        sinks.compact_epochs(spark, f"{out}/deliveries_seen", done, ATTEMPTS,
+                             keep=lambda rows: _committed(rows, latest)
+                             .groupBy("batch_id", "attempt").agg(F.max("epoch").alias("epoch")))
+        for name, schema in (("deliveries_by_shop", BY_SHOP), ("deliveries_by_second", BY_SECOND)):
             sinks.compact_epochs(spark, f"{out}/{name}", done, schema,
                                  keep=lambda rows: _committed(rows, latest))
     shops = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP, upto=epoch)

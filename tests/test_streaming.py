@@ -93,7 +93,7 @@ def test_compaction_drops_replaced_attempts_and_keeps_totals(spark, tmp_path):
 
     import pyarrow as pa
 
-    from salesflow.streaming.dashboard import BY_SHOP
+    from salesflow.streaming.dashboard import ATTEMPTS, BY_SHOP
     feed = tmp_path / "feed"
     feed.mkdir()
     t = dt.datetime(2026, 11, 3, 12, tzinfo=dt.timezone.utc)
@@ -116,6 +116,8 @@ def test_compaction_drops_replaced_attempts_and_keeps_totals(spark, tmp_path):
     stored = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP)
     assert sorted((r.batch_id, r.attempt, r.shop_id) for r in stored.collect()) == [
         (1, 1, "11"), (2, 2, "12"), (3, 1, "12")]
+    seen = sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS)
+    assert sorted((r.batch_id, r.attempt) for r in seen.collect()) == [(1, 1), (2, 2), (3, 1)]
     totals = sinks.read_published(spark, f"{out}/published", "shop_totals").collect()
     assert sorted((r.key, r.value, r.prev_value, r.batch_id) for r in totals) == [
         ("11", 10, None, 1), ("12", 11, 4, 3)]
