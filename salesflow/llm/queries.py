@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import packing, token_files
+from salesflow.llm import exact_dedup, mixing, packing, repeated_spans, secret_spans, simhash, token_files
 from salesflow.llm.storage import fresh_folder
 from salesflow.llm.tokenizing import default_tokenizer_file
 
@@ -28,3 +28,39 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in as few sequences of 1024 ids as best fit finds."""
     return packing.pack_documents(_documents(spark, sf_dir), default_tokenizer_file(), size=1024, end_id=2)
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group and fate of every document under exact deduplication."""
+    return exact_dedup.exact_copies(_documents(spark, sf_dir)).drop("text_key")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cell, sampling rate and draw of every document, with margins tempered
+    to the power 0.7."""
+    return mixing.mixing_report(_documents(spark, sf_dir), power=0.7)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word windows that a
+    document with a smaller id holds too."""
+    return repeated_spans.remove_repeats(_documents(spark, sf_dir), window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and component of every document: 4-word shingles, at most 4
+    differing bits."""
+    return simhash.near_copies(_documents(spark, sf_dir), words=4, distance=4).select("doc_id", "fingerprint", "component_id")
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets of every document: counts by known shape, a digest of the spans
+    of known shapes, and all spans as ``kind:start:end``."""
+    found = secret_spans.find_secrets(_documents(spark, sf_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(F.filter("found", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
