@@ -18,6 +18,9 @@ from salesflow.llm.storage import stored
 
 MARGINS = ("source", "lang", "topic")
 
+# Default powers that tokens are raised to for target shares: 1 leaves a margin as it is.
+POWERS = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+
 # Topics in order of precedence, with signs that give them away.
 TOPICS = {
     "licensing": ("licensed", "copyright", "Copyright", "warranty"),
@@ -82,7 +85,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     return raked
 
 
-def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7) -> DataFrame:
+def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS) -> DataFrame:
     """Sampling probability ``rate`` of every cell of the corpus.
 
     The highest rate is 1: no document is repeated, and as many stay as the
@@ -90,7 +93,7 @@ def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     """
     cells = stored(with_margins(docs).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")),
                    "cells")
-    raked = rake(cells, targets or {m: stored(tempered_targets(cells, m, power), "targets") for m in MARGINS})
+    raked = rake(cells, targets or {m: stored(tempered_targets(cells, m, powers[m]), "targets") for m in MARGINS})
     highest = raked.where("tokens > 0").agg(F.max("factor")).first()[0] or 1.0
     return raked.withColumn("rate", F.when(F.col("tokens") > 0, F.col("factor") / highest).otherwise(0.0))
 
@@ -102,22 +105,22 @@ def draw(seed: int) -> Column:
     return bits / F.lit(float(1 << 53))
 
 
-def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7,
+def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS,
                    seed: int = 7) -> DataFrame:
     """Documents sampled so that tokens by source, language and topic have their
     target shares; columns are those of ``docs``.  Equal rows share their draw."""
-    rates = sampling_rates(docs, targets, power).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "rate")
+    rates = sampling_rates(docs, targets, powers).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "rate")
     text = F.coalesce(docs["text"], F.lit(""))
     same_cell = ((F.coalesce(docs["source"], F.lit("")) == rates["_source"])
                  & (F.coalesce(docs["lang"], F.lit("")) == rates["_lang"]) & (topic(text) == rates["_topic"]))
     return docs.join(rates, same_cell & (draw(seed) < rates["rate"]), "left_semi")
 
 
-def mixing_report(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: float = 0.7,
+def mixing_report(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS,
                   seed: int = 7) -> DataFrame:
     """Every row's ``doc_id``, cell, ``tokens``, sampling ``rate`` and whether it
     is ``sampled``.  Rows without words have rate 0."""
-    rates = sampling_rates(docs, targets, power).select(*MARGINS, "rate")
+    rates = sampling_rates(docs, targets, powers).select(*MARGINS, "rate")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
                        topic(text).alias("topic"), token_count(text).alias("tokens"), draw(seed).alias("draw"))

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import exact_dedup, mixing, packing, repeated_spans, secret_spans, simhash, token_files
+from salesflow.llm import (
+    exact_dedup,
+    language_id,
+    mixing,
+    packing,
+    repeated_spans,
+    secret_spans,
+    simhash,
+    token_files,
+    warc,
+)
 from salesflow.llm.storage import fresh_folder
 from salesflow.llm.tokenizing import default_tokenizer_file
 
@@ -36,9 +46,9 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cell, sampling rate and draw of every document, with margins tempered
-    to the power 0.7."""
-    return mixing.mixing_report(_documents(spark, sf_dir), power=0.7)
+    """Cell, sampling rate and draw of every document, with tempered
+    margins."""
+    return mixing.mixing_report(_documents(spark, sf_dir))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,3 +74,19 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(F.filter("found", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives and read every record back."""
+    folder = fresh_folder(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder, least_revisit=1000)
+    return warc.read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, by a model that a fifth of them is held out of."""
+    docs = _documents(spark, sf_dir)
+    held_out = language_id.held_out(F.col("doc_id"))
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
