@@ -67,9 +67,12 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
             yield _table({"anchor": found, "doc_id": [ids]}, "i8")
 
-    found = texts.mapInArrow(anchors, "anchor long, doc_id long").repartition("anchor")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    return found.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    # sorted by document, an anchor's neighbours tell whether another one has it; no group is held in memory
+    found = texts.mapInArrow(anchors, "anchor long, doc_id long")
+    same = Window.partitionBy("anchor").orderBy("doc_id")
+    shared = (F.lag("doc_id").over(same) < F.col("doc_id")) | (F.lead("doc_id").over(same) > F.col("doc_id"))
+    # of equal rows in a row, one borders on the next document
+    return found.withColumn("shared", shared).where("shared").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
@@ -87,9 +90,10 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
             yield _table({"edge": hashes, "doc_id": ids, "at": places}, "i8")
 
     candidates = texts.join(_shared_anchors(texts, window).hint("shuffle_hash"), "doc_id")
-    found = candidates.mapInArrow(edges, "edge long, doc_id long, at long").repartition("edge")
-    first = found.groupBy("edge").agg(F.min("doc_id").alias("source"), F.min_by("at", "doc_id").alias("source_at"))
-    return (found.join(first.hint("shuffle_hash"), "edge").where("source < doc_id")
+    found = candidates.mapInArrow(edges, "edge long, doc_id long, at long")
+    same = Window.partitionBy("edge").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (found.withColumn("source", F.first("doc_id").over(same)).withColumn("source_at", F.first("at").over(same))
+            .where("source < doc_id")
             .select("doc_id", F.col("at").cast("int").alias("at"), "source", F.col("source_at").cast("int").alias("source_at")))
 
 
@@ -130,7 +134,7 @@ def _digest(words: list[bytes], start: int, n: int) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every row.
+    """``doc_id`` (a long), ``n_words``, ``n_removed`` and ``kept_text`` of every row.
 
     A word goes if a window of ``window`` words around it also starts in a
     document with a smaller ``doc_id``; all windows are judged on the input.
@@ -138,10 +142,10 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     space.  A null text has no words.  Rows without a ``doc_id`` keep all words
     and are no one's source.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
-    known = texts.where("doc_id is not null")
-    spans = _compacted(_repeated_edges(known, window).distinct(), window)
-    removable = (_with_source_words(spans, known).groupBy("doc_id")
+    rows = docs.select("doc_id", "text")
+    texts = rows.where("doc_id is not null").repartition("doc_id")  # dealt once; all steps read this exchange
+    spans = _compacted(_repeated_edges(texts, window).distinct(), window)
+    removable = (_with_source_words(spans, texts).groupBy("doc_id")
                  .agg(F.collect_list(F.struct("start", "n", "words")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,5 +164,6 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return texts.join(removable.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    unnamed = rows.where("doc_id is null").withColumn("spans", F.lit(None).cast(removable.schema["spans"].dataType))
+    return (texts.join(removable.hint("shuffle_hash"), "doc_id", "left").unionByName(unnamed)
+            .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string"))
