@@ -15,17 +15,30 @@ from pyspark.sql import functions as F
 from salesflow.operators.parse import parse_shop_orders
 
 
-def committed_deliveries(msgs: DataFrame) -> DataFrame:
-    """Rows of the committed (highest) attempt of each batch, each message once.
+def latest_attempts(msgs: DataFrame) -> DataFrame:
+    """Rows of the committed (highest) attempt of each batch.
 
     The highest attempt per batch is a small aggregate (one row per batch);
     the semi join against it is planned by AQE, which broadcasts it when its
-    measured size allows and otherwise splits skewed batches.  Duplicated
-    deliveries of a message inside the committed attempt collapse to one row.
+    measured size allows and otherwise splits skewed batches.
     """
     latest = msgs.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    committed = msgs.join(latest, ["batch_id", "attempt"], "left_semi")
-    return dedupe_deliveries(committed)
+    return msgs.join(latest, ["batch_id", "attempt"], "left_semi")
+
+
+def committed_deliveries(msgs: DataFrame) -> DataFrame:
+    """``latest_attempts`` with each message once."""
+    return dedupe_deliveries(latest_attempts(msgs))
+
+
+def accepted_orders(msgs: DataFrame) -> DataFrame:
+    """Shop orders of the feed, each message once in each delivery.
+
+    Copies are parsed before one is chosen, so a damaged copy never hides a
+    good one."""
+    parsed = parse_shop_orders(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
+                                           "received_at", "value"), keep_body=True)
+    return dedupe_deliveries(parsed.where(F.col("reason").isNull()).drop("reason")).drop("value")
 
 
 def dedupe_deliveries(msgs: DataFrame) -> DataFrame:
@@ -67,10 +80,7 @@ def committed_orders(msgs: DataFrame) -> DataFrame:
     Columns: topic_partition, msg_offset, batch_id, attempt, received_at,
     shop_id, amt.
     """
-    parsed = parse_shop_orders(committed_deliveries(
-        msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
-                    "received_at", "value")))
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    return accepted_orders(latest_attempts(msgs))
 
 
 def first_touch_deltas(msgs: DataFrame) -> DataFrame:
@@ -81,11 +91,8 @@ def first_touch_deltas(msgs: DataFrame) -> DataFrame:
     shop keeps, for each batch, the delta of the lowest attempt that touched
     it; within a delivery each message counts once.
     """
-    per_delivery = (parse_shop_orders(
-        dedupe_deliveries(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
-                                      "received_at", "value")))
-        .where(F.col("reason").isNull())
-        .groupBy("shop_id", "batch_id", "attempt").agg(F.sum("amt").alias("delta")))
+    per_delivery = (accepted_orders(msgs).groupBy("shop_id", "batch_id", "attempt")
+                    .agg(F.sum("amt").alias("delta")))
     first = F.min(F.struct("attempt", "delta"))
     return (per_delivery.groupBy("shop_id", "batch_id").agg(first.alias("_f"))
             .select("shop_id", "batch_id", F.col("_f.delta").alias("delta")))

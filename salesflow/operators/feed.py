@@ -3,7 +3,7 @@ quality reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -32,9 +32,14 @@ def within_terms(df: DataFrame, col: str, terms: list[str]) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.004, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``
-    (Bernoulli sampling, reproducible for a seed and input layout)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row independently with probability ``fraction``.
+
+    The draw hashes the row, its number among equal rows and the seed, so it
+    doesn't depend on how files are split or tasks are run."""
+    same = Window.partitionBy("_row").orderBy(F.lit(0))
+    draw = F.shiftrightunsigned(F.xxhash64("_row", "_copy", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return (df.withColumn("_row", F.xxhash64(*df.columns)).withColumn("_copy", F.row_number().over(same))
+            .where(draw < fraction).drop("_row", "_copy"))
 
 
 def observe_feed(parsed: DataFrame, name: str = "feed") -> tuple[DataFrame, Observation]:

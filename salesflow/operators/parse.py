@@ -65,16 +65,23 @@ def parse_shop_orders(msgs: DataFrame, keep_body: bool = False) -> DataFrame:
                          reason.alias("reason"))
 
 
-def parse_sales_csv(msgs: DataFrame) -> DataFrame:
+def is_shop_order(value: Column) -> Column:
+    """Whether a message body passes all rules of ``parse_shop_orders``."""
+    fields = split_keep_empty(value, "\t")
+    return F.coalesce(ascii_digits(field(fields, 1)) & strict_bigint(field(fields, 2), SIGNED_DIGITS).isNotNull(), F.lit(False))
+
+
+def parse_sales_csv(msgs: DataFrame, keep_body: bool = False) -> DataFrame:
     """Parse ``yyyy-MM-dd HH:mm:ss,amount,city,product`` sales messages.
 
     Split on every comma with no quote handling.  Rules: ``null``, ``short``
     (fewer than 2 fields), ``amount`` (field 2 is not an optional ``-`` and
     ASCII digits within BIGINT).  ``day`` is the first ten characters of the
     date field; ``event_ts`` is that field as a UTC time when it has exactly
-    the ``yyyy-MM-dd HH:mm:ss`` shape and names a real time.
+    the ``yyyy-MM-dd HH:mm:ss`` shape and names a real time.  With
+    ``keep_body`` the raw ``value`` travels along.
     """
-    base = ["topic_partition", "msg_offset", "batch_id", "received_at"]
+    base = ["topic_partition", "msg_offset", "batch_id", "received_at"] + ["value"] * keep_body
     fields = split_keep_empty(F.col("value"), ",")
     staged = msgs.select(*base, F.col("value").isNull().alias("_null"),
                          F.size(fields).alias("_n"), field(fields, 1).alias("_date"),

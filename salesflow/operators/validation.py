@@ -64,8 +64,8 @@ def order_amount(text: Column) -> tuple[Column, Column]:
     short = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")),
                      F.when(F.length(int_part) == 0, F.lit("0")).otherwise(int_part),
                      F.lit("."), F.rpad(F.substring(frac, 1, 3), 3, "0"))
-    amount = F.when(F.length(int_part) <= 15,
-                    F.round(short.cast("decimal(21,3)"), 2).cast("decimal(18,2)"))
+    amount = F.when(F.length(int_part) <= 16,
+                    F.round(short.cast("decimal(21,3)"), 2).try_cast("decimal(18,2)"))
     return amount, over
 
 

@@ -30,9 +30,9 @@ def parse_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted sales, each message once in the smallest batch holding it."""
-    parsed = parse_sales(distinct_messages(_feed(spark, data_dir)))
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    """Accepted sales, each message once in the smallest batch with an accepted copy."""
+    parsed = parse_sales(_feed(spark, data_dir), keep_body=True)
+    return distinct_messages(parsed.where(F.col("reason").isNull()).drop("reason")).drop("value")
 
 
 def agg_batch_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 WITH dedup AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY topic_partition, msg_offset
-                                 ORDER BY value IS NULL, batch_id, received_at, value) AS rk
+                                 ORDER BY NOT coalesce(regexp_full_match(string_split(value, ',')[2], '-?[0-9]+')
+                                              AND TRY_CAST(string_split(value, ',')[2] AS BIGINT) IS NOT NULL, false),
+                                          batch_id, received_at, value) AS rk
     FROM sales_msgs) WHERE rk = 1
 ), ssplit AS (
   SELECT *, string_split(value, ',') AS f FROM dedup

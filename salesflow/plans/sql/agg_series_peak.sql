@@ -6,7 +6,10 @@ WITH latest AS (
     SELECT m.batch_id, m.attempt, m.topic_partition, m.msg_offset, m.value,
            timezone('UTC', m.received_at) AS received_at,
            row_number() OVER (PARTITION BY m.batch_id, m.attempt, m.topic_partition, m.msg_offset
-                              ORDER BY m.value IS NULL, m.received_at, m.value) AS ck
+                              ORDER BY NOT coalesce(regexp_full_match(string_split(m.value, chr(9))[1], '[0-9]+')
+                                           AND regexp_full_match(string_split(m.value, chr(9))[2], '[+-]?[0-9]+')
+                                           AND TRY_CAST(string_split(m.value, chr(9))[2] AS BIGINT) IS NOT NULL, false),
+                                       m.received_at, m.value) AS ck
     FROM order_msgs m JOIN latest l ON m.batch_id = l.batch_id AND m.attempt = l.attempt)
   WHERE ck = 1
 ), csplit AS (

@@ -14,7 +14,7 @@ WITH osplit AS (
 ), copies AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_id, attempt, topic_partition, msg_offset
-                                 ORDER BY value IS NULL, received_at, value) AS ck
+                                 ORDER BY reason IS NOT NULL, received_at, value) AS ck
     FROM parsed) WHERE ck = 1
 ), deliveries AS (
   SELECT batch_id, attempt, topic_partition, msg_offset, f[1] AS shop_id,

@@ -29,7 +29,7 @@ from salesflow.functions.keys import SECOND_KEY_FORMAT
 from salesflow.operators import shops as S
 from salesflow.operators.lookups import attach_names
 from salesflow.operators.ordering import prefix_sum_by_bucket
-from salesflow.operators.parse import parse_shop_orders
+from salesflow.operators.parse import is_shop_order, parse_shop_orders
 from salesflow.sources.tables import read_table_stream
 from salesflow.session import use_rocksdb_state
 from salesflow.streaming import sinks
@@ -142,7 +142,7 @@ def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None,
 
 
 def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
-                       names: DataFrame | None = None, dedup_delay: str = "1 hour",
+                       names: DataFrame | None = None,
                        max_files_per_trigger: int | None = None,
                        available_now: bool = True, compact_every: int = 100):
     """Start the dashboard stream over Parquet files of the order feed.
@@ -154,9 +154,9 @@ def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out
     """
     use_rocksdb_state(spark)
     stream = read_table_stream(spark, feed_path, "order_msgs", max_files_per_trigger)
-    deduped = (stream.withWatermark("received_at", dedup_delay)
-               .dropDuplicatesWithinWatermark(["batch_id", "attempt", "topic_partition",
-                                               "msg_offset"]))
+    # no watermark, so late messages count; a damaged copy doesn't displace a good one
+    deduped = (stream.withColumn("_good", is_shop_order(F.col("value")))
+               .dropDuplicates(["batch_id", "attempt", "topic_partition", "msg_offset", "_good"]).drop("_good"))
     writer = (deduped.writeStream
               .foreachBatch(lambda df, epoch: apply_batch(df, epoch, out, names, compact_every))
               .option("checkpointLocation", checkpoint))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow.operators.parse import parse_sales_csv, tokenize_messages
 from salesflow.plans.users import enrich_users
@@ -28,6 +29,12 @@ from salesflow.streaming import sinks
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
 
+# What earlier epochs leave behind for later ones.
+LINE_TOTALS = T.StructType().add("lines", "long").add("epoch", "long")
+ROW_TOTALS = T.StructType().add("rows", "long").add("epoch", "long")
+TAIL = T.StructType().add("rn", "long").add("amt", "long").add("epoch", "long")
+
+
 def _start(stream: DataFrame, body, checkpoint: str, available_now: bool,
            output_mode: str = "append"):
     use_rocksdb_state(stream.sparkSession)
@@ -40,22 +47,33 @@ def _start(stream: DataFrame, body, checkpoint: str, available_now: bool,
     return query
 
 
-def _deduped(spark: SparkSession, path: str, name: str, delay: str,
-             max_files: int | None) -> DataFrame:
-    stream = read_table_stream(spark, path, name, max_files)
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+def _once(rows: DataFrame) -> DataFrame:
+    """Each message once, however late it or its copies arrive.
+
+    Without a watermark no key is ever forgotten; the state store keeps one
+    small key per message.  Rows are filtered before, so that a damaged copy
+    never takes the place of a good one."""
+    return rows.dropDuplicates(MESSAGE_KEY)
+
+
+def _sales(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    """The parsed sales feed, with each accepted and each rejected message once."""
+    parsed = parse_sales_csv(read_table_stream(spark, path, "sales_msgs", max_files))
+    return (parsed.withColumn("_good", F.col("reason").isNull())
+            .dropDuplicates([*MESSAGE_KEY, "_good"]).drop("_good"))
 
 
 def run_word_count(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
-                   dedup_delay: str = "1 hour", max_files_per_trigger: int | None = None,
+                   max_files_per_trigger: int | None = None,
                    available_now: bool = True):
     """Count every token of the sentence feed, stamp included, across batches.
 
     The per-word counts live in the streaming state; each micro-batch emits
     the words it changed (update mode) and writes them as that epoch's
     changes of the ``word_counts`` table."""
-    msgs = _deduped(spark, feed_path, "sentence_msgs", dedup_delay, max_files_per_trigger)
-    counts = (tokenize_messages(msgs.where(F.col("value").isNotNull()))
+    feed = read_table_stream(spark, feed_path, "sentence_msgs", max_files_per_trigger)
+    msgs = _once(feed.where(F.col("value").isNotNull()))
+    counts = (tokenize_messages(msgs)
               .groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count")))
 
     def body(df: DataFrame, epoch: int) -> None:
@@ -70,15 +88,14 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_daily_sales(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
-                    dedup_delay: str = "1 hour", max_files_per_trigger: int | None = None,
+                    max_files_per_trigger: int | None = None,
                     available_now: bool = True):
     """Revenue and order count per day key, upserted each micro-batch.
 
     Two queries share the de-duplicated feed: one appends rejected messages
     to quarantine, the other keeps the per-day totals in state and writes the
     days each batch changed.  Late messages count toward their own day."""
-    parsed = parse_sales_csv(_deduped(spark, feed_path, "sales_msgs", dedup_delay,
-                                      max_files_per_trigger))
+    parsed = _sales(spark, feed_path, max_files_per_trigger)
     rejected = parsed.where(F.col("reason").isNotNull())
     days = (parsed.where(F.col("reason").isNull()).groupBy("day")
             .agg(F.sum("amt").alias("amt_sum"), F.count(F.lit(1)).alias("order_count")))
@@ -100,12 +117,11 @@ def read_daily_sales(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_sales_orders(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
-                     dedup_delay: str = "1 hour", max_files_per_trigger: int | None = None,
+                     max_files_per_trigger: int | None = None,
                      available_now: bool = True):
     """Append one row per distinct accepted sales message to the orders
     table; the batch id travels with the rows so a replay replaces them."""
-    parsed = parse_sales_csv(_deduped(spark, feed_path, "sales_msgs", dedup_delay,
-                                      max_files_per_trigger))
+    parsed = _sales(spark, feed_path, max_files_per_trigger)
 
     def body(df: DataFrame, epoch: int) -> None:
         df.persist()
@@ -163,11 +179,8 @@ def run_line_count(spark: SparkSession, folder: str, checkpoint: str, out: str,
     def body(df: DataFrame, epoch: int) -> None:
         lines = number_lines(df.withColumn("_mid", F.monotonically_increasing_id()))
         totals_path = f"{out}/line_totals"
-        try:
-            prior = sinks.read_epochs(spark, totals_path).where(F.col("epoch") < epoch)
-            offset = prior.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
-        except Exception:
-            offset = 0
+        prior = sinks.read_epochs(spark, totals_path, LINE_TOTALS).where(F.col("epoch") < epoch)
+        offset = prior.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
         numbered, total = numbered_rows(lines, ["file_name", "line_no"], name="_n")
         result = numbered.select("file_name", "line_no", "line",
                                  (F.col("_n") + F.lit(int(offset))).alias("num"))
@@ -181,8 +194,7 @@ def read_numbered_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
-                      length: int = 4, slide: int = 3, dedup_delay: str = "1 hour",
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      length: int = 4, slide: int = 3, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Sliding count windows (``length`` rows every ``slide`` rows) over the
     accepted sales in arrival order, as a stream.
 
@@ -196,8 +208,7 @@ def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out:
     from salesflow.operators.ordering import numbered_rows
     from salesflow.operators.windows import count_window_deltas
 
-    parsed = parse_sales_csv(_deduped(spark, feed_path, "sales_msgs", dedup_delay,
-                                      max_files_per_trigger))
+    parsed = _sales(spark, feed_path, max_files_per_trigger)
     accepted = parsed.where(F.col("reason").isNull()).select(
         "received_at", "topic_partition", "msg_offset", "amt")
     # a window needs its last `length` rows and its delta the previous window's
@@ -205,20 +216,17 @@ def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out:
 
     def body(df: DataFrame, epoch: int) -> None:
         totals_path, tail_path = f"{out}/row_totals", f"{out}/tail"
-        try:
-            prior = sinks.read_epochs(spark, totals_path).where(F.col("epoch") < epoch)
-            offset = prior.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-            tail = (sinks.read_epochs(spark, tail_path).where(F.col("epoch") < epoch)
-                    .select("rn", "amt").where(F.col("rn") > F.lit(offset - keep)))
-        except Exception:
-            offset, tail = 0, None
+        prior = sinks.read_epochs(spark, totals_path, ROW_TOTALS).where(F.col("epoch") < epoch)
+        offset = prior.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        tail = (sinks.read_epochs(spark, tail_path, TAIL).where(F.col("epoch") < epoch)
+                .select("rn", "amt").where(F.col("rn") > F.lit(offset - keep)))
         numbered, total = numbered_rows(df, ["received_at", "topic_partition", "msg_offset"])
         rows = numbered.select((F.col("rn") + F.lit(int(offset))).alias("rn"), "amt")
-        frame = rows if tail is None else tail.unionByName(rows)
+        frame = tail.unionByName(rows)
         windows = count_window_deltas(frame, "amt", length, slide)
         first_new = (int(offset) // slide) + 1
         emitted = windows.where(F.col("window_id") >= F.lit(first_new))
-        if tail is None or int(offset) == 0:
+        if int(offset) == 0:
             emitted = windows
         sinks.write_epoch(emitted, f"{out}/windows", epoch)
         sinks.write_epoch(frame.where(F.col("rn") > F.lit(int(offset) + total - keep)),

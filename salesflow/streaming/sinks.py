@@ -23,6 +23,7 @@ import time
 import uuid
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,13 +43,21 @@ def _log_commit(spark: SparkSession, root: str, epoch: int, run: str) -> None:
     row.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMIT_LOG}")
 
 
-def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
+def _log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A log's rows, or None if it was never written.  Any other failure to
+    read it is raised: taken for an empty log, it would drop history."""
     try:
-        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMIT_LOG}")
-    except Exception:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
+    return _log(spark, f"{root.rstrip('/')}/{COMMIT_LOG}", _COMMIT_SCHEMA)
+
+
 def _commits(spark: SparkSession, root: str, after: int | None = None,
              upto: int | None = None) -> list[tuple[int, str]]:
     """(epoch, run) of the last commit of every epoch in (after, upto],
@@ -60,11 +69,8 @@ def _commits(spark: SparkSession, root: str, after: int | None = None,
         log = log.where(F.col("epoch") > after)
     if upto is not None:
         log = log.where(F.col("epoch") <= upto)
-    try:
-        rows = (log.groupBy("epoch").agg(F.max(F.struct("committed_ms", "run")).alias("_c"))
-                .select("epoch", F.col("_c.run").alias("run")).collect())
-    except Exception:
-        return []
+    rows = (log.groupBy("epoch").agg(F.max(F.struct("committed_ms", "run")).alias("_c"))
+            .select("epoch", F.col("_c.run").alias("run")).collect())
     return sorted((r.epoch, r.run) for r in rows)
 
 
@@ -72,10 +78,7 @@ def _last_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
     log = _commit_log(spark, root)
     if log is None:
         return None
-    try:
-        row = log.agg(F.max(F.struct("epoch", "committed_ms", "run")).alias("_c")).first()[0]
-    except Exception:
-        return None
+    row = log.agg(F.max(F.struct("epoch", "committed_ms", "run")).alias("_c")).first()[0]
     return None if row is None else (row["epoch"], row["run"])
 
 
@@ -91,11 +94,10 @@ def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
 
 
 def _latest_compaction(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    try:
-        log = spark.read.schema(_COMPACTION_SCHEMA).json(f"{table.rstrip('/')}/{COMPACTION_LOG}")
-        row = log.agg(F.max(F.struct("upto", "committed_ms", "run")).alias("_c")).first()[0]
-    except Exception:
+    log = _log(spark, f"{table.rstrip('/')}/{COMPACTION_LOG}", _COMPACTION_SCHEMA)
+    if log is None:
         return None
+    row = log.agg(F.max(F.struct("upto", "committed_ms", "run")).alias("_c")).first()[0]
     return None if row is None else (row["upto"], row["run"])
 
 
