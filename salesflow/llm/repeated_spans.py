@@ -91,9 +91,11 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
 
     candidates = texts.join(_shared_anchors(texts, window).hint("shuffle_hash"), "doc_id")
     found = candidates.mapInArrow(edges, "edge long, doc_id long, at long")
-    same = Window.partitionBy("edge").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (found.withColumn("source", F.first("doc_id").over(same)).withColumn("source_at", F.first("at").over(same))
-            .where("source < doc_id")
+    same = Window.partitionBy("edge").orderBy("doc_id", "at")
+    so_far = same.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (found.withColumn("source", F.first("doc_id").over(so_far)).withColumn("source_at", F.first("at").over(so_far))
+            .withColumn("again", F.lag(F.struct("doc_id", "at")).over(same).eqNullSafe(F.struct("doc_id", "at")))  # repeated rows
+            .where("source < doc_id and not again")
             .select("doc_id", F.col("at").cast("int").alias("at"), "source", F.col("source_at").cast("int").alias("source_at")))
 
 
@@ -144,7 +146,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     rows = docs.select("doc_id", "text")
     texts = rows.where("doc_id is not null").repartition("doc_id")  # dealt once; all steps read this exchange
-    spans = _compacted(_repeated_edges(texts, window).distinct(), window)
+    spans = _compacted(_repeated_edges(texts, window), window)
     removable = (_with_source_words(spans, texts).groupBy("doc_id")
                  .agg(F.collect_list(F.struct("start", "n", "words")).alias("spans")))
 
