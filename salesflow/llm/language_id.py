@@ -173,7 +173,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             .mapInArrow(predict, "doc_id long, text_key long, lang_pred string, score double"))
 
 
-def keep_identified(docs: DataFrame, model: Model, least_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, model: Model, least_score: float = 0.3) -> DataFrame:
     """Rows of ``docs`` in a language the model knows, with at least this score."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
