@@ -9,11 +9,11 @@ days, so no single task ever sees the whole series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.keys import SECOND_KEY_FORMAT, chart_value
-from salesflow.operators.ordering import prefix_sum_by_bucket
+from salesflow.operators.ordering import keyed_running_sum, prefix_sum_by_bucket
 
 
 def running_total_curve(orders: DataFrame, ts_col: str = "received_at") -> DataFrame:
@@ -68,3 +68,33 @@ def day_grid(spark, curve: DataFrame, day: str) -> DataFrame:
     day_points = curve.where(F.to_date("ts") == F.lit(day).cast("date")).select("ts", "amt_sum")
     return (slots.join(day_points, "ts", "left")
             .select("slot", F.date_format("ts", SECOND_KEY_FORMAT).alias("x_time"), "amt_sum"))
+
+
+def points_as_of(orders: DataFrame, polls: DataFrame, batch_range: tuple) -> DataFrame:
+    """request_id, point_amt: revenue up to the end of each poll's lagged second
+    from batches up to its committed one, if any of them has an order in it.
+
+    The batches up to any one are a union of dyadic blocks, one per set bit of
+    their number.  Every block has its own running total over seconds, and a
+    poll adds up those of its blocks; all blocks so used have even numbers.
+    """
+    low, high = batch_range if batch_range[0] is not None else (0, 0)
+    sums = (orders.groupBy("batch_id", F.date_trunc("second", "received_at").alias("_lagged"))
+            .agg(F.sum("amt").alias("_amt")))
+    opened = sums.groupBy("_lagged").agg(F.min("batch_id").alias("_first"))
+    asked = polls.join(opened, "_lagged").where("_first <= committed_batch")
+
+    def blocks(position: Column, odd: int) -> Column:
+        numbers = [F.shiftright(position, level) for level in range((high - low + 1).bit_length())]
+        return F.explode(F.array_compact(F.array(*[
+            F.when(n.bitwiseAND(F.lit(1)) == odd, F.struct(F.lit(level).alias("level"), (n - odd).alias("block")))
+            for level, n in enumerate(numbers)]))).alias("_b")
+
+    facts = (sums.select(blocks(F.col("batch_id") - low, 0), "_lagged", "_amt")
+             .groupBy("_b.level", "_b.block", "_lagged").agg(F.sum("_amt").alias("_amt")))
+    probes = (asked.select(blocks(F.col("committed_batch") - low + 1, 1), "_lagged", "request_id")
+              .select("_b.level", "_b.block", "_lagged", "request_id"))
+    # within a second, sums come before polls: their request_id is null
+    summed = keyed_running_sum(facts.unionByName(probes, allowMissingColumns=True), ["level", "block"],
+                               ["_lagged", "request_id", "level", "block"], "_amt", "_upto")
+    return summed.where("request_id is not null").groupBy("request_id").agg(F.sum("_upto").alias("point_amt"))

@@ -1,9 +1,8 @@
 """Lookups of stream or request rows against stored state and dimensions.
 
-Every join here is a lookup by key.  A dimension is broadcast only after its
-row count has been checked against a bound (``broadcast_if_small``); anything
-larger, or of unknown size, is left to a shuffle join that adaptive execution
-may still turn into a broadcast, or split when a key is skewed.
+Every join here is a lookup by key.  Nothing is hinted: adaptive execution
+broadcasts a side once its measured size allows, and otherwise splits skewed
+keys of a shuffle join.
 """
 
 from __future__ import annotations
@@ -13,25 +12,12 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.text import java_split_tokens
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check runs a count; use it for dimension tables, not for results
-    that grow with the feed.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def attach_names(totals: DataFrame, names: DataFrame, key: str = "shop_id",
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach_names(totals: DataFrame, names: DataFrame, key: str = "shop_id") -> DataFrame:
     """Left-join display names on an exact key match; unknown ids keep their
     row with a null name."""
     dim = names.select(F.col("shop_id").alias(key), "shop_name")
-    return totals.join(broadcast_if_small(dim, max_rows), key, "left")
+    return totals.join(dim, key, "left")
 
 
 def request_tokens(requests: DataFrame, function_name: str) -> DataFrame:

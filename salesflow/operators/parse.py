@@ -152,19 +152,24 @@ def split_log_fields(lines: DataFrame, sep: str = "\t") -> DataFrame:
     return lines.withColumn("fields", split_keep_empty(drop_one_trailing_cr(F.col("line")), sep))
 
 
+def calendar_day(text: Column) -> Column:
+    """``text`` as a date when it has exactly the ``yyyy-MM-dd`` shape and names
+    a real calendar date in years 1 to 9999, else null."""
+    valid_shape = text.rlike(DAY_SHAPE) & (F.substring(text, 1, 4) != "0000")
+    return F.when(valid_shape, F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def day_key(lines: DataFrame, time_field: int = 3) -> DataFrame:
     """Day key of each log line with at least ``time_field`` fields.
 
     ``day_text`` is the first ten characters of the time field; ``day`` is that
-    text as a date when it has exactly the ``yyyy-MM-dd`` shape and names a
-    real calendar date in years 1 to 9999.
+    text as a date (see ``calendar_day``).
     """
     t = split_log_fields(lines)
     text = F.substring(field(F.col("fields"), time_field), 1, 10)
-    valid_shape = text.rlike(DAY_SHAPE) & (F.substring(text, 1, 4) != "0000")
     return (t.where(F.size("fields") >= time_field)
             .select("file_name", "line_no", text.alias("day_text"),
-                    F.when(valid_shape, F.try_to_date(text, "yyyy-MM-dd")).alias("day")))
+                    calendar_day(text).alias("day")))
 
 
 def split_rejected(parsed: DataFrame, reason_col: str = "reason") -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 A record is checked against rules in order; the first failed rule names the
 reason.  A failed record is retried up to ``max_attempts`` attempts in all;
-each retry re-runs the rules on the still-failing subset only, and records
+each retry re-runs the rules on the still-failing records only, and records
 that still fail after the last attempt are dead-lettered with their reason
 and true attempt count.  Rules here are deterministic, so a failure fails
 every retry, but the loop is what a job with flaky checks needs too.
@@ -29,19 +29,16 @@ def retry_dead_letter(df: DataFrame, check: Callable[[DataFrame], Column],
                       max_attempts: int = 3) -> DataFrame:
     """Run ``check`` (returning a reason or null) up to ``max_attempts`` times
     on failing rows.  Adds ``status`` ('accepted' or 'dead'), ``reason`` and
-    ``attempts``."""
-    done = None
-    pending = df
-    for attempt in range(1, max_attempts + 1):
-        checked = pending.withColumn("reason", check(pending)).withColumn(
-            "attempts", F.lit(attempt))
-        ok = checked.where(F.col("reason").isNull()).withColumn("status", F.lit("accepted"))
-        done = ok if done is None else done.unionByName(ok)
-        pending = checked.where(F.col("reason").isNotNull()).drop("reason", "attempts")
-        if attempt == max_attempts:
-            dead = checked.where(F.col("reason").isNotNull()).withColumn("status", F.lit("dead"))
-            done = done.unionByName(dead)
-    return done
+    ``attempts``.  All attempts are made in one pass over the rows."""
+    tries = [f"_try{n}" for n in range(1, max_attempts + 1)]
+    out = df.withColumn(tries[0], check(df))
+    for last, this in zip(tries, tries[1:]):
+        out = out.withColumn(this, F.when(F.col(last).isNotNull(), check(out)))
+    passed = F.coalesce(*[F.when(F.col(t).isNull(), F.lit(n)) for n, t in enumerate(tries, 1)])
+    return (out.withColumn("reason", F.col(tries[-1]))
+            .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("dead"))
+            .withColumn("attempts", F.coalesce(passed, F.lit(max_attempts)))
+            .drop(*tries))
 
 
 AMOUNT_SHAPE = r"^-?[0-9]+(\.[0-9]+)?\z"
@@ -69,10 +66,8 @@ def order_amount(text: Column) -> tuple[Column, Column]:
     return amount, over
 
 
-def validate_order_lines(lines: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """Order log lines checked by the rules short, amount (parses and is at
-    most 100), date (does not start with '3'); accepted lines keep their
-    amount.  Returns file_name, line_no, status, reason, attempts, amount."""
+def checked_order_lines(lines: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """``validate_order_lines`` with the ``fields`` of each line."""
     t = split_log_fields(lines)
     f = F.col("fields")
     amt_text = F.trim(F.get(f, 1))
@@ -88,6 +83,12 @@ def validate_order_lines(lines: DataFrame, max_attempts: int = 3) -> DataFrame:
                                   ("amount", F.col("_bad_amount")),
                                   ("date", F.col("_bad_date"))])
 
-    out = retry_dead_letter(t, check, max_attempts)
-    return out.select("file_name", "line_no", "status", "reason",
-                      F.col("attempts").cast("int").alias("attempts"), "amount")
+    return retry_dead_letter(t, check, max_attempts).drop("_bad_amount", "_bad_date")
+
+
+def validate_order_lines(lines: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """Order log lines checked by the rules short, amount (parses and is at
+    most 100), date (does not start with '3'); accepted lines keep their
+    amount.  Returns file_name, line_no, status, reason, attempts, amount."""
+    return checked_order_lines(lines, max_attempts).select(
+        "file_name", "line_no", "status", "reason", F.col("attempts").cast("int").alias("attempts"), "amount")

@@ -194,12 +194,14 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     Columns: request_id, function_name, requested_at, committed_batch (the
     last batch committed by then), grand_total (the kfk-all total then),
     x_time and point_amt (for curve polls: the lagged second and the curve
-    point stored there), ranking (for ranking polls: the top ten shops as
-    committed then, as a JSON array of {shop_id, amt_sum} in rank order).
+    point stored there, from batches committed by then), ranking (for ranking
+    polls: the top ten shops as committed then, as a JSON array of {shop_id,
+    shop_name, amt_sum} in rank order).
 
     The ranking as of a batch comes from ``top_k_as_of``: each shop total
     holds from the batch that set it until the shop's next batch, and the
-    top ten at every polled batch is found without pairing polls with shops.
+    top ten at every polled batch is found once, without pairing polls with
+    shops.
     """
     from salesflow.operators.deliveries import committed_deliveries
     from salesflow.operators.ordering import prefix_sum_by_bucket
@@ -207,7 +209,7 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     rows = committed_deliveries(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
                                             "received_at", "value"))
     commits = rows.groupBy("batch_id").agg(F.max("received_at").alias("committed_at"))
-    orders = parse_shop_orders(rows).where(F.col("reason").isNull())
+    orders = committed_orders(msgs)
     per_batch = orders.groupBy("batch_id").agg(F.sum("amt").alias("_amt"))
     per_time = (commits.join(per_batch, "batch_id", "left")
                 .groupBy("committed_at")
@@ -226,19 +228,16 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
                            "committed_at", ["grand_total", "committed_batch"])
     # one row per poll, read by two branches below: materialise it once
     answered = answered.checkpoint(eager=True)
-    curve = running_total_curve(spark, data_dir).select(F.col("ts").alias("_lagged"),
-                                                        F.col("amt_sum").alias("point_amt"))
-    lagged = lagged_second(F.col("requested_at"), lag_ms)
     is_curve = F.col("function_name") == "xtime_Amt"
-    out = (answered.withColumn("_lagged", F.when(is_curve, lagged))
-           .join(curve, "_lagged", "left"))
+    answered = answered.withColumn("_lagged", F.when(is_curve, lagged_second(F.col("requested_at"), lag_ms)))
     # committed batches are feed batch ids, so their range comes from one
     # cheap column scan instead of evaluating the polls twice
     batch_range = tuple(msgs.agg(F.min("batch_id"), F.max("batch_id")).first())
-    rankings = _rankings_as_of(orders, answered.where(F.col("function_name") == "shop_ranking")
-                               .select("request_id", "committed_batch"), batch_range)
+    points = C.points_as_of(orders, answered.where(is_curve).select("request_id", "committed_batch", "_lagged"), batch_range)
+    rankings = _rankings_as_of(orders, _names(spark, data_dir), answered.where(F.col("function_name") == "shop_ranking")
+                               .select("committed_batch").distinct(), batch_range)
     is_ranking = F.col("function_name") == "shop_ranking"
-    out = out.join(rankings, "request_id", "left")
+    out = answered.join(points, "request_id", "left").join(rankings, "committed_batch", "left")
     return out.select("request_id", "function_name", "requested_at", "committed_batch",
                       F.when(F.col("function_name") == "all_Amt",
                              F.coalesce("grand_total", F.lit(0))).alias("grand_total"),
@@ -247,10 +246,10 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
                       F.when(is_ranking, F.coalesce("ranking", F.lit("[]"))).alias("ranking"))
 
 
-def _rankings_as_of(orders: DataFrame, polls: DataFrame, batch_range: tuple,
+def _rankings_as_of(orders: DataFrame, names: DataFrame, batches: DataFrame, batch_range: tuple,
                     n: int = 10) -> DataFrame:
-    """request_id, ranking: the top ``n`` shops as of each poll's committed
-    batch, as a compact JSON array in rank order."""
+    """committed_batch, ranking: the top ``n`` shops as of each batch, as a
+    compact JSON array in rank order."""
     from salesflow.operators.ranking import top_k_as_of
     per_batch = orders.groupBy("shop_id", "batch_id").agg(F.sum("amt").alias("_d"))
     # one row per (shop, batch): the window per shop is bounded by batches
@@ -261,12 +260,11 @@ def _rankings_as_of(orders: DataFrame, polls: DataFrame, batch_range: tuple,
                  .withColumn("_until", F.coalesce(F.lead("batch_id").over(w),
                                                   F.lit(2 ** 62).cast("long")))
                  .select("shop_id", "amt_sum", F.col("batch_id").alias("_from"), "_until"))
-    probes = polls.where(F.col("committed_batch").isNotNull()).select(
-        "request_id", F.col("committed_batch").alias("_at"))
+    probes = batches.where(F.col("committed_batch").isNotNull()).withColumnRenamed("committed_batch", "_at")
     top = top_k_as_of(intervals, "_from", "_until",
                       [F.col("amt_sum").desc(), F.col("shop_id").asc()], probes, "_at", n,
                       point_range=batch_range if batch_range[0] is not None else None)
-    arr = F.sort_array(F.collect_list(F.struct("rank", "shop_id", "amt_sum")))
-    body = F.to_json(F.transform(arr, lambda x: F.struct(x["shop_id"].alias("shop_id"),
-                                                         x["amt_sum"].alias("amt_sum"))))
-    return top.groupBy("request_id").agg(body.alias("ranking"))
+    arr = F.sort_array(F.collect_list(F.struct("rank", "shop_id", "shop_name", "amt_sum")))
+    body = F.to_json(F.transform(arr, lambda x: F.struct(x["shop_id"].alias("shop_id"), x["shop_name"].alias("shop_name"),
+                                                         x["amt_sum"].alias("amt_sum"))), {"ignoreNullFields": "false"})
+    return attach_names(top, names).groupBy(F.col("_at").alias("committed_batch")).agg(body.alias("ranking"))

@@ -3,12 +3,12 @@ global line numbering and day keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.operators.ordering import global_row_number
-from salesflow.operators.parse import day_key as day_key_op
-from salesflow.operators.validation import validate_order_lines
+from salesflow.operators.parse import calendar_day, day_key as day_key_op
+from salesflow.operators.validation import checked_order_lines, validate_order_lines
 from salesflow.sources.tables import read_table
 
 
@@ -39,3 +39,17 @@ def service_log_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day text and date of every order log line with a time field."""
     return day_key_op(read_table(spark, data_dir, "order_log_lines"))
+
+
+def buyer_groups_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning buyers per day of the order log, with the revenue of
+    each group.  A buyer is new on the first day with an accepted order."""
+    checked = checked_order_lines(read_table(spark, data_dir, "order_log_lines"))
+    orders = checked.where("status = 'accepted'").select(
+        calendar_day(F.substring(F.get("fields", 2), 1, 10)).alias("day"), F.get("fields", 4).alias("buyer"), "amount")
+    per_day = (orders.where("day is not null and buyer != ''").groupBy("buyer", "day").agg(F.sum("amount").alias("amt"))
+               .withColumn("is_new", F.col("day") == F.min("day").over(Window.partitionBy("buyer"))))
+    revenue = lambda group: F.coalesce(F.sum(F.when(group, F.col("amt"))), F.lit(0)).cast("decimal(28,2)")
+    return per_day.groupBy("day").agg(
+        F.count_if("is_new").alias("new_buyers"), F.count_if(~F.col("is_new")).alias("returning_buyers"),
+        revenue(F.col("is_new")).alias("new_amt"), revenue(~F.col("is_new")).alias("returning_amt"))

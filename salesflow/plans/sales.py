@@ -151,3 +151,13 @@ def src_table_replay(spark: SparkSession, data_dir: str, batch_size: int = 8,
                      + F.floor((F.col("seq") - 1) / F.lit(batch_size))).cast("long")
                     .alias("replay_batch"),
                     "value"))
+
+
+def product_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with its revenue, its orders and its place by either."""
+    totals = (accepted_sales(spark, data_dir).where(F.col("product").isNotNull()).groupBy("product")
+              .agg(F.sum("amt").alias("amt_sum"), F.count(F.lit(1)).alias("order_count")))
+    placed = global_row_number(totals, [F.col("amt_sum").desc(), F.col("product")], "revenue_rank")
+    placed = global_row_number(placed, [F.col("order_count").desc(), F.col("product")], "popularity_rank")
+    return placed.select("product", "amt_sum", "order_count", F.col("revenue_rank").cast("int").alias("revenue_rank"),
+                         F.col("popularity_rank").cast("int").alias("popularity_rank"))

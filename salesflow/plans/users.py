@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators.lookups import broadcast_if_small
 from salesflow.sources.tables import read_table
 
 # Target column list of the users table that conformed rows are written to.
@@ -24,9 +23,9 @@ def enrich_users(users: DataFrame, bridge: DataFrame, departments: DataFrame) ->
     """One row per (user row, matching department): user_id, user_name,
     dept_name, create_date (UTC date of the epoch-millisecond value).
 
-    The bridge grows with the users, so it is joined by shuffle; the
-    department table is small and broadcast after a size check."""
-    depts = broadcast_if_small(departments.select("dept_id", "dept_name"))
+    The bridge grows with the users, so it is joined by shuffle; adaptive
+    execution broadcasts the department table where it is small."""
+    depts = departments.select("dept_id", "dept_name")
     return (users.join(bridge.select("user_id", "dept_id"), "user_id", "inner")
             .join(depts, "dept_id", "inner")
             .select("user_id", "user_name", "dept_name",

@@ -99,9 +99,8 @@ def lookup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested word still has any cell after deletes."""
-    cells = store_with_deletes(read_table(spark, data_dir, "cell_mutations"))
-    keys = (cells.where(F.col("table_name") == WORD_TABLE).select("row_key").distinct()
-            .withColumn("_hit", F.lit(True)))
+    log = read_table(spark, data_dir, "cell_mutations").where(F.col("table_name") == WORD_TABLE)
+    keys = store_with_deletes(log).select("row_key").distinct().withColumn("_hit", F.lit(True))
     toks = _word_requests(spark, data_dir).withColumnRenamed("token", "row_key")
     return (toks.join(keys, "row_key", "left")
             .select("request_id", "pos", "row_key", F.coalesce("_hit", F.lit(False)).alias("found")))

@@ -1,7 +1,12 @@
 """The poll service against a direct computation of what was committed."""
 
 import os
+import random
+from datetime import datetime, timedelta
 
+import pytest
+
+from salesflow.operators import curve
 from salesflow.plans import dashboard
 from tests.conftest import data_root
 from tests.oracle import duck
@@ -37,16 +42,6 @@ def test_grand_total_polls_see_only_committed_batches(spark):
     assert got == want
 
 
-def test_curve_polls_read_the_lagged_point(spark):
-    path = os.path.join(data_root(), "sf0.001")
-    got = {r.request_id: (r.x_time, r.point_amt)
-           for r in dashboard.dashboard_poll_service(spark, path)
-           .where("function_name = 'xtime_Amt'").collect()}
-    want = {r.request_id: (r.x_time, r.amt_sum)
-            for r in dashboard.lookup_lagged_point(spark, path).collect()}
-    assert got == want
-
-
 def test_partition_profile_keeps_each_shop_in_one_partition(spark):
     from salesflow.operators.deliveries import committed_orders
     from salesflow.plans import orders
@@ -59,7 +54,7 @@ def test_partition_profile_keeps_each_shop_in_one_partition(spark):
     assert len(prof) <= 8
 
 
-RANKING_BRUTE_FORCE = """
+COMMITTED_ORDERS = """
 WITH latest AS (SELECT batch_id, max(attempt) AS attempt FROM order_msgs GROUP BY batch_id),
 rows AS (
   SELECT * FROM (
@@ -67,15 +62,48 @@ rows AS (
                                    ORDER BY m.value IS NULL, m.received_at, m.value) AS ck
     FROM order_msgs m JOIN latest USING (batch_id, attempt)) WHERE ck = 1),
 orders AS (
-  SELECT batch_id, string_split(value, chr(9))[1] AS shop_id,
+  SELECT batch_id, received_at, string_split(value, chr(9))[1] AS shop_id,
          TRY_CAST(string_split(value, chr(9))[2] AS BIGINT) AS amt FROM rows
   WHERE value IS NOT NULL AND len(string_split(value, chr(9))) >= 2
     AND regexp_full_match(string_split(value, chr(9))[1], '[0-9]+')
     AND regexp_full_match(string_split(value, chr(9))[2], '[+-]?[0-9]+')
     AND TRY_CAST(string_split(value, chr(9))[2] AS BIGINT) IS NOT NULL)
-SELECT shop_id, CAST(sum(amt) AS BIGINT) AS amt_sum FROM orders
+"""
+TOP_TEN = COMMITTED_ORDERS + """
+SELECT shop_id, any_value(shop_name), CAST(sum(amt) AS BIGINT) AS amt_sum FROM orders LEFT JOIN shop_names USING (shop_id)
 WHERE batch_id <= ? GROUP BY shop_id ORDER BY amt_sum DESC, shop_id LIMIT 10
 """
+CURVE_POINT = COMMITTED_ORDERS + """
+SELECT CASE WHEN max(date_trunc('second', received_at)) = p.at THEN CAST(sum(amt) AS BIGINT) END
+FROM orders, (SELECT date_trunc('second', requested_at - INTERVAL 2 SECOND) AS at FROM poll_requests WHERE request_id = ?) p
+WHERE batch_id <= ? AND date_trunc('second', received_at) <= p.at GROUP BY p.at
+"""
+
+
+def test_curve_points_as_of_a_batch_match_plain_sums(spark):
+    rng = random.Random(4)
+    start = datetime(2026, 1, 5)
+    second = lambda n: start + timedelta(seconds=n)
+    orders = [(rng.randrange(3, 40), rng.randrange(30), rng.randrange(-5, 50)) for _ in range(200)]
+    polls = [(f"p{i}", rng.choice([None, *range(3, 40)]), rng.randrange(32)) for i in range(150)]
+    got = {r.request_id: r.point_amt for r in curve.points_as_of(
+        spark.createDataFrame([(b, second(s), a) for b, s, a in orders], "batch_id long, received_at timestamp, amt long"),
+        spark.createDataFrame([(i, b, second(s)) for i, b, s in polls],
+                              "request_id string, committed_batch long, _lagged timestamp"), (3, 39)).collect()}
+    want = {i: sum(a for b, s, a in orders if b <= upto and s <= at) for i, upto, at in polls
+            if upto is not None and any(b <= upto and s == at for b, s, _ in orders)}
+    assert want and got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_curve_polls_see_only_committed_batches(spark, folder):
+    path = os.path.join(data_root(), folder)
+    con = duck(path)
+    rows = dashboard.dashboard_poll_service(spark, path).where("function_name = 'xtime_Amt'").collect()
+    assert rows
+    for r in rows:
+        want = con.execute(CURVE_POINT, [r.request_id, r.committed_batch]).fetchone()
+        assert r.point_amt == (want[0] if want else None), r.request_id
 
 
 def test_ranking_polls_see_the_top_ten_as_committed(spark):
@@ -89,5 +117,6 @@ def test_ranking_polls_see_the_top_ten_as_committed(spark):
         if r.committed_batch is None:
             assert r.ranking == "[]"
             continue
-        want = [{"shop_id": s, "amt_sum": a} for s, a in con.execute(RANKING_BRUTE_FORCE, [r.committed_batch]).fetchall()]
+        want = [{"shop_id": s, "shop_name": name, "amt_sum": a}
+                for s, name, a in con.execute(TOP_TEN, [r.committed_batch]).fetchall()]
         assert json.loads(r.ranking) == want, r.request_id
