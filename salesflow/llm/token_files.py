@@ -105,8 +105,7 @@ class TokenFileReader:
         return np.frombuffer(plain, f"<u{self._width}").astype("<u4")
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0,
-                      width: int = 2) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) and write them in ascending
     ``doc_id`` order, one file per range of ids; returns the manifest.
 
@@ -118,6 +117,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, out = text_encoder(tokenizer_file), TaskContext.get().partitionId(), None
         end = struct.pack("<I", end_id)
+        width = 2 if max(encoder.vocabulary - 1, end_id) < 1 << 16 else 4
         uri = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.tok.zst"
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

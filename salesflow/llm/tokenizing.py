@@ -43,7 +43,8 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._model = Tokenizer.from_file(tokenizer_file).model
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._model, self.vocabulary = tokenizer.model, tokenizer.get_vocab_size()
         self._letters = _byte_letters()
         encode_piece, older = self._encode_piece, {}
 
