@@ -9,9 +9,13 @@
 * ``run_user_enrichment``: user stream joined to the department bridge and
   departments (static tables, reloaded before the stream starts).
 
-Each message (topic_partition, msg_offset) counts once: repeated deliveries
-are dropped by streaming de-duplication within a watermark on arrival time,
-whose delay bounds how far apart two copies may arrive.
+* ``run_line_count``: every line of arriving log files under one global number.
+* ``run_order_validation``: order log files -> accepted orders and dead letters.
+* ``run_count_windows``, ``run_time_windows``, ``run_running_totals``: windows
+  and running revenue per city over the accepted sales.
+
+Each message (topic_partition, msg_offset) counts once, however late it or a
+repeated delivery of it arrives.
 """
 
 from __future__ import annotations
@@ -20,18 +24,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesflow.operators.ordering import keyed_running_sum
 from salesflow.operators.parse import parse_sales_csv, tokenize_messages
+from salesflow.operators.validation import validate_order_lines
+from salesflow.operators.windows import time_windows
 from salesflow.plans.users import enrich_users
 from salesflow.sources.tables import read_table_stream
+from salesflow.sources.text import number_lines, read_log_lines_stream
 from salesflow.session import use_rocksdb_state
 from salesflow.streaming import sinks
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
+ARRIVAL = ["received_at", *MESSAGE_KEY]
 
 
 # What earlier epochs leave behind for later ones.
 LINE_TOTALS = T.StructType().add("lines", "long").add("epoch", "long")
 ROW_TOTALS = T.StructType().add("rows", "long").add("epoch", "long")
+CITY_TOTALS = T.StructType().add("city", "string").add("total", "long").add("epoch", "long")
 TAIL = T.StructType().add("rn", "long").add("amt", "long").add("epoch", "long")
 
 
@@ -172,7 +182,6 @@ def run_line_count(spark: SparkSession, folder: str, checkpoint: str, out: str,
     which is the global order when log files are rotated under increasing
     names.  The running total is kept per epoch next to the lines."""
     from salesflow.operators.ordering import numbered_rows
-    from salesflow.sources.text import number_lines, read_log_lines_stream
 
     stream = read_log_lines_stream(spark, folder, max_files_per_trigger)
 
@@ -237,3 +246,74 @@ def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out:
 
 def read_count_windows(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_epochs(spark, f"{out}/windows").select("window_id", "win_sum", "delta")
+
+
+def run_time_windows(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
+                     duration: str = "5 seconds", slide: str | None = None,
+                     max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Revenue per window of arrival time, tumbling or every ``slide``.
+
+    Each micro-batch writes the windows it changed, so a late message still
+    counts toward its own windows."""
+    accepted = _sales(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
+    windows = time_windows(accepted, "received_at", "amt", duration, slide)
+
+    def body(df: DataFrame, epoch: int) -> None:
+        sinks.write_epoch(df, f"{out}/time_windows", epoch)
+    return _start(windows, body, checkpoint, available_now, "update")
+
+
+def read_time_windows(spark: SparkSession, out: str) -> DataFrame:
+    changes = sinks.read_epochs(spark, f"{out}/time_windows")
+    return sinks.latest_per_key(changes, ["window_start", "window_end"]).drop("epoch")
+
+
+def run_running_totals(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Each accepted message with its city's running revenue after it.
+
+    Messages count in the order the stream meets them: by micro-batch, and by
+    arrival within one.  Every micro-batch goes on from the stored totals and
+    writes those of the cities it touched."""
+    accepted = _sales(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
+
+    def body(df: DataFrame, epoch: int) -> None:
+        changes = sinks.read_epochs(spark, f"{out}/city_totals", CITY_TOTALS, upto=epoch - 1)
+        before = sinks.latest_per_key(changes, ["city"]).select(F.col("city").alias("_city"), F.col("total").alias("_before"))
+        running = keyed_running_sum(df.select(*ARRIVAL, "city", "amt"), ["city"], ARRIVAL, "amt")
+        rows = (running.join(before, F.col("city").eqNullSafe(F.col("_city")), "left")
+                .withColumn("running_total", F.col("running_total") + F.coalesce("_before", F.lit(0)))
+                .select("topic_partition", "msg_offset", "city", "amt", "running_total", "_before").persist())
+        try:
+            sinks.write_epoch(rows.drop("_before"), f"{out}/running_totals", epoch)
+            totals = rows.groupBy("city").agg(
+                (F.sum("amt") + F.coalesce(F.first("_before"), F.lit(0))).alias("total"))
+            sinks.write_epoch(totals, f"{out}/city_totals", epoch)
+        finally:
+            rows.unpersist()
+    return _start(accepted, body, checkpoint, available_now)
+
+
+def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.read_epochs(spark, f"{out}/running_totals").drop("epoch")
+
+
+def run_order_validation(spark: SparkSession, folder: str, checkpoint: str, out: str, max_attempts: int = 3,
+                         max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Validate the lines of arriving order log files into two tables:
+    ``accepted_orders`` with their amounts, and ``dead_letters`` with the whole
+    line, the first rule it broke and the attempts made."""
+    stream = read_log_lines_stream(spark, folder, max_files_per_trigger)
+
+    def body(df: DataFrame, epoch: int) -> None:
+        lines = number_lines(df.withColumn("_mid", F.monotonically_increasing_id())).persist()
+        try:
+            checked = validate_order_lines(lines, max_attempts)
+            accepted = checked.where("status = 'accepted'").select("file_name", "line_no", "amount")
+            dead = (checked.where("status = 'dead'").select("file_name", "line_no", "reason", "attempts")
+                    .join(lines, ["file_name", "line_no"]))
+            sinks.write_epoch(accepted, f"{out}/accepted_orders", epoch)
+            sinks.write_epoch(dead, f"{out}/dead_letters", epoch)
+        finally:
+            lines.unpersist()
+    return _start(stream, body, checkpoint, available_now)

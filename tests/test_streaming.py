@@ -229,3 +229,29 @@ def test_word_count_restart_adds_only_new_messages(spark, sf_small, tmp_path):
     split_feed(src, feed, ["received_at"], 5)
     feeds.run_word_count(spark, feed, ckpt, out, max_files_per_trigger=2)
     same_rows(feeds.read_word_counts(spark, out), words.word_count_service(spark, sf_small))
+
+
+@pytest.mark.parametrize("parts", [2, 5])
+def test_running_totals_and_time_windows_match_batch_for_any_split(spark, sf_small, tmp_path, parts):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    split_feed(os.path.join(sf_small, "sales_msgs.parquet"), feed,
+               ["received_at", "topic_partition", "msg_offset"], parts)
+    feeds.run_running_totals(spark, feed, str(tmp_path / "ckpt1"), out, max_files_per_trigger=1)
+    same_rows(feeds.read_running_totals(spark, out), sales.grouped_running_totals(spark, sf_small))
+    feeds.run_time_windows(spark, feed, str(tmp_path / "ckpt2"), out, "4 seconds", "3 seconds", max_files_per_trigger=1)
+    same_rows(feeds.read_time_windows(spark, out), sales.win_sliding_time(spark, sf_small))
+
+
+def test_order_validation_stores_accepted_orders_and_dead_letters(spark, tmp_path):
+    folder, out = tmp_path / "logs", str(tmp_path / "out")
+    folder.mkdir()
+    # made-up order lines: good, over the limit, too short, bad date, good
+    (folder / "a.log").write_text("o1\t20.505\t2026-11-02 10:00:00\tp\tu\no2\t100.01\t2026-11-02 10:00:00\tp\tu\no3\n")
+    (folder / "b.log").write_text("o4\t5\t3026-11-02 10:00:00\tp\tu\no5\t-1\t2026-11-02 10:00:00\tp\tu\n")
+    feeds.run_order_validation(spark, str(folder), str(tmp_path / "ckpt"), out, max_files_per_trigger=1)
+    accepted = sinks.read_epochs(spark, f"{out}/accepted_orders").collect()
+    assert sorted((os.path.basename(r.file_name), r.line_no, str(r.amount)) for r in accepted) == [
+        ("a.log", 1, "20.51"), ("b.log", 2, "-1.00")]
+    dead = sinks.read_epochs(spark, f"{out}/dead_letters").collect()
+    assert sorted((r.line.split("\t")[0], r.reason, r.attempts) for r in dead) == [
+        ("o2", "amount", 3), ("o3", "short", 3), ("o4", "date", 3)]
