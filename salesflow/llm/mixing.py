@@ -2,7 +2,9 @@
 
 The corpus is summed to cells (source, language, topic) of tokens.  Raking
 scales the cells until every margin has its target share at once; each document
-of a cell is then sampled with the same calibrated probability.  All steps on
+of a cell is then sampled with the same calibrated probability.  A category with
+fewer tokens than its share calls for is kept whole, and the others make up for
+it, so that a rare source or language never thins out the rest.  All steps on
 cells are joins and pre-aggregated sums, so neither many sources nor one that
 holds most rows meets in a task.
 """
@@ -56,46 +58,99 @@ def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     return sums.crossJoin(F.broadcast(total)).select(margin, (F.col("_w") / F.col("_all")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.005, most_turns: int = 50) -> DataFrame:
-    """``cells`` with a ``factor`` under which every margin has its target share.
+def reachable_targets(cells: DataFrame, targets: dict[str, DataFrame], tokens: float | None = None) -> dict[str, DataFrame]:
+    """``targets`` as shares of the corpus that it can give without repeating documents.
+
+    They add up to ``tokens`` in every margin.  A category that has less than
+    its share of them gives all it has, and the others fill the gap in
+    proportion to their targets.  Without ``tokens`` as many stay as when each
+    category is cut to its share of the corpus at most.
+    """
+    sums = stored(reduce(DataFrame.unionByName, [
+        cells.groupBy(m).agg(F.sum("tokens").alias("has")).join(target, m, "left")
+        .select(F.lit(m).alias("margin"), F.col(m).alias("category"), "has", F.coalesce("target", F.lit(0.0)).alias("target"))
+        for m, target in targets.items()]), "margins")
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
+    scale = dict.fromkeys(targets, total if tokens is None else min(tokens, total))
+
+    def wanted() -> Column:
+        scales = F.create_map(*[F.lit(x) for pair in scale.items() for x in pair])
+        return F.col("target") * scales[F.col("margin")]
+
+    def margins(*sums_of: Column) -> list:  # one row per margin
+        return sums.groupBy("margin").agg(*sums_of).collect()
+
+    most = F.least("has", wanted()) if tokens is None else F.when(F.col("target") > 0, F.col("has")).otherwise(0.0)
+    kept = min([r["most"] for r in margins(F.sum(most).alias("most"))] + [total if tokens is None else tokens])
+    while True:
+        spent = wanted() >= F.col("has")
+        found = {r["margin"]: (kept - r["spent"]) / r["open"] for r in margins(
+            F.sum(F.when(spent, F.col("has")).otherwise(0.0)).alias("spent"),
+            F.sum(F.when(spent, 0.0).otherwise(F.col("target"))).alias("open")) if r["open"] > 0}
+        if all(abs(found[m] - scale[m]) <= 1e-9 * total for m in found):
+            break
+        scale |= found
+    share = F.least("has", wanted()) / F.lit(total or 1.0)
+    return {m: sums.where(F.col("margin") == m).select(F.col("category").alias(m), share.alias("target")) for m in targets}
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.005, most_turns: int = 50,
+         highest: float = float("inf")) -> DataFrame:
+    """``cells`` with a ``factor``, at most ``highest``, under which every margin
+    has its target share.
 
     ``targets`` has a table (category, ``target``) for each margin.  A category
     without a target share gets factor 0.  Ends when no share is further from
-    its target than ``tolerance`` of it, or after ``most_turns`` turns over all
-    margins where the targets contradict each other.
+    its target than ``tolerance`` of it.  Where the targets contradict each other,
+    it ends when a turn over all margins no longer moves a factor, or after
+    ``most_turns`` turns.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     raked = cells.withColumn("factor", F.lit(1.0))
-    for _ in range(most_turns):
-        raked = raked.withColumn("_off", F.lit(0.0))
+    factor = F.least("factor", F.lit(highest))
+    for turn in range(most_turns):
+        raked = raked.withColumn("_off", F.lit(0.0)).withColumn("_before", factor)
         for margin, target in targets.items():
-            now = raked.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("factor")).alias("_now"))
+            now = raked.groupBy(margin).agg(F.sum(F.col("tokens") * factor).alias("_now"), F.sum("tokens").alias("_has"),
+                                            F.sum(F.when(F.col("factor") >= highest, F.col("tokens") * factor).otherwise(0.0)).alias("_fixed"),
+                                            F.min(F.when(F.col("factor") > 0, F.col("factor"))).alias("_least"))
+            wanted = F.coalesce("target", F.lit(0.0)) * total
+            ratio = F.when(F.col("_now") > 0, wanted / F.col("_now")).otherwise(0.0)
+            # cells at the highest factor can't rise, so the others take up the difference; later turns
+            # take the plain ratio, which can't overshoot where targets contradict each other
+            free = F.col("_now") - F.col("_fixed")
+            able = F.lit(turn < 10) & (wanted > F.col("_fixed")) & (free > F.col("_now") * 1e-9)
+            # a category that is wanted whole needs the highest factor in each of its cells
+            whole = wanted >= F.col("_has") * F.lit(highest * (1 - 1e-9))
             step = (now.join(target, margin, "left")
-                    .select(margin, F.when(F.col("_now") > 0, F.coalesce("target", F.lit(0.0)) * total / F.col("_now"))
-                            .otherwise(0.0).alias("_step")))
+                    .select(margin, ratio.alias("_ratio"),
+                            F.when(whole & (ratio > 0), F.greatest(F.lit(1.0), F.lit(highest) / F.col("_least")))
+                            .when(able, (wanted - F.col("_fixed")) / free).otherwise(ratio).alias("_step")))
             raked = (raked.join(step, margin)
                      .withColumn("factor", F.col("factor") * F.col("_step"))
-                     .withColumn("_off", F.greatest("_off", F.when(F.col("_step") > 0, F.abs(F.col("_step") - 1)).otherwise(0.0)))
-                     .drop("_step"))
+                     .withColumn("_off", F.greatest("_off", F.when(F.col("_ratio") > 0, F.abs(F.col("_ratio") - 1)).otherwise(0.0)))
+                     .drop("_step", "_ratio"))
         raked = stored(raked, "raked-cells")
-        off = raked.agg(F.max("_off")).first()[0]
-        raked = raked.drop("_off")
-        if (off or 0.0) <= tolerance:
+        off, moved = raked.agg(F.max("_off"), F.max(F.when(F.col("_before") > 0, F.abs(factor / F.col("_before") - 1)))).first()
+        raked = raked.drop("_off", "_before")
+        if (off or 0.0) <= tolerance or (moved or 0.0) <= tolerance / 10:
             break
-    return raked
+    return raked.withColumn("factor", factor)
 
 
-def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS) -> DataFrame:
+def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS,
+                   tokens: float | None = None) -> DataFrame:
     """Sampling probability ``rate`` of every cell of the corpus.
 
-    The highest rate is 1: no document is repeated, and as many stay as the
-    targets allow.  Without ``targets`` all margins get tempered ones.
+    No document is repeated: categories too small for their share are kept
+    whole.  The fewer ``tokens`` are wanted, the closer the mix comes to the
+    targets.  Without ``targets`` all margins get tempered ones.
     """
     cells = stored(with_margins(docs).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")),
                    "cells")
-    raked = rake(cells, targets or {m: stored(tempered_targets(cells, m, powers[m]), "targets") for m in MARGINS})
-    highest = raked.where("tokens > 0").agg(F.max("factor")).first()[0] or 1.0
-    return raked.withColumn("rate", F.when(F.col("tokens") > 0, F.col("factor") / highest).otherwise(0.0))
+    wanted = reachable_targets(cells, targets or {m: tempered_targets(cells, m, powers[m]) for m in MARGINS}, tokens)
+    raked = rake(cells, wanted, highest=1.0)
+    return raked.withColumn("rate", F.when(F.col("tokens") > 0, F.col("factor")).otherwise(0.0))
 
 
 def draw(seed: int) -> Column:
@@ -106,10 +161,11 @@ def draw(seed: int) -> Column:
 
 
 def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS,
-                   seed: int = 7) -> DataFrame:
+                   seed: int = 7, tokens: float | None = None) -> DataFrame:
     """Documents sampled so that tokens by source, language and topic have their
-    target shares; columns are those of ``docs``.  Equal rows share their draw."""
-    rates = sampling_rates(docs, targets, powers).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "rate")
+    target shares, as far as the corpus can give them; columns are those of
+    ``docs``.  Equal rows share their draw."""
+    rates = sampling_rates(docs, targets, powers, tokens).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "rate")
     text = F.coalesce(docs["text"], F.lit(""))
     same_cell = ((F.coalesce(docs["source"], F.lit("")) == rates["_source"])
                  & (F.coalesce(docs["lang"], F.lit("")) == rates["_lang"]) & (topic(text) == rates["_topic"]))
@@ -117,10 +173,10 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
 
 
 def mixing_report(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS,
-                  seed: int = 7) -> DataFrame:
+                  seed: int = 7, tokens: float | None = None) -> DataFrame:
     """Every row's ``doc_id``, cell, ``tokens``, sampling ``rate`` and whether it
     is ``sampled``.  Rows without words have rate 0."""
-    rates = sampling_rates(docs, targets, powers).select(*MARGINS, "rate")
+    rates = sampling_rates(docs, targets, powers, tokens).select(*MARGINS, "rate")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
                        topic(text).alias("topic"), token_count(text).alias("tokens"), draw(seed).alias("draw"))

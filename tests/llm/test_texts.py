@@ -73,6 +73,17 @@ def test_raking_meets_all_margins(spark):
             assert abs(sum(r.tokens * r.factor for r in raked if r[margin] == name) / total - share) < 0.01
 
 
+def test_a_rare_source_does_not_thin_out_the_others(spark):
+    rows = [(i, "word " * 100, "en" if i % 4 else "fr", "ab"[i % 2]) for i in range(400)] + [(400, "word", "en", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rates = {(r.source, r.lang): r.rate for r in mixing.sampling_rates(docs).collect()}
+    assert rates["rare", "en"] > 0.99 and min(rates.values()) > 0.7
+    kept = {r.lang: r.t for r in mixing.sampling_rates(docs, tokens=8000.0).groupBy("lang").agg(
+        F.sum(F.col("tokens") * F.col("rate")).alias("t")).collect()}
+    assert abs(sum(kept.values()) - 8000) < 80
+    assert abs(kept["en"] / kept["fr"] - 3 ** 0.7) < 0.05
+
+
 def test_mixing_odd_rows(docs, nothing):
     report = mixing.mixing_report(docs)
     assert report.count() == docs.count()
