@@ -25,7 +25,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE_WORDS = ("auth", "bearer", "credential", "passphrase", "private", "secret", "token", "passw", "_key", "api key", "apikey")
 SENSITIVE = re.compile("|".join(map(re.escape, SENSITIVE_WORDS)), re.I | re.A)
 CANDIDATE = re.compile(r"(?=[^\s]*[0-9])(?=[^\s]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}", re.A)
+RUN = re.compile(r"[A-Za-z0-9+/_=-]+", re.A)
 REACH, SURROUNDINGS = 48, 512  # characters after a sensitive word; context to compress behind
+PIECE = 64  # characters measured at once: over longer ones the compressor learns the alphabet of a key
 
 # Identifiers that configuration and code are full of.
 IDENTIFIERS = zstandard.ZstdCompressionDict("\n".join("""
@@ -50,6 +52,12 @@ class SecretFinder:
         context = before.encode("utf-8")
         return len(self._packer.compress(context + candidate.encode("utf-8"))) - len(self._packer.compress(context))
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        """Whether a candidate, measured piece by piece to its end, costs nearly its length."""
+        before = text[max(0, start - SURROUNDINGS):start]
+        cost = sum(self.marginal_bytes(before, text[a:min(a + PIECE, end)]) for a in range(start, end, PIECE))
+        return cost >= self.novelty * (end - start)
+
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """(start, kind index, end) in code points, sorted; none for a null text."""
         text = text or ""
@@ -68,12 +76,13 @@ class SecretFinder:
         out, done = [], 0
         for word in SENSITIVE.finditer(text):
             for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + REACH + SURROUNDINGS)):
-                a, b = m.span()
+                a, b = m.start(), RUN.match(text, m.start()).end()
                 if a > word.end() + REACH:
                     break
+                if a < done:
+                    continue
                 done = b
-                if (all(b <= x or a >= y for x, _, y in known)
-                        and self.marginal_bytes(text[max(0, a - SURROUNDINGS):a], m[0]) >= self.novelty * (b - a)):
+                if all(b <= x or a >= y for x, _, y in known) and self.is_novel(text, a, b):
                     out.append((a, 3, b))
         return out
 

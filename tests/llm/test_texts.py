@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 
@@ -39,6 +40,12 @@ def test_secrets_of_known_shape_and_new_ones():
     assert finder.spans("paſſword=abcdefgh") == finder.spans(None) == finder.spans("") == []
 
 
+def test_a_long_key_is_reported_to_its_end():
+    key = base64.b64encode(random.Random(1).randbytes(1200)).decode()  # made up
+    text = f"private_key = {key} and more"
+    assert secret_spans.SecretFinder().spans(text) == [(14, 3, 14 + len(key))]
+
+
 def test_a_repeated_string_is_not_novel():
     finder, key = secret_spans.SecretFinder(), "q7Rk2Zp9XvB4tLm8Wc3Ny6Hd"  # made up
     assert finder.marginal_bytes("auth ", key) > 20 > 8 > finder.marginal_bytes(f"see {key} auth ", key)
