@@ -44,7 +44,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._model, self.vocabulary = tokenizer.model, tokenizer.get_vocab_size()
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._model, self.vocabulary = tokenizer, tokenizer.model, tokenizer.get_vocab_size()
+        self._added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
         encode_piece, older = self._encode_piece, {}
 
@@ -66,10 +69,13 @@ class TextEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text; null counts as empty.  Strings of special
-        tokens in a text are ordinary text."""
+        """Ids of a whole text; null counts as empty.  A token added to the
+        vocabulary, such as an end mark, has its own id in a text too."""
         if not text:
             return b""
+        if any(token in text for token in self._added):  # rare, and the library knows each token's rules
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         try:
             text.encode("latin-1")
             pieces = LATIN_PIECES

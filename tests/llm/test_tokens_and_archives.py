@@ -14,7 +14,6 @@ from salesflow.llm.tokenizing import TextEncoder, default_tokenizer_file
 @pytest.fixture(scope="module")
 def plain_ids():
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -25,6 +24,12 @@ def test_encoder_equals_the_tokenizer_on_odd_texts(plain_ids):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_ids(text), text
 
 
+def test_an_added_token_in_a_text_keeps_its_id():
+    encoder = TextEncoder(default_tokenizer_file())
+    ids = np.frombuffer(encoder.encode("one<|endoftext|> two"), "<u4").tolist()
+    assert ids.count(50256) == 1 and len(ids) == 3
+
+
 def test_token_files_round_trip_in_order(spark, docs, nothing, plain_ids):
     folder = fresh_folder(spark, "test-tokens")
     manifest = token_files.write_token_files(docs, folder, default_tokenizer_file(), end_id=0).collect()
