@@ -1,9 +1,10 @@
 """Spans of secrets in texts: known shapes, and strings that compress badly.
 
-Known shapes are found by pattern.  For the rest, a candidate next to a sensitive
-word is compressed behind its surroundings, with a dictionary of common
-identifiers: what it adds, in bytes, is its novelty.  Names, paths and repeated
-strings cost next to nothing; keys and passwords cost nearly their length.
+Known shapes are found by pattern.  For the rest, each string near a sensitive
+word, before or after it, is compressed behind common words and its surroundings,
+with a dictionary of common identifiers: what it adds, in bytes, is its novelty.
+Words, names, paths and repeated strings cost little; keys and passwords cost
+their length or more, whatever characters they are made of.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 SENSITIVE_WORDS = ("auth", "bearer", "credential", "passphrase", "private", "secret", "token", "passw", "_key", "api key", "apikey")
 SENSITIVE = re.compile("|".join(map(re.escape, SENSITIVE_WORDS)), re.I | re.A)
-CANDIDATE = re.compile(r"(?=[^\s]*[0-9])(?=[^\s]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}", re.A)
-RUN = re.compile(r"[A-Za-z0-9+/_=-]+", re.A)
+RUN = re.compile(r"""[^\s"'`]+""")
+# What stands before the value in a run such as api_token=value.
+NAME = re.compile(rf"(?:.*(?:{SENSITIVE.pattern})[\w.-]*[:=]+)?[(\[{{<,;:=]*", re.I | re.A)
+LEAST = 8  # characters; shorter strings can't be told from abbreviations and numbers
 REACH, SURROUNDINGS = 48, 512  # characters after a sensitive word; context to compress behind
 PIECE = 64  # characters measured at once: over longer ones the compressor learns the alphabet of a key
 
@@ -39,6 +42,21 @@ abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 localhost 127.0
 https://api.example.com/v1/users https://www.example.com/index.html import return function class const
 """.split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
+# Frequent words of prose, so that letters of ordinary words are cheap and other characters are not.
+PROSE = " ".join("""
+the of and to in is that it was for on are as with his they at be this from have or by one had not but what all were when
+we there can an your which their said if do will each about how up out them then she many some so these would other into
+has more her two like him see time could no make than first been its who now people my made over did down only way find use
+may water long little very after words called just where most know get through back much before go good new write our used
+because does part even place well such here take why things help put years different away again off went old number great
+between should name home big give air line set own under read last never us left end along while might next sound below
+something thought both few those always looked show large often together asked house world going want school important
+de la que el en los se del las un por con una su para es al lo como más pero sus le ya este porque esta entre cuando muy sin
+sobre también hasta hay donde quien desde todo nos durante contra otros der die und den von zu das mit sich des auf für ist
+im dem nicht ein eine als auch er hat dass sie nach wird bei einer um am sind noch wie einem über einen zum war haben nur
+oder aber vor zur bis mehr durch man sein wurde les est dans qui pour pas sur au plus par avec ce il sont
+""".split()).encode() + b" "
+
 
 class SecretFinder:
     """Finds spans (start, end, kind) in one text after another."""
@@ -49,14 +67,14 @@ class SecretFinder:
 
     def marginal_bytes(self, before: str, candidate: str) -> int:
         """Compressed bytes that ``candidate`` adds to the text before it."""
-        context = before.encode("utf-8")
+        context = PROSE + before.encode("utf-8")
         return len(self._packer.compress(context + candidate.encode("utf-8"))) - len(self._packer.compress(context))
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
         """Whether a candidate, measured piece by piece to its end, costs nearly its length."""
         before = text[max(0, start - SURROUNDINGS):start]
         cost = sum(self.marginal_bytes(before, text[a:min(a + PIECE, end)]) for a in range(start, end, PIECE))
-        return cost >= self.novelty * (end - start)
+        return cost >= self.novelty * len(text[start:end].encode("utf-8"))
 
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """(start, kind index, end) in code points, sorted; none for a null text."""
@@ -75,14 +93,17 @@ class SecretFinder:
     def _novel(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         out, done = [], 0
         for word in SENSITIVE.finditer(text):
-            for m in CANDIDATE.finditer(text, max(done, word.end()), min(len(text), word.end() + REACH + SURROUNDINGS)):
-                a, b = m.start(), RUN.match(text, m.start()).end()
-                if a > word.end() + REACH:
+            at = max(done, word.start() - REACH)
+            while at > done and RUN.match(text, at - 1, at):  # a string that reaches into the surroundings counts from its start
+                at -= 1
+            for m in RUN.finditer(text, at):
+                if m.start() > word.end() + REACH:
                     break
-                if a < done:
-                    continue
-                done = b
-                if all(b <= x or a >= y for x, _, y in known) and self.is_novel(text, a, b):
+                done = m.end()
+                a = m.start() + NAME.match(m[0]).end()
+                b = a + len(text[a:done].rstrip(",;:.)]}>"))
+                if (b - a >= LEAST and not any(x <= a and b <= y for x, _, y in known)
+                        and self.is_novel(text, a, b)):
                     out.append((a, 3, b))
         return out
 

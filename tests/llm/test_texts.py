@@ -40,6 +40,19 @@ def test_secrets_of_known_shape_and_new_ones():
     assert finder.spans("paſſword=abcdefgh") == finder.spans(None) == finder.spans("") == []
 
 
+@pytest.mark.parametrize("before, secret, after", [  # all made up
+    ("passphrase: ", "Tr0ub4dor&3-horse!", ""), ("password: ", "x9$kLm2#Qw8!zT", " is set"), ("the token is ", "9f8Gh2Lk", "."),
+    ('connect("', "q7Rk2Zp9XvB4tLm8Wc3Ny6Hd", '"), // auth token'), ("run with --auth_token=", "pX7!qz&Lw", " now")])
+def test_secrets_of_any_characters_on_both_sides(before, secret, after):
+    text = before + secret + after
+    assert [text[a:b] for a, _, b in secret_spans.SecretFinder().spans(text)] == [secret]
+
+
+def test_ordinary_words_near_sensitive_ones_are_none():
+    text = "Authentication is necessary: the private configuration of this available token, quietly, names application/json-v1."
+    assert secret_spans.SecretFinder().spans(text) == []
+
+
 def test_a_long_key_is_reported_to_its_end():
     key = base64.b64encode(random.Random(1).randbytes(1200)).decode()  # made up
     text = f"private_key = {key} and more"
