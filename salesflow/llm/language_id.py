@@ -122,12 +122,13 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
     """Learn from ``text`` and ``lang`` of ``labelled``; null ones are passed over.
 
-    Weights are fitted on about ``per_language`` documents of each language,
+    Weights are fitted on about ``per_language`` different texts of each language,
     chosen by a hash of the text; every fifth of them sets the temperature.
     Without any labelled text the model knows no language.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    per_lang = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+    different = rows.select("lang", F.xxhash64("text").alias("key")).distinct()
+    per_lang = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}  # one row per language
     languages = sorted(per_lang)
     frequencies, total = document_frequencies(rows)
     model = Model(languages, np.log((1 + total) / (1 + frequencies)) + 1, np.zeros((FEATURES, len(languages))))
@@ -143,7 +144,7 @@ def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
                 [pa.array([a for a, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float32())),
                  batch["lang"]], ["at", "x", "lang"])
 
-    sample = (rows.where(drawn < share[F.col("lang")])
+    sample = (rows.where(drawn < share[F.col("lang")]).groupBy("lang", F.xxhash64("text")).agg(F.min("text").alias("text"))
               .mapInArrow(featurize, "at array<int>, x array<float>, lang string").toArrow())
     examples = sorted(((at.values.to_numpy(), x.values.to_numpy().astype("f8"), languages.index(lang.as_py()))
                        for at, x, lang in zip(*(sample[c] for c in ("at", "x", "lang")))), key=lambda e: (e[2], e[1].tobytes()))

@@ -40,6 +40,14 @@ def test_secrets_of_known_shape_and_new_ones():
     assert finder.spans("paſſword=abcdefgh") == finder.spans(None) == finder.spans("") == []
 
 
+def test_copies_of_a_text_are_one_example(spark, monkeypatch):
+    rows = [(prose(i, 20), "en") for i in range(30)] + [(prose(0, 20), "en")] * 200 + [("le mot", "fr")]
+    fitted = []
+    monkeypatch.setattr(language_id, "fit_weights", lambda model, examples: fitted.extend(examples))
+    language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(fitted) == 31
+
+
 @pytest.mark.parametrize("before, secret, after", [  # all made up
     ("passphrase: ", "Tr0ub4dor&3-horse!", ""), ("password: ", "x9$kLm2#Qw8!zT", " is set"), ("the token is ", "9f8Gh2Lk", "."),
     ('connect("', "q7Rk2Zp9XvB4tLm8Wc3Ny6Hd", '"), // auth token'), ("run with --auth_token=", "pX7!qz&Lw", " now")])
