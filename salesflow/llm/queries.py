@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import (
     exact_dedup,
+    hard_negatives,
     language_id,
+    line_index,
     mixing,
     packing,
+    ranked_search,
     repeated_spans,
     secret_spans,
     simhash,
@@ -90,3 +93,26 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = language_id.held_out(F.col("doc_id"))
     model = language_id.fit(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding: ten for each of its five positives.
+
+    Every seventh row counts under the next label, so that clusters mix."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    usable = hard_negatives.usable_vectors(vectors, F.col("vec_id"), F.col("embedding"), label)
+    return hard_negatives.mine_hard_negatives(usable, F.col("vec_id") % 100 == 0)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), count=50)
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the lines that three or more hold."""
+    docs = _documents(spark, sf_dir)
+    index = line_index.add_documents(line_index.empty_index(spark, least_documents=3, least_length=20), docs)
+    return line_index.remove_repeated_lines(docs, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
