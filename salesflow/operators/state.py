@@ -84,3 +84,41 @@ def apply_increments(counters: DataFrame, increments: DataFrame, key: str = "row
     j = counters.join(deltas, key, "full_outer")
     return j.select(key, (F.coalesce("count", F.lit(0)) + F.coalesce("_d", F.lit(0)))
                     .cast("long").alias("count"))
+
+
+# --- many ordered batches at once, without a loop over them ---------------
+#
+# Batches apply in ascending order and stamp the keys they touch, so only the
+# stamp that a key starts with can ever meet its own batch again, and only if no
+# earlier batch touches the key first.  That leaves one comparison per key.
+
+
+def _touched(batch_deltas: DataFrame) -> DataFrame:
+    """Per key: sum of its deltas, its last batch, and its first batch with that one's delta."""
+    return batch_deltas.groupBy("key").agg(
+        F.sum("delta").alias("_sum"), F.max("batch_id").alias("_last"), F.min(F.struct("batch_id", "delta")).alias("_first"))
+
+
+def merge_batches_skip_replayed(state: DataFrame, batch_deltas: DataFrame) -> DataFrame:
+    """``merge_skip_replayed`` for all of ``batch_deltas`` (key, batch_id, delta; one row
+    per key and batch) in order of ``batch_id``.  state: key, value, batch_id."""
+    both = state.select("key", "value", "batch_id").join(_touched(batch_deltas), "key", "full_outer")
+    skipped = F.when(F.col("batch_id") == F.col("_first.batch_id"), F.col("_first.delta"))
+    return both.select(
+        "key", (F.coalesce("value", F.lit(0)) + F.coalesce("_sum", F.lit(0)) - F.coalesce(skipped, F.lit(0))).alias("value"),
+        F.coalesce("_last", "batch_id").alias("batch_id"))
+
+
+def resume_batches(state: DataFrame, batch_deltas: DataFrame, batches: DataFrame) -> DataFrame:
+    """Totals after a run that stopped while it wrote a batch is taken up again: key, value.
+
+    state: key, value, prev_value, batch_id.  Each of ``batches`` (batch_id), in order,
+    first takes back what the stopped run had written of it: keys stamped with it return
+    to ``prev_value``, or vanish if that is null, also where the batch has nothing for
+    them.  Then its ``batch_deltas`` (key, batch_id, delta) are added."""
+    repeated = state.join(batches.select("batch_id").distinct(), "batch_id", "left_semi").select("key", F.lit(True).alias("_again"))
+    both = state.join(repeated, "key", "left").join(_touched(batch_deltas), "key", "full_outer")
+    taken_back = F.col("_again") & (F.col("_first").isNull() | (F.col("batch_id") <= F.col("_first.batch_id")))
+    base = F.when(taken_back, F.col("prev_value")).otherwise(F.col("value"))
+    return (both.select("key", base.alias("_base"), "_sum").where("_base is not null or _sum is not null")
+            .select("key", (F.coalesce("_base", F.lit(0)) + F.coalesce("_sum", F.lit(0))).alias("value")))

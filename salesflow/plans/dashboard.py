@@ -21,6 +21,7 @@ from salesflow.operators.lookups import (
 )
 from salesflow.operators.parse import parse_shop_orders
 from salesflow.operators.ranking import sort_records
+from salesflow.operators.state import merge_batches_skip_replayed, resume_batches
 from salesflow.sources.tables import read_table
 
 CURVE_LAG_MS = 2000
@@ -76,6 +77,25 @@ def merge_at_least_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.at_least_once_totals(parsed.where(F.col("reason").isNull()))
 
 
+def _batch_deltas(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(F.col("shop_id").alias("key"), "batch_id").agg(F.sum("amt").alias("delta"))
+
+
+def merge_skip_replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored totals after the committed batches of the feed are merged into them; a shop
+    that is already stamped with a batch skips it: key, value, batch_id."""
+    stored = read_table(spark, data_dir, "stored_totals").withColumnRenamed("shop_id", "key")
+    return merge_batches_skip_replayed(stored, _batch_deltas(_orders(spark, data_dir)))
+
+
+def dashboard_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of a dashboard that takes up the work of a run which stopped halfway
+    through a batch: that batch is undone, then the feed is applied: key, value."""
+    stored = read_table(spark, data_dir, "stored_totals").withColumnRenamed("shop_id", "key")
+    batches = read_table(spark, data_dir, "order_msgs").select("batch_id")
+    return resume_batches(stored, _batch_deltas(_orders(spark, data_dir)), batches)
+
+
 def state_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand total row ``kfk-all``: key, value, batch_id."""
     return S.grand_total(_orders(spark, data_dir))

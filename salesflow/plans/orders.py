@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.keys import second_key as second_key_expr
 from salesflow.operators import feed
-from salesflow.operators.deliveries import committed_deliveries, committed_orders
+from salesflow.operators.deliveries import committed_orders, latest_attempts, pick_copy
 from salesflow.operators.parse import parse_shop_orders as parse_orders
 from salesflow.sources.tables import read_table
 
@@ -83,11 +83,12 @@ def shop_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Committed messages per UTC day and outcome (accepted or the reason)."""
-    committed = committed_deliveries(_feed(spark, data_dir).select(
-        "topic_partition", "msg_offset", "batch_id", "attempt", "received_at", "value"))
-    parsed = parse_orders(committed)
-    return (parsed.groupBy(F.to_date("received_at").alias("day"),
+    """Committed messages per UTC day and outcome (accepted or the reason).  A message
+    with an accepted copy is accepted, whatever its other copies look like."""
+    parsed = parse_orders(latest_attempts(_feed(spark, data_dir)), keep_body=True).withColumn("rejected", F.col("reason").isNotNull())
+    messages = pick_copy(parsed, ["batch_id", "attempt", "topic_partition", "msg_offset"], ["received_at", "value", "reason", "rejected"],
+                         order=("rejected", "received_at"))
+    return (messages.groupBy(F.to_date("received_at").alias("day"),
                            F.coalesce("reason", F.lit("accepted")).alias("reason"))
             .agg(F.count(F.lit(1)).alias("messages")))
 

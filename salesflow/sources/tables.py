@@ -67,6 +67,14 @@ SHOP_NAMES = T.StructType([
     T.StructField("shop_name", T.StringType()),
 ])
 
+# Shop totals as an earlier run of the dashboard left them.
+STORED_TOTALS = T.StructType([
+    T.StructField("shop_id", T.StringType()),
+    T.StructField("value", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("prev_value", T.LongType()),
+])
+
 CELL_MUTATIONS = T.StructType([
     T.StructField("mutation_id", T.LongType()),
     T.StructField("batch_id", T.LongType()),
@@ -92,6 +100,7 @@ SCHEMAS = {
     "departments": DEPARTMENTS,
     "shop_names": SHOP_NAMES,
     "cell_mutations": CELL_MUTATIONS,
+    "stored_totals": STORED_TOTALS,
 }
 
 

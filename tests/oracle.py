@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["order_msgs", "sales_msgs", "sentence_msgs", "order_log_lines",
           "service_log_lines", "poll_requests", "app_users", "user_depts",
-          "departments", "shop_names", "cell_mutations"]
+          "departments", "shop_names", "cell_mutations", "stored_totals"]
 
 
 def duck(data_dir: str):
