@@ -1,167 +1,188 @@
-"""The live dashboard as a streaming job.
-
-Feed rows arrive as a stream of deliveries.  Each micro-batch:
-
-1. drops repeated copies of a message within a delivery (streaming
-   de-duplication bounded by a watermark on arrival time);
-2. parses the bodies with the declared schema and writes rejected rows with
-   their reason to the quarantine table;
-3. sums the accepted orders per (batch_id, attempt, shop) and per
-   (batch_id, attempt, second) and writes these delivery aggregates under the
-   epoch -- one row per shop or per second of a delivery, far fewer than
-   orders;
-4. rebuilds the published tables from the delivery aggregates: the highest
-   attempt of each batch counts, earlier attempts leave no trace; shop
-   totals, leaderboard, grand total and curve are written as one versioned
-   set and committed together.
-
-A restart replays from the checkpoint; every write is keyed by the epoch, so
-nothing is counted twice.
+"""The live dashboard as streams that touch only what a micro-batch touches.
+
+Two streams keep their state in Spark's state store and append to Parquet tables
+through Spark's own file sink, which writes every micro-batch exactly once:
+
+* ``changes``: which orders count, keyed by feed batch.  The state holds the orders of
+  each batch that count.  When a batch is retried, revised or completed, the stream
+  writes what that changes per shop and second, as signed sums.
+* ``shop_totals``: keyed by shop, from those changes.  The state holds what each batch
+  brought the shop.  Shops that change get a new row; the newest one holds.
+
+Leaderboard, grand total and curve are read from these tables.  Rejected messages go
+to ``quarantine`` with their reason.  State is never dropped, so a retry counts
+however late it comes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from salesflow.functions.keys import SECOND_KEY_FORMAT
-from salesflow.operators import shops as S
+from salesflow.operators import curve as C
+from salesflow.operators import state as ST
 from salesflow.operators.lookups import attach_names
-from salesflow.operators.ordering import prefix_sum_by_bucket
-from salesflow.operators.parse import is_shop_order, parse_shop_orders
-from salesflow.sources.tables import read_table_stream
+from salesflow.operators.parse import parse_shop_orders
+from salesflow.operators.shops import GRAND_TOTAL_KEY
 from salesflow.session import use_rocksdb_state
-from salesflow.streaming import sinks
-
-BY_SHOP = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.IntegerType()),
-    T.StructField("shop_id", T.StringType()),
-    T.StructField("amt", T.LongType()),
-    T.StructField("orders", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-])
-
-ATTEMPTS = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.IntegerType()),
-    T.StructField("epoch", T.LongType()),
-])
-
-BY_SECOND = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("attempt", T.IntegerType()),
-    T.StructField("second", T.TimestampType()),
-    T.StructField("amt", T.LongType()),
-    T.StructField("epoch", T.LongType()),
-])
-
-
-def delivery_aggregates(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted orders summed per (batch_id, attempt, shop_id) and per
-    (batch_id, attempt, second)."""
-    by_shop = (accepted.groupBy("batch_id", "attempt", "shop_id")
-               .agg(F.sum("amt").alias("amt"), F.count(F.lit(1)).alias("orders")))
-    by_second = (accepted.groupBy("batch_id", "attempt",
-                                  F.date_trunc("second", "received_at").alias("second"))
-                 .agg(F.sum("amt").alias("amt")))
-    return by_shop, by_second
-
-
-def _committed(aggs: DataFrame, attempts: DataFrame) -> DataFrame:
-    return aggs.join(attempts, ["batch_id", "attempt"], "left_semi")
-
-
-def published_tables(seen: DataFrame, by_shop: DataFrame, by_second: DataFrame,
-                     names: DataFrame | None) -> dict[str, DataFrame]:
-    """Shop totals, leaderboard, grand total and curve from delivery
-    aggregates, counting only the highest attempt of each batch.  ``seen``
-    lists every delivery (batch_id, attempt), including those whose orders
-    were all rejected, since such an attempt still replaces earlier ones."""
-    attempts = seen.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    committed_seconds = _committed(by_second, attempts)
-    per_batch = (_committed(by_shop, attempts).groupBy("shop_id", "batch_id")
-                 .agg(F.sum("amt").alias("amt"), F.sum("orders").alias("orders")))
-    totals = S.opaque_totals(per_batch)
-    board = per_batch.groupBy("shop_id").agg(F.sum("amt").alias("amt_sum"),
-                                             F.sum("orders").alias("order_count"))
-    if names is not None:
-        board = attach_names(board, names)
-    else:
-        board = board.withColumn("shop_name", F.lit(None).cast("string"))
-    board = board.select("shop_id", "shop_name", "amt_sum", "order_count")
-    grand = S.grand_total(per_batch.select("batch_id", "amt"))
-    per_second = (committed_seconds.groupBy(F.col("second").alias("ts"))
-                  .agg(F.sum("amt").alias("_amt"))
-                  .withColumn("_day", F.to_date("ts")))
-    curve = prefix_sum_by_bucket(per_second, "_day", "ts", "_amt", "amt_sum").select(
-        F.date_format("ts", SECOND_KEY_FORMAT).alias("x_time"), "ts", "amt_sum")
-    return {"shop_totals": totals, "leaderboard": board, "grand_total": grand, "curve": curve}
-
-
-def apply_batch(batch: DataFrame, epoch: int, out: str, names: DataFrame | None,
-                compact_every: int = 100) -> None:
-    """foreachBatch body of the dashboard job.
-
-    Every ``compact_every`` epochs the delivery tables of earlier epochs are
-    folded into one folder each, so a rebuild reads a few folders, not one
-    per micro-batch; rows of attempts a retry has replaced are dropped
-    there."""
-    spark = batch.sparkSession
-    parsed = parse_shop_orders(batch.select("topic_partition", "msg_offset", "batch_id",
-                                            "attempt", "received_at", "value"), keep_body=True)
-    parsed = parsed.persist()
-    try:
-        sinks.write_epoch(parsed.where(F.col("reason").isNotNull()), f"{out}/quarantine", epoch)
-        sinks.write_epoch(parsed.select("batch_id", "attempt").distinct(),
-                          f"{out}/deliveries_seen", epoch)
-        by_shop, by_second = delivery_aggregates(parsed.where(F.col("reason").isNull()))
-        sinks.write_epoch(by_shop, f"{out}/deliveries_by_shop", epoch)
-        sinks.write_epoch(by_second, f"{out}/deliveries_by_second", epoch)
-    finally:
-        parsed.unpersist()
-    if compact_every and epoch > 0 and epoch % compact_every == 0:
-        done = epoch - 1
-        # a later epoch can only raise a batch's attempt, so rows of attempts
-        # already replaced can never count again and are left out
-        latest = (sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS, upto=done)
-                  .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
-        # the seen list needs one row per batch: its latest attempt
-        sinks.compact_epochs(spark, f"{out}/deliveries_seen", done, ATTEMPTS,
-                             keep=lambda rows: _committed(rows, latest)
-                             .groupBy("batch_id", "attempt").agg(F.max("epoch").alias("epoch")))
-        for name, schema in (("deliveries_by_shop", BY_SHOP), ("deliveries_by_second", BY_SECOND)):
-            sinks.compact_epochs(spark, f"{out}/{name}", done, schema,
-                                 keep=lambda rows: _committed(rows, latest))
-    shops = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP, upto=epoch)
-    seconds = sinks.read_epochs(spark, f"{out}/deliveries_by_second", BY_SECOND, upto=epoch)
-    seen = sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS, upto=epoch)
-    sinks.publish(spark, f"{out}/published", epoch,
-                  published_tables(seen, shops, seconds, names))
-
-
-def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
-                       names: DataFrame | None = None,
-                       max_files_per_trigger: int | None = None,
-                       available_now: bool = True, compact_every: int = 100):
-    """Start the dashboard stream over Parquet files of the order feed.
-
-    ``feed_path`` is a folder receiving feed files; ``checkpoint`` keeps the
-    stream's progress; ``out`` receives quarantine, delivery aggregates and
-    the published tables.  With ``available_now`` the call processes what is
-    there and returns the finished query; otherwise it keeps running.
-    """
-    use_rocksdb_state(spark)
-    stream = read_table_stream(spark, feed_path, "order_msgs", max_files_per_trigger)
-    # no watermark, so late messages count; a damaged copy doesn't displace a good one
-    deduped = (stream.withColumn("_good", is_shop_order(F.col("value")))
-               .dropDuplicates(["batch_id", "attempt", "topic_partition", "msg_offset", "_good"]).drop("_good"))
-    writer = (deduped.writeStream
-              .foreachBatch(lambda df, epoch: apply_batch(df, epoch, out, names, compact_every))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+from salesflow.sources.tables import read_table_stream
+
+ORDER = "attempt int, topic_partition int, msg_offset long, at long, value string, shop_id string, amt long"
+ORDER_COLUMNS = [c.split()[0] for c in ORDER.split(", ")]
+CHANGE = "batch_id long, shop_id string, at_second long, amt long, orders long"
+TOTAL = "key string, value long, prev_value long, batch_id long, orders long, version long"
+NO_SHOP = ""  # stands for the rejected messages of an attempt, which can replace an earlier attempt too
+
+
+class CountedOrders(StatefulProcessor):
+    """Keyed by feed batch: the orders that count, and what a micro-batch changes.
+
+    Each message counts once in an attempt, by its earliest accepted copy.  Of a batch
+    the last attempt counts; with ``first_touch``, for each shop the first one that
+    holds an order of it, as if a stamped shop skipped all later ones."""
+
+    def __init__(self, first_touch: bool):
+        self.first_touch = first_touch
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.orders = handle.getListState("orders", ORDER)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before = pd.DataFrame(list(self.orders.get()), columns=ORDER_COLUMNS)
+        now = pd.concat([before, *(r[ORDER_COLUMNS] for r in rows)]).sort_values(["at", "value"])
+        now = now.drop_duplicates(["attempt", "topic_partition", "msg_offset"])
+        counted = now.groupby("shop_id")["attempt"].transform("min") if self.first_touch else now["attempt"].max()
+        now = now[now["attempt"] == counted]
+        self.orders.put(list(now.itertuples(index=False, name=None)))
+
+        signed = pd.concat([before.assign(orders=-1), now.assign(orders=1)])
+        signed["amt"] *= signed["orders"]
+        signed["at_second"] = signed["at"] // 1_000_000
+        sums = signed[signed["shop_id"] != NO_SHOP].groupby(["shop_id", "at_second"], as_index=False)[["amt", "orders"]].sum()
+        sums = sums[(sums["amt"] != 0) | (sums["orders"] != 0)]
+        if before.empty:  # the batch has arrived, even if nothing of it counts
+            sums = pd.concat([sums, pd.DataFrame([[NO_SHOP, 0, 0, 0]], columns=sums.columns)])
+        if len(sums):
+            yield sums.assign(batch_id=key[0])[["batch_id", "shop_id", "at_second", "amt", "orders"]]
+
+    def close(self) -> None:
+        pass
+
+
+class ShopTotals(StatefulProcessor):
+    """Keyed by shop: its total, the last batch with an order of it, and the total before."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", "value long, orders long, batches long, last long, version long")
+        self.batches = handle.getMapState("batches", "batch_id long", "amt long, orders long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        changes = pd.concat(rows).groupby("batch_id")[["amt", "orders"]].sum()
+        value, orders, batches, last, version = self.total.get() if self.total.exists() else (0, 0, 0, -1, 0)
+        for batch, amt, count in changes.itertuples(name=None):
+            known = self.batches.containsKey((batch,))
+            old = self.batches.getValue((batch,)) if known else (0, 0)
+            left = old[1] + count
+            if left:
+                self.batches.updateValue((batch,), (old[0] + amt, left))
+                last = max(last, batch)
+            elif known:
+                self.batches.removeKey((batch,))
+            value, orders, batches = value + amt, orders + count, batches + bool(left) - known
+        if batches and not self.batches.containsKey((last,)):
+            last = max(k[0] for k in self.batches.keys())
+        last = last if batches else -1
+        self.total.update((int(value), int(orders), int(batches), int(last), int(version) + 1))
+        before = value - self.batches.getValue((last,))[0] if batches > 1 else None
+        yield pd.DataFrame({"key": [key[0]], "value": [value], "prev_value": pd.array([before], "Int64"), "batch_id": [last],
+                            "orders": [orders], "version": [version + 1]})
+
+    def close(self) -> None:
+        pass
+
+
+def _run(rows: DataFrame, name: str, checkpoint: str, out: str, available_now: bool):
+    writer = rows.writeStream.format("parquet").option("path", f"{out}/{name}").option("checkpointLocation", f"{checkpoint}/{name}")
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
+
+
+def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out: str, max_files_per_trigger: int | None = None,
+                       available_now: bool = True, first_touch: bool = False) -> list:
+    """Start the dashboard over a folder that receives Parquet files of the order feed.
+
+    ``checkpoint`` keeps the streams' progress and state, ``out`` receives the tables.
+    With ``available_now`` the call processes what is there and returns the finished
+    queries; otherwise they keep running.  With ``first_touch``, a shop ignores
+    retries of a batch it is already stamped with.
+    """
+    use_rocksdb_state(spark)
+    feed = read_table_stream(spark, feed_path, "order_msgs", max_files_per_trigger)
+    parsed = parse_shop_orders(feed, keep_body=True)
+    queries = [_run(parsed.where("reason is not null").drop("shop_id", "amt"), "quarantine", checkpoint, out, available_now)]
+
+    accepted = F.col("reason").isNull()
+    orders = parsed.select(
+        "batch_id", "attempt", *(F.when(accepted, F.col(c)).otherwise(-1).alias(c) for c in ("topic_partition", "msg_offset")),
+        F.unix_micros("received_at").alias("at"), F.when(accepted, F.col("value")).otherwise("").alias("value"),
+        F.coalesce("shop_id", F.lit(NO_SHOP)).alias("shop_id"), F.coalesce("amt", F.lit(0)).alias("amt"))
+    changes = orders.groupBy("batch_id").transformWithStateInPandas(CountedOrders(first_touch), CHANGE, "append", "none")
+    queries.append(_run(changes, "changes", checkpoint, out, available_now))
+
+    if not available_now:
+        queries[-1].processAllAvailable()  # the table must exist before it can be read as a stream
+    stored = spark.readStream.schema(CHANGE).parquet(f"{out}/changes").where(F.col("shop_id") != NO_SHOP)
+    totals = stored.groupBy("shop_id").transformWithStateInPandas(ShopTotals(), TOTAL, "append", "none")
+    return [*queries, _run(totals, "shop_totals", checkpoint, out, available_now)]
+
+
+def _newest_totals(spark: SparkSession, out: str) -> DataFrame:
+    rows = spark.read.schema(TOTAL).parquet(f"{out}/shop_totals")
+    newest = rows.groupBy("key").agg(F.max(F.struct("version", "value", "prev_value", "batch_id", "orders")).alias("row"))
+    return newest.select("key", "row.*").where("orders > 0").drop("version")
+
+
+def read_shop_totals(spark: SparkSession, out: str) -> DataFrame:
+    """key, value, prev_value, batch_id of every shop with a counted order."""
+    return _newest_totals(spark, out).select("key", "value", "prev_value", "batch_id")
+
+
+def read_leaderboard(spark: SparkSession, out: str, names: DataFrame) -> DataFrame:
+    """shop_id, shop_name, amt_sum, order_count."""
+    totals = _newest_totals(spark, out).select(F.col("key").alias("shop_id"), F.col("value").alias("amt_sum"), F.col("orders").alias("order_count"))
+    return attach_names(totals, names).select("shop_id", "shop_name", "amt_sum", "order_count")
+
+
+def read_grand_total(spark: SparkSession, out: str) -> DataFrame:
+    """One row: key, value, batch_id."""
+    return _newest_totals(spark, out).agg(
+        F.coalesce(F.sum("value"), F.lit(0)).alias("value"), F.max("batch_id").alias("batch_id")).select(F.lit(GRAND_TOTAL_KEY).alias("key"), "*")
+
+
+def _changes(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(CHANGE).parquet(f"{out}/changes")
+
+
+def read_curve(spark: SparkSession, out: str) -> DataFrame:
+    """x_time, ts, amt_sum for every second with a counted order."""
+    seconds = (_changes(spark, out).where(F.col("shop_id") != NO_SHOP).groupBy("at_second")
+               .agg(F.sum("amt").alias("amt"), F.sum("orders").alias("orders")).where("orders > 0"))
+    return C.running_total_curve(seconds.select(F.timestamp_seconds("at_second").alias("received_at"), "amt"))
+
+
+def read_resumed_totals(spark: SparkSession, out: str, stored: DataFrame) -> DataFrame:
+    """Totals of a dashboard that took up the work of a stopped run: key, value.
+
+    ``stored`` (key, value, prev_value, batch_id) is what that run left behind, its last
+    batch half written.  What it holds of batches that the streams have read again is
+    undone; ``value`` counts everything once."""
+    changes = _changes(spark, out)
+    deltas = (changes.where(F.col("shop_id") != NO_SHOP).groupBy(F.col("shop_id").alias("key"), "batch_id")
+              .agg(F.sum("amt").alias("delta"), F.sum("orders").alias("orders")).where("orders > 0"))
+    return ST.resume_batches(stored, deltas, changes.select("batch_id"))

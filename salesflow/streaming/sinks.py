@@ -8,8 +8,6 @@ result for every reader, no file is ever overwritten or removed, and a
 crashed attempt leaves only an unreferenced folder behind.
 
 * ``write_epoch`` / ``read_epochs``: a table kept as per-epoch row sets.
-* ``publish`` / ``read_published``: a consistent set of tables per epoch,
-  visible together once its commit row is written.
 * ``latest_per_key``: the newest row of each key from per-epoch changes,
   which is an upsert without rewriting files.
 
@@ -21,7 +19,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from typing import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,9 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_LOG = "_commits"
-COMPACTION_LOG = "_compactions"
 _COMMIT_SCHEMA = "epoch long, run string, committed_ms long"
-_COMPACTION_SCHEMA = "upto long, run string, committed_ms long"
 
 
 def _run_id() -> str:
@@ -58,15 +53,12 @@ def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
     return _log(spark, f"{root.rstrip('/')}/{COMMIT_LOG}", _COMMIT_SCHEMA)
 
 
-def _commits(spark: SparkSession, root: str, after: int | None = None,
-             upto: int | None = None) -> list[tuple[int, str]]:
-    """(epoch, run) of the last commit of every epoch in (after, upto],
-    oldest first; the range is applied before anything reaches the driver."""
+def _commits(spark: SparkSession, root: str, upto: int | None = None) -> list[tuple[int, str]]:
+    """(epoch, run) of the last commit of every epoch up to ``upto``, oldest
+    first; the range is applied before anything reaches the driver."""
     log = _commit_log(spark, root)
     if log is None:
         return []
-    if after is not None:
-        log = log.where(F.col("epoch") > after)
     if upto is not None:
         log = log.where(F.col("epoch") <= upto)
     rows = (log.groupBy("epoch").agg(F.max(F.struct("committed_ms", "run")).alias("_c"))
@@ -74,14 +66,6 @@ def _commits(spark: SparkSession, root: str, after: int | None = None,
     return sorted((r.epoch, r.run) for r in rows)
 
 
-def _last_commit(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    log = _commit_log(spark, root)
-    if log is None:
-        return None
-    row = log.agg(F.max(F.struct("epoch", "committed_ms", "run")).alias("_c")).first()[0]
-    return None if row is None else (row["epoch"], row["run"])
-
-
 def epoch_path(table: str, epoch: int, run: str) -> str:
     return f"{table.rstrip('/')}/epoch={int(epoch):012d}/run={run}"
 
@@ -93,69 +77,20 @@ def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
     _log_commit(df.sparkSession, table, epoch, run)
 
 
-def _latest_compaction(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    log = _log(spark, f"{table.rstrip('/')}/{COMPACTION_LOG}", _COMPACTION_SCHEMA)
-    if log is None:
-        return None
-    row = log.agg(F.max(F.struct("upto", "committed_ms", "run")).alias("_c")).first()[0]
-    return None if row is None else (row["upto"], row["run"])
-
-
 def read_epochs(spark: SparkSession, table: str, schema: T.StructType | None = None,
                 upto: int | None = None) -> DataFrame:
-    """Rows of every committed epoch (the last run of each), with ``epoch``.
-
-    Epochs folded by ``compact_epochs`` are read from the compacted folder,
-    later epochs from their own folders."""
+    """Rows of every committed epoch (the last run of each), with ``epoch``."""
     root = table.rstrip("/")
-    compacted = _latest_compaction(spark, table)
-    if compacted is not None and upto is not None and compacted[0] > upto:
-        compacted = None
-    floor = compacted[0] if compacted is not None else None
-    commits = _commits(spark, table, after=floor, upto=upto)
-    data = None
-    if schema is not None:
-        data = T.StructType([f for f in schema.fields if f.name not in ("epoch", "run")])
-    parts = []
-    if compacted is not None:
-        reader = spark.read
-        if data is not None:
-            reader = reader.schema(T.StructType(data.fields + [T.StructField("epoch", T.LongType())]))
-        parts.append(reader.parquet(f"{root}/compacted/run={compacted[1]}"))
-    if commits:
-        reader = spark.read.option("basePath", root)
-        if data is not None:
-            reader = reader.schema(T.StructType(data.fields + [T.StructField("epoch", T.LongType()),
-                                                               T.StructField("run", T.StringType())]))
-        parts.append(reader.parquet(*[epoch_path(table, e, r) for e, r in commits]).drop("run"))
-    if not parts:
+    commits = _commits(spark, table, upto)
+    if not commits:
         if schema is None:
             raise FileNotFoundError(f"no committed epochs under {table}")
         return spark.createDataFrame([], schema)
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out if upto is None else out.where(F.col("epoch") <= upto)
-
-
-def compact_epochs(spark: SparkSession, table: str, upto: int,
-                   schema: T.StructType | None = None,
-                   keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Fold every committed epoch up to ``upto`` into one new folder.
-
-    Only pass epochs that can no longer be replayed (in ``foreachBatch``,
-    epochs before the current one).  ``keep``, when given, filters the rows
-    (keeping their columns) so that rows which can no longer count are left
-    out of the compacted folder.  The previous compacted folder and the
-    epoch folders stay where they are; readers switch to the new folder once
-    its row is in the compaction log."""
-    rows = read_epochs(spark, table, schema, upto=upto)
-    if keep is not None:
-        rows = keep(rows)
-    run = _run_id()
-    rows.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/compacted/run={run}")
-    row = spark.createDataFrame([(int(upto), run, int(time.time() * 1000))], _COMPACTION_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{table.rstrip('/')}/{COMPACTION_LOG}")
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        data = [f for f in schema.fields if f.name not in ("epoch", "run")]
+        reader = reader.schema(T.StructType(data + [T.StructField("epoch", T.LongType()), T.StructField("run", T.StringType())]))
+    return reader.parquet(*[epoch_path(table, e, r) for e, r in commits]).drop("run")
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], order: str = "epoch") -> DataFrame:
@@ -165,30 +100,6 @@ def latest_per_key(changes: DataFrame, keys: list[str], order: str = "epoch") ->
             .where(F.col("_rk") == 1).drop("_rk"))
 
 
-def publish(spark: SparkSession, root: str, epoch: int, tables: dict[str, DataFrame]) -> None:
-    """Write every table of one epoch to a new folder, then commit the set."""
-    run = _run_id()
-    base = f"{root.rstrip('/')}/v={int(epoch):012d}/run={run}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    _log_commit(spark, root, epoch, run)
-
-
-def committed_epoch(spark: SparkSession, root: str) -> int | None:
-    """The last committed epoch of a published set, or None."""
-    last = _last_commit(spark, root)
-    return None if last is None else last[0]
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the last committed set."""
-    last = _last_commit(spark, root)
-    if last is None:
-        raise FileNotFoundError(f"nothing committed under {root}")
-    epoch, run = last
-    return spark.read.parquet(f"{root.rstrip('/')}/v={epoch:012d}/run={run}/{name}")
-
-
 def write_fresh(df: DataFrame, root: str, name: str) -> str:
     """Write a table to a new folder under ``root`` and return its path
     (for inputs reloaded at each start, such as dimension tables)."""

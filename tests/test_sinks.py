@@ -23,32 +23,8 @@ def test_replayed_epoch_replaces_earlier_write(spark, tmp_path):
     assert [r.k for r in sinks.read_epochs(spark, table, upto=0).collect()] == [1]
 
 
-def test_published_set_follows_last_commit(spark, tmp_path):
-    root = str(tmp_path / "pub")
-    assert sinks.committed_epoch(spark, root) is None
-    sinks.publish(spark, root, 3, {"a": spark.range(2), "b": spark.range(5)})
-    sinks.publish(spark, root, 4, {"a": spark.range(7), "b": spark.range(1)})
-    assert sinks.committed_epoch(spark, root) == 4
-    assert sinks.read_published(spark, root, "a").count() == 7
-    assert sinks.read_published(spark, root, "b").count() == 1
-
-
 def test_latest_per_key(spark):
     changes = spark.createDataFrame([("w", 1, 0), ("w", 4, 2), ("x", 2, 1)],
                                     "word string, count long, epoch long")
     got = {r.word: r["count"] for r in sinks.latest_per_key(changes, ["word"]).collect()}
     assert got == {"w": 4, "x": 2}
-
-
-def test_compaction_keeps_results_and_replays(spark, tmp_path):
-    table = str(tmp_path / "t")
-    for e in range(6):
-        sinks.write_epoch(spark.createDataFrame([(e, f"v{e}")], "k int, v string"), table, e)
-    sinks.compact_epochs(spark, table, 3)
-    # the current epoch (5) is replayed after compaction of earlier ones
-    sinks.write_epoch(spark.createDataFrame([(50, "again")], "k int, v string"), table, 5)
-    rows = sorted((r.k, r.epoch) for r in sinks.read_epochs(spark, table).collect())
-    assert rows == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (50, 5)]
-    assert sorted(r.k for r in sinks.read_epochs(spark, table, upto=2).collect()) == [0, 1, 2]
-    sinks.compact_epochs(spark, table, 4)
-    assert sorted(r.k for r in sinks.read_epochs(spark, table).collect()) == [0, 1, 2, 3, 4, 50]

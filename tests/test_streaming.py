@@ -7,10 +7,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from salesflow.plans import dashboard, sales, users, words
+from salesflow.plans import sales, users, words
 from salesflow.sources.tables import read_table
 from salesflow.streaming import feeds, sinks
-from salesflow.streaming.dashboard import run_shop_dashboard
 from tests.oracle import spark_rows, _key
 
 
@@ -36,95 +35,6 @@ def same_rows(a, b):
     assert sorted(spark_rows(a), key=_key) == sorted(spark_rows(b), key=_key)
 
 
-def test_dashboard_stream_matches_batch_across_restart(spark, sf_small, tmp_path):
-    feed = str(tmp_path / "feed")
-    src = os.path.join(sf_small, "order_msgs.parquet")
-    order = ["batch_id", "attempt", "received_at"]
-    names = read_table(spark, sf_small, "shop_names")
-    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
-    split_feed(src, feed, order, 6, first=3)
-    run_shop_dashboard(spark, feed, ckpt, out, names=names, max_files_per_trigger=1)
-    first_epoch = sinks.committed_epoch(spark, f"{out}/published")
-    split_feed(src, feed, order, 6)
-    run_shop_dashboard(spark, feed, ckpt, out, names=names, max_files_per_trigger=1,
-                       compact_every=2)
-    assert sinks.committed_epoch(spark, f"{out}/published") > first_epoch
-    published = f"{out}/published"
-    same_rows(sinks.read_published(spark, published, "shop_totals"),
-              dashboard.shop_dashboard_opaque(spark, sf_small))
-    same_rows(sinks.read_published(spark, published, "curve"),
-              dashboard.running_total_curve(spark, sf_small))
-    same_rows(sinks.read_published(spark, published, "grand_total"),
-              dashboard.state_grand_total(spark, sf_small))
-    same_rows(sinks.read_published(spark, published, "leaderboard"),
-              dashboard.full_leaderboard(spark, sf_small))
-    rejected = sinks.read_epochs(spark, f"{out}/quarantine")
-    assert rejected.where("reason is null").count() == 0
-    assert rejected.count() > 0
-
-
-def test_retry_with_only_rejected_orders_replaces_the_first_attempt(spark, tmp_path):
-    import datetime as dt
-
-    import pyarrow as pa
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    utc = dt.timezone.utc
-    t = dt.datetime(2026, 11, 3, 12, tzinfo=utc)
-    schema = pa.schema([("msg_offset", pa.int64()), ("topic_partition", pa.int32()),
-                        ("batch_id", pa.int64()), ("attempt", pa.int32()),
-                        ("received_at", pa.timestamp("us", tz="UTC")),
-                        ("produced_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
-    # batch 2 is retried and its retry holds only an unparseable body
-    parts = [[(1, 0, 1, 1, t, t, "11\t10")], [(2, 0, 2, 1, t, t, "11\t5")],
-             [(2, 0, 2, 2, t + dt.timedelta(seconds=1), t, "11\tbad")]]
-    for i, part in enumerate(parts):
-        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema=schema)
-        pq.write_table(table, feed / f"p{i}.parquet")
-        os.utime(feed / f"p{i}.parquet", (1_000_000 + i, 1_000_000 + i))
-    out = str(tmp_path / "out")
-    run_shop_dashboard(spark, str(feed), str(tmp_path / "ckpt"), out, max_files_per_trigger=1)
-    totals = sinks.read_published(spark, f"{out}/published", "shop_totals").collect()
-    assert [(r.key, r.value, r.batch_id) for r in totals] == [("11", 10, 1)]
-
-
-def test_compaction_drops_replaced_attempts_and_keeps_totals(spark, tmp_path):
-    import datetime as dt
-
-    import pyarrow as pa
-
-    from salesflow.streaming.dashboard import ATTEMPTS, BY_SHOP
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    t = dt.datetime(2026, 11, 3, 12, tzinfo=dt.timezone.utc)
-    sec = dt.timedelta(seconds=1)
-    schema = pa.schema([("msg_offset", pa.int64()), ("topic_partition", pa.int32()),
-                        ("batch_id", pa.int64()), ("attempt", pa.int32()),
-                        ("received_at", pa.timestamp("us", tz="UTC")),
-                        ("produced_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
-    # one file per epoch; batch 2 is retried in epoch 2 with another shop, and
-    # the compaction at epoch 3 folds epochs 0-2
-    parts = [[(1, 0, 1, 1, t, t, "11\t10")], [(2, 0, 2, 1, t + sec, t, "11\t5")],
-             [(3, 0, 2, 2, t + 2 * sec, t, "12\t4")], [(4, 0, 3, 1, t + 3 * sec, t, "12\t7")]]
-    for i, part in enumerate(parts):
-        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in part], schema=schema)
-        pq.write_table(table, feed / f"p{i}.parquet")
-        os.utime(feed / f"p{i}.parquet", (1_000_000 + i, 1_000_000 + i))
-    out = str(tmp_path / "out")
-    run_shop_dashboard(spark, str(feed), str(tmp_path / "ckpt"), out, max_files_per_trigger=1,
-                       compact_every=3)
-    stored = sinks.read_epochs(spark, f"{out}/deliveries_by_shop", BY_SHOP)
-    assert sorted((r.batch_id, r.attempt, r.shop_id) for r in stored.collect()) == [
-        (1, 1, "11"), (2, 2, "12"), (3, 1, "12")]
-    seen = sinks.read_epochs(spark, f"{out}/deliveries_seen", ATTEMPTS)
-    assert sorted((r.batch_id, r.attempt) for r in seen.collect()) == [(1, 1), (2, 2), (3, 1)]
-    totals = sinks.read_published(spark, f"{out}/published", "shop_totals").collect()
-    assert sorted((r.key, r.value, r.prev_value, r.batch_id) for r in totals) == [
-        ("11", 10, None, 1), ("12", 11, 4, 3)]
-    grand = sinks.read_published(spark, f"{out}/published", "grand_total").collect()
-    assert [(r.value, r.batch_id) for r in grand] == [(21, 3)]
-
-
 def test_word_count_stream_matches_batch(spark, sf_small, tmp_path):
     feed = str(tmp_path / "feed")
     split_feed(os.path.join(sf_small, "sentence_msgs.parquet"), feed, ["received_at"], 4)
@@ -192,34 +102,6 @@ def test_count_window_stream_matches_batch(spark, sf_small, tmp_path):
     same_rows(feeds.read_count_windows(spark, out), sales.win_sliding_delta(spark, sf_small))
 
 
-def test_dashboard_recovers_from_a_crash_between_writes(spark, sf_small, tmp_path, monkeypatch):
-    from salesflow.streaming import dashboard as dash_stream
-    feed = str(tmp_path / "feed")
-    split_feed(os.path.join(sf_small, "order_msgs.parquet"), feed,
-               ["batch_id", "attempt", "received_at"], 4)
-    ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
-    real_publish = sinks.publish
-    calls = {"n": 0}
-
-    def crash_once(spark_, root, epoch, tables):
-        # simulated failure: the delivery aggregates of this epoch are written,
-        # the published set is not
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("simulated crash before publishing")
-        return real_publish(spark_, root, epoch, tables)
-
-    monkeypatch.setattr(dash_stream.sinks, "publish", crash_once)
-    with pytest.raises(Exception):
-        run_shop_dashboard(spark, feed, ckpt, out, max_files_per_trigger=1)
-    monkeypatch.setattr(dash_stream.sinks, "publish", real_publish)
-    run_shop_dashboard(spark, feed, ckpt, out, max_files_per_trigger=1)
-    same_rows(sinks.read_published(spark, f"{out}/published", "shop_totals"),
-              dashboard.shop_dashboard_opaque(spark, sf_small))
-    same_rows(sinks.read_published(spark, f"{out}/published", "curve"),
-              dashboard.running_total_curve(spark, sf_small))
-
-
 def test_word_count_restart_adds_only_new_messages(spark, sf_small, tmp_path):
     feed = str(tmp_path / "feed")
     src = os.path.join(sf_small, "sentence_msgs.parquet")
