@@ -7,7 +7,7 @@ dealt to partitions, and each partition packs its pieces best fit decreasing.
 Dual-feasible functions give a lower bound on the sequences that a partition's
 pieces need.  A partition that meets its bound is certified: no packing of its
 pieces is smaller.  Partitions with a gap pool their pieces, are dealt anew into
-fewer, larger partitions, and pack again.
+fewer, larger partitions, and pack again while that helps.
 """
 
 from __future__ import annotations
@@ -97,48 +97,57 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: int = 2,
-                   pieces_per_partition: int = 100_000, rounds: int = 3) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id`` and ``offset`` of every piece of every document.
+                   pieces_per_partition: int = 100_000) -> DataFrame:
+    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``,
+    ``offset`` and ``certified`` of every piece of every document.
+
+    ``certified`` tells whether the partition that packed a piece met its bound.  Those
+    that didn't exchange their pieces and pack again for as long as that saves
+    sequences.  Few pieces make one partition, which leaves nothing to exchange: cut
+    into several, each could leave a sequence half empty.
 
     Other columns of ``docs`` don't matter.  Null ids and repeated rows are
     packed like any other row.  An empty table gives no rows.
     """
     pieces = stored(cut_pieces(docs, tokenizer_file, size, end_id), "pieces")
+    columns = pieces.columns
     full = (pieces.where(F.col("length") == size)
             .withColumn("sequence_id", -1 - F.monotonically_increasing_id())
-            .withColumn("offset", F.lit(0).cast("long")))
-    open_pieces = pieces.where(F.col("length") < size)
-    waiting = open_pieces.count()
-    done, first_id = [full], 0
-    schema = PIECES + ", sequence_id long, offset long, certified boolean"
-    for turn in range(rounds):
-        if not waiting:
+            .withColumn("offset", F.lit(0).cast("long")).withColumn("certified", F.lit(True)))
+    done, first_id, turn = [full], 0, 0
+    rest, used = pieces.where(F.col("length") < size), None  # what has a gap, and the sequences it takes
+    waiting = rest.count()
+    while waiting:
+        # each turn pools what is left into partitions up to four times as large
+        parts = max(1, round(waiting / (pieces_per_partition << min(turn, 2))))
+        packed = stored(_pack_partitions(rest.select(*columns), size, parts, first_id, turn), "packed")
+        counts = {r["certified"]: (r["pieces"], r["sequences"]) for r in packed.groupBy("certified").agg(
+            F.count("*").alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences")).collect()}
+        if used is not None and sum(n for _, n in counts.values()) >= used:
+            done.append(rest)  # the exchange saved nothing
             break
-        last = turn == rounds - 1
-        # each turn pools what is left into partitions twice as large
-        parts = max(1, round(waiting / (pieces_per_partition << turn)))
-        base = first_id
-
-        def pack(table: pa.Table) -> pa.Table:
-            lengths = table["length"].to_numpy()
-            sequence, offset, n = best_fit_decreasing(lengths, size)
-            part = table["_part"][0].as_py()
-            certified = n == least_sequences(lengths, size)
-            return (table.drop_columns(["_part"])
-                    .append_column("sequence_id", pa.array(((base + part) << 32) + sequence))
-                    .append_column("offset", pa.array(offset))
-                    .append_column("certified", pa.array(np.full(len(lengths), certified))))
-
-        dealt = open_pieces.withColumn("_part", F.pmod(
-            F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(parts)).cast("long"))
-        packed = stored(dealt.groupBy("_part").applyInArrow(pack, schema), "packed")
-        done.append((packed if last or parts == 1 else packed.where("certified")).drop("certified"))
-        if last or parts == 1:
+        rest = packed.where("not certified")
+        waiting, used = counts.get(False, (0, 0))
+        done.append(packed.where("certified"))
+        if parts == 1:
+            done.append(rest)
             break
-        open_pieces = packed.where("not certified").select(*pieces.columns)
-        waiting, first_id = open_pieces.count(), first_id + parts
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return out
+        first_id, turn = first_id + parts, turn + 1
+    return functools.reduce(DataFrame.unionByName, done)
+
+
+def _pack_partitions(pieces: DataFrame, size: int, parts: int, first_id: int, turn: int) -> DataFrame:
+    """``pieces`` dealt to ``parts`` partitions at random, each packed by itself."""
+    def pack(table: pa.Table) -> pa.Table:
+        lengths = table["length"].to_numpy()
+        sequence, offset, n = best_fit_decreasing(lengths, size)
+        part = table["_part"][0].as_py()
+        certified = n == least_sequences(lengths, size)
+        return (table.drop_columns(["_part"])
+                .append_column("sequence_id", pa.array(((first_id + part) << 32) + sequence))
+                .append_column("offset", pa.array(offset))
+                .append_column("certified", pa.array(np.full(len(lengths), certified))))
+
+    dealt = pieces.withColumn("_part", F.pmod(
+        F.xxhash64(F.monotonically_increasing_id(), F.lit(turn)), F.lit(parts)).cast("long"))
+    return dealt.groupBy("_part").applyInArrow(pack, PIECES + ", sequence_id long, offset long, certified boolean")
