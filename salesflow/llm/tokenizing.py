@@ -23,6 +23,8 @@ _L, _N, _S = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
 LATIN_PIECES = re.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 
+REMEMBERED = 32  # characters; longer pieces rarely repeat, and would fill the memory
+
 
 def _byte_letters() -> dict[int, int]:
     """Byte-level BPE writes each byte as one printable character: itself where
@@ -55,6 +57,8 @@ class TextEncoder:
             def __missing__(self, piece):
                 nonlocal older
                 ids = older.get(piece) or encode_piece(piece)
+                if len(piece) > REMEMBERED:
+                    return ids
                 if len(self) >= memo_size:
                     older = dict(self)
                     self.clear()
