@@ -175,10 +175,16 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: Model, least_score: float = 0.3) -> DataFrame:
-    """Rows of ``docs`` in a language the model knows, with at least this score."""
+    """Rows of ``docs`` in a language the model knows, with at least this score.  A
+    model that knows no language has nothing against any text with letters."""
+    def good(text: str | None) -> bool:
+        if not model.languages:
+            return bool(LETTER.search(text or ""))
+        lang, score = model.predict(text)
+        return lang != UNKNOWN and score >= least_score
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(t.as_py()) for t in batch["text"]]
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
+            yield batch.filter(pa.array([good(t.as_py()) for t in batch["text"]], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
