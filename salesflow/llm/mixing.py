@@ -52,10 +52,11 @@ def with_margins(docs: DataFrame) -> DataFrame:
 
 def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """Target shares proportional to each category's tokens to a power below 1,
-    which lifts small categories and damps large ones."""
+    which lifts small categories and damps large ones.  All are 0 in a corpus without
+    words."""
     sums = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("_w"))
     total = sums.agg(F.sum("_w").alias("_all"))
-    return sums.crossJoin(F.broadcast(total)).select(margin, (F.col("_w") / F.col("_all")).alias("target"))
+    return sums.crossJoin(F.broadcast(total)).select(margin, F.coalesce(F.try_divide("_w", "_all"), F.lit(0.0)).alias("target"))
 
 
 def reachable_targets(cells: DataFrame, targets: dict[str, DataFrame], tokens: float | None = None) -> dict[str, DataFrame]:
