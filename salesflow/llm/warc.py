@@ -14,6 +14,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -27,6 +28,7 @@ DICTIONARY_FRAME = 0x184D2A5D
 ZSTD_FRAME = struct.pack("<I", 0xFD2FB528)
 DICTIONARY_BYTES, SAMPLES = 32_768, 200
 READ_BYTES = 4 << 20
+MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 PAGE_URN = "urn:x-page:"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -34,12 +36,13 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
            "payload_digest string, payload binary")
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<{PAGE_URN}{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s", "%20", url or ""),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
         "Content-Type": "application/http;msgtype=response",
@@ -60,14 +63,16 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000) -> None:
+def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000, captured_at: datetime | None = None) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``), one archive per task.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one
     with the largest ``page_id`` is the response and the others revisit it.  A
-    null html is an empty payload.  The table ``folder/archives`` names the
+    null html is an empty payload.  Records are dated ``captured_at``, or now.  Repeated
+    rows are records each; an empty table gives no archive.  The table ``folder/archives`` names the
     files of the tasks that counted, should a task run twice.
     """
+    date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("payload"))
     size = F.octet_length("payload")
@@ -85,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000) ->
         uri = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.zst"
         for batch in batches:
             columns = [batch[c].to_pylist() for c in ("page_id", "url", "payload", "digest", "refers_to")]
-            records = [_record(*row) for row in zip(*columns)]
+            records = [_record(*row, date) for row in zip(*columns)]
             if not out and records:
                 dictionary = _dictionary(records[:SAMPLES])
                 out = write_new_file(uri)
@@ -127,7 +132,7 @@ def parse_record(record: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     head, blank, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8").split("\r\n")
     warc = {k.lower(): v for k, _, v in (line.partition(": ") for line in lines)}
-    if not blank or not version.startswith("WARC/1.") or not {"warc-type", "warc-record-id", "content-length"} <= warc.keys():
+    if not blank or not version.startswith("WARC/1.") or not MANDATORY <= warc.keys():
         raise ValueError(f"not a WARC record: {record[:40]!r}")
     length = int(warc["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
