@@ -10,7 +10,9 @@ their length or more, whatever characters they are made of.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -26,10 +28,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SENSITIVE_WORDS = ("auth", "bearer", "credential", "passphrase", "private", "secret", "token", "passw", "_key", "api key", "apikey")
 SENSITIVE = re.compile("|".join(map(re.escape, SENSITIVE_WORDS)), re.I | re.A)
 RUN = re.compile(r"""[^\s"'`]+""")
-# What stands before the value in a run such as api_token=value.
-NAME = re.compile(rf"(?:.*(?:{SENSITIVE.pattern})[\w.-]*[:=]+)?[(\[{{<,;:=]*", re.I | re.A)
+NAME_PARTS = re.compile(r"[\w.-]+|[:=]+|[^\w.:=-]+", re.A)
+OPENING = re.compile(r"[(\[{<,;:=]*")
 LEAST = 8  # characters; shorter strings can't be told from abbreviations and numbers
-REACH, SURROUNDINGS = 48, 512  # characters after a sensitive word; context to compress behind
+REACH = 48  # characters from a sensitive word to a string that it speaks of
+SURROUNDINGS = 512  # characters to compress behind
 PIECE = 64  # characters measured at once: over longer ones the compressor learns the alphabet of a key
 
 # Identifiers that configuration and code are full of.
@@ -58,11 +61,26 @@ oder aber vor zur bis mehr durch man sein wurde les est dans qui pour pas sur au
 """.split()).encode() + b" "
 
 
+def value_start(run: str) -> int:
+    """Where the value begins in a run such as ``api_token=value``: after the last name
+    that holds a sensitive word and its sign, and after opening brackets."""
+    at, name = 0, ""
+    for part in NAME_PARTS.finditer(run):
+        if part[0][0] in ":=" and SENSITIVE.search(name):
+            at = part.end()
+        name = part[0]
+    return OPENING.match(run, at).end()
+
+
 class SecretFinder:
-    """Finds spans (start, end, kind) in one text after another."""
+    """Finds spans (start, end, kind) in one text after another.
+
+    Strings of at least ``least`` characters within ``reach`` characters of a sensitive
+    word are measured; those that add ``novelty`` bytes for each of their own are novel.
+    """
 
-    def __init__(self, novelty: float = 0.8):
-        self.novelty = novelty
+    def __init__(self, novelty: float = 0.8, least: int = LEAST, reach: int = REACH):
+        self.novelty, self.least, self.reach = novelty, least, reach
         self._packer = zstandard.ZstdCompressor(level=3, dict_data=IDENTIFIERS, write_content_size=False)
 
     def marginal_bytes(self, before: str, candidate: str) -> int:
@@ -91,30 +109,35 @@ class SecretFinder:
         return sorted(found)
 
     def _novel(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        known = sorted(known)
+        starts, ends = [a for a, _, _ in known], list(accumulate((b for _, _, b in known), max))
         out, done = [], 0
         for word in SENSITIVE.finditer(text):
-            at = max(done, word.start() - REACH)
+            if done > word.end() + self.reach:
+                continue
+            at = max(done, word.start() - self.reach)
             while at > done and RUN.match(text, at - 1, at):  # a string that reaches into the surroundings counts from its start
                 at -= 1
             for m in RUN.finditer(text, at):
-                if m.start() > word.end() + REACH:
+                if m.start() > word.end() + self.reach:
                     break
                 done = m.end()
-                a = m.start() + NAME.match(m[0]).end()
+                a = m.start() + value_start(m[0])
                 b = a + len(text[a:done].rstrip(",;:.)]}>"))
-                if (b - a >= LEAST and not any(x <= a and b <= y for x, _, y in known)
-                        and self.is_novel(text, a, b)):
+                before = bisect_right(starts, a)  # spans that start no later; one that ends no earlier covers the string
+                if b - a >= self.least and not (before and ends[before - 1] >= b) and self.is_novel(text, a, b):
                     out.append((a, 3, b))
         return out
 
 
-def find_secrets(docs: DataFrame, novelty: float = 0.8) -> DataFrame:
+def find_secrets(docs: DataFrame, novelty: float = 0.8, least: int = LEAST, reach: int = REACH) -> DataFrame:
     """``doc_id`` and ``found``, the secret spans of each row's whole text as
-    structs (``start``, ``kind``, ``end``), sorted; empty for a null text."""
+    structs (``start``, ``kind``, ``end``), sorted; empty for a null text.  The
+    parameters are those of ``SecretFinder``."""
     span = pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = SecretFinder(novelty)
+        finder = SecretFinder(novelty, least, reach)
         for batch in batches:
             found = [[{"start": a, "kind": KINDS[k], "end": b} for a, k, b in finder.spans(t.as_py())] for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(span))], ["doc_id", "found"])
