@@ -143,7 +143,8 @@ def remove_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """
     repeated = index.counts.where(F.col("documents") >= index.least_documents).select(*LINE)
     found = stored(_possibly_repeated(index).join(repeated, LINE), "repeated-lines")
-    keepers = found.groupBy(*LINE).agg(F.max("doc_id").alias("keeper"))
+    # written, so that its size is known and a common line's references needn't be dealt by line again
+    keepers = stored(found.groupBy(*LINE).agg(F.max("doc_id").alias("keeper")), "line-keepers")
     drops = (found.join(keepers, LINE).where("doc_id < keeper").groupBy("doc_id")
              .agg(F.collect_list(F.struct(*LINE)).alias("drops")))
     least_length = index.least_length
