@@ -1,6 +1,7 @@
 import base64
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,34 @@ def test_secrets_of_known_shape_and_new_ones():
     assert finder.spans("paſſword=abcdefgh") == finder.spans(None) == finder.spans("") == []
 
 
+def test_an_unlabelled_corpus_keeps_its_texts(spark):
+    rows = [(i, prose(i, 20), None) for i in range(30)] + [(30, "12 !?", None), (31, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.keep_identified(docs, language_id.fit(docs)).count() == 30
+
+
+def test_long_texts_full_of_sensitive_words_take_no_longer_than_their_length():
+    finder = secret_spans.SecretFinder()
+    keys = [random.Random(i).randbytes(9).hex() for i in range(20_000)]  # made up
+    text = "".join(f"token: {k} ok\n" for k in keys) + "token_" * 200_000
+    started = time.process_time()
+    assert len(finder.spans(text)) == len(keys)
+    assert time.process_time() - started < 30
+
+
+def test_planted_secrets_are_found_and_prose_is_left_alone(spark, docs, nothing):
+    rng, signs = random.Random(6), "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!#$%&*+-_"
+    planted = ["".join(rng.choices(signs, k=rng.randrange(14, 40))) for _ in range(200)]  # made up
+    rows = [(i, f"{prose(i, 40)} the {rng.choice(['auth', 'secret', 'private'])} key is {s} {prose(i + 500, 40)}") for i, s in enumerate(planted)]
+    rows += [(1000 + i, f"{prose(i, 40)} the secret token of the {prose(i + 900, 40)}") for i in range(200)]
+    found = {r.doc_id: r.found for r in secret_spans.find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    caught = sum(any(s[1][x.start:x.end].strip("-_!#$%&*+") in p and x.end - x.start > 8 for x in found[i]) for i, (p, s) in enumerate(zip(planted, rows)))
+    assert caught / len(planted) > 0.95
+    assert sum(len(found[1000 + i]) for i in range(200)) <= 10
+    assert secret_spans.find_secrets(docs).count() == docs.count()
+    assert secret_spans.find_secrets(nothing).isEmpty()
+
+
 def test_copies_of_a_text_are_one_example(spark, monkeypatch):
     rows = [(prose(i, 20), "en") for i in range(30)] + [(prose(0, 20), "en")] * 200 + [("le mot", "fr")]
     fitted = []
@@ -122,6 +151,12 @@ def test_mixing_odd_rows(docs, nothing):
     assert mixing.mix_to_targets(nothing).count() == 0
 
 
+def test_mixing_a_corpus_without_words(spark):
+    docs = spark.createDataFrame([(1, None, "en", "a"), (2, "", "en", "b"), (3, " \n", None, None)], "doc_id long, text string, lang string, source string")
+    assert [(r.rate, r.sampled) for r in mixing.mixing_report(docs).collect()] == [(0.0, False)] * 3
+    assert mixing.mix_to_targets(docs).isEmpty()
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_every_stage_takes_odd_and_empty_tables(spark, docs, nothing, empty):
     at = nothing if empty else docs

@@ -78,6 +78,50 @@ def test_packing_keeps_every_id_once(spark, docs, nothing, plain_ids):
     assert packing.pack_documents(nothing, default_tokenizer_file()).count() == 0
 
 
+def fewest_sequences(lengths, size):
+    """By trying every placement; for a few pieces only."""
+    best = len(lengths)
+
+    def place(left, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if not left:
+            best = len(rooms)
+            return
+        for i, room in enumerate(rooms):
+            if room >= left[0] and room not in rooms[:i]:
+                place(left[1:], [*rooms[:i], room - left[0], *rooms[i + 1:]])
+        place(left[1:], [*rooms, size - left[0]])
+
+    place(sorted(lengths, reverse=True), [])
+    return best
+
+
+def test_packings_of_a_few_pieces_are_best_or_nearly():
+    rng, worse = np.random.default_rng(4), 0
+    for _ in range(150):
+        lengths = rng.integers(1, 21, 10)
+        best, used = fewest_sequences(lengths.tolist(), 20), packing.best_fit_decreasing(lengths, 20)[2]
+        assert packing.least_sequences(lengths, 20) <= best <= used <= best + 1
+        worse += used > best
+    assert worse <= 5
+
+
+def test_partitions_with_gaps_exchange_pieces_while_that_helps(spark):
+    rng = np.random.default_rng(9)
+    texts = [(i, "a " * int(n)) for i, n in enumerate(rng.integers(5, 60, 600))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    used = {}
+    for pieces in (20, 10_000):
+        found = packing.pack_documents(docs, default_tokenizer_file(), size=64, pieces_per_partition=pieces).collect()
+        assert len(found) == len({(r.doc_id, r.piece) for r in found})
+        used[pieces] = len({r.sequence_id for r in found})
+        lengths = [r.length for r in found]
+        assert len({(r.sequence_id, r.offset) for r in found}) == len(found)
+    assert packing.least_sequences(np.array(lengths), 64) <= used[10_000] <= used[20] <= used[10_000] * 1.1
+
+
 def test_bounds_never_exceed_a_packing_and_certify_tight_ones():
     rng = np.random.default_rng(2)
     for size, low, high in ((100, 1, 100), (100, 34, 67), (1024, 200, 600), (7, 1, 7)):
@@ -106,9 +150,9 @@ def test_archives_round_trip_with_revisits(spark):
 
 
 def test_damaged_records_are_refused(spark, tmp_path):
-    record = warc._record(1, "u", b"hello", hashlib.sha1(b"hello").hexdigest(), None)
+    record = warc._record(1, "u", b"hello", hashlib.sha1(b"hello").hexdigest(), None, "2026-11-02T00:00:00Z")
     assert warc.parse_record(record)[2] == b"hello"
-    for damaged in (record[:-1], record.replace(b"hello", b"hallo"), b"x" + record):  # damaged on purpose
+    for damaged in (record[:-1], record.replace(b"hello", b"hallo"), b"x" + record, record.replace(b"WARC-Date", b"X-Date")):  # damaged on purpose
         with pytest.raises(ValueError):
             warc.parse_record(damaged)
     assert os.path.isabs(open_fs("file:/tmp/x")[1])
