@@ -6,6 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import ensure_checkpoint_dir
+
+COPIES = 10_000  # equal rows that are numbered in one go
+BROADCAST_ROWS = 1_000_000  # of 16 bytes
+
 
 def at_least(df: DataFrame, col: str, n) -> DataFrame:
     """Rows with ``col >= n`` (inclusive)."""
@@ -36,10 +41,20 @@ def sample_rows(df: DataFrame, fraction: float = 0.004, seed: int = 42) -> DataF
 
     The draw hashes the row, its number among equal rows and the seed, so it
     doesn't depend on how files are split or tasks are run."""
+    draw = lambda copy: F.shiftrightunsigned(F.xxhash64("_row", copy, F.lit(seed)), 11) / F.lit(float(1 << 53))
+    hashed = df.withColumn("_row", F.xxhash64(*df.columns))
+    # only hashes are shuffled to count equal rows; a very common row is numbered in blocks
+    copies = (hashed.groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / COPIES))))
+              .withColumn("_copy", F.explode(F.sequence(F.col("_block") * COPIES + 1, F.least("_n", (F.col("_block") + 1) * COPIES)))))
+    drawn = copies.where(draw(F.col("_copy").cast("int")) < fraction).groupBy("_row").agg(F.count(F.lit(1)).alias("_wanted"))
+    ensure_checkpoint_dir(df.sparkSession)
+    drawn = drawn.checkpoint()
+    if drawn.count() <= BROADCAST_ROWS:  # the feed is then filtered where it is read
+        drawn = F.broadcast(drawn)
     same = Window.partitionBy("_row").orderBy(F.lit(0))
-    draw = F.shiftrightunsigned(F.xxhash64("_row", "_copy", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return (df.withColumn("_row", F.xxhash64(*df.columns)).withColumn("_copy", F.row_number().over(same))
-            .where(draw < fraction).drop("_row", "_copy"))
+    return (hashed.join(drawn, "_row").withColumn("_copy", F.row_number().over(same))
+            .where("_copy <= _wanted").select(*df.columns))
 
 
 def observe_feed(parsed: DataFrame, name: str = "feed") -> tuple[DataFrame, Observation]:

@@ -15,14 +15,17 @@ to one call and suit groups of bounded size (for example windows).
 
 from __future__ import annotations
 
-from typing import Callable, Iterable, Iterator
+from typing import Any, Callable, Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, StructType
 
+from salesflow.operators.windows import window_changes
+
 
 def keep_rows(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series],
               columns: list[str]) -> DataFrame:
@@ -123,6 +126,22 @@ def apply_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame],
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
+def aggregate_batches(df: DataFrame, keys: list[str], start: Callable[[], Any], update: Callable[[Any, pa.RecordBatch], Any],
+                      finish: Callable[[tuple, Any], dict], schema: StructType | str) -> DataFrame:
+    """Aggregate each group with an accumulator of the user's own.
+
+    ``start()`` makes it, ``update(accumulator, batch)`` returns it after some rows of the
+    group, and ``finish(key, accumulator)`` gives the group's row.  Rows come batch by
+    batch, so a group may be larger than a worker's memory."""
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accumulator = start()
+        for batch in batches:
+            accumulator = update(accumulator, batch)
+        yield pa.RecordBatch.from_pylist([finish(tuple(k.as_py() for k in key), accumulator)])
+
+    return df.groupBy(*keys).applyInArrow(run, schema)
+
+
 def apply_per_window(df: DataFrame, window_col: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
                      schema: StructType) -> DataFrame:
     """Run ``fn`` on the rows of each window (a window id or ``window``
@@ -130,12 +149,16 @@ def apply_per_window(df: DataFrame, window_col: str, fn: Callable[[pd.DataFrame]
     return df.groupBy(window_col).applyInPandas(fn, schema)
 
 
-def stateful_per_key(stream: DataFrame, keys: list[str], fn, output_schema: StructType,
-                     state_schema: StructType, output_mode: str = "update",
-                     timeout: str = "NoTimeout") -> DataFrame:
-    """Keep user state per key across micro-batches of a stream.
+def apply_window_changes(df: DataFrame, ts: str, length: int, slide: int, schema: StructType | str,
+                         fn: Callable[[pd.Timestamp, pd.DataFrame, pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Run ``fn(window_start, entering, expiring)`` for each sliding time window that rows
+    enter or leave.  Windows take ``length`` seconds and start every ``slide`` seconds;
+    what one task holds is bounded by the rows of two windows."""
+    columns = df.columns
+
+    def run(window: pd.DataFrame) -> pd.DataFrame:
+        rows = window[columns]
+        return fn(window["window_start"].iloc[0], rows[window["entered"]], rows[window["expired"]])
 
-    ``fn(key, frames, state)`` follows ``applyInPandasWithState``: it reads
-    and updates ``state`` and yields output frames."""
-    return stream.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema,
-                                                         output_mode, timeout)
+    changes = window_changes(df, ts, length, slide).where("entered or expired")
+    return changes.groupBy("window_start").applyInPandas(run, schema)

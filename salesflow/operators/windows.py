@@ -14,7 +14,7 @@ inclusive, end exclusive), which works the same in batch and streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -77,3 +77,41 @@ def time_windows(df: DataFrame, ts: str, value: str, duration: str,
             .agg(F.sum(value).alias("win_sum"), F.count(F.lit(1)).alias("row_count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "win_sum", "row_count"))
+
+
+# --- what changes from one sliding time window to the next -----------------
+
+def _window_starts(ts: str, length: int, slide: int) -> tuple[Column, Column]:
+    """First and last start, in microseconds, of the windows that hold a row."""
+    at = F.unix_micros(ts)
+    last = at - F.pmod(at, F.lit(slide * 1_000_000))
+    before = at - length * 1_000_000  # a window that starts here has just ended
+    return before - F.pmod(before, F.lit(slide * 1_000_000)) + slide * 1_000_000, last
+
+
+def window_changes(df: DataFrame, ts: str, length: int, slide: int) -> DataFrame:
+    """``df`` with a row for each window that a row lies in or has just left:
+    ``window_start``, and whether it ``entered`` or ``expired`` there.
+
+    Windows take ``length`` seconds and start every ``slide`` seconds.  A row enters the
+    first window that holds it, and expires in the one after the last."""
+    first, last = _window_starts(ts, length, slide)
+    starts = F.sequence(first, last + slide * 1_000_000, F.lit(slide * 1_000_000))
+    return (df.withColumn("_first", first).withColumn("_last", last).where("_first <= _last")
+            .withColumn("_start", F.explode(starts))
+            .select(*df.columns, F.timestamp_micros("_start").alias("window_start"),
+                    (F.col("_start") == F.col("_first")).alias("entered"), (F.col("_start") > F.col("_last")).alias("expired")))
+
+
+def time_window_deltas(df: DataFrame, ts: str, value: str, length: int, slide: int) -> DataFrame:
+    """Per sliding time window: number and sum of the rows that enter and expire, their
+    difference ``delta``, and ``win_sum``.  A window that rows have only left has a row too,
+    so all deltas up to a window add up to its sum."""
+    total = lambda which: F.sum(F.when(which, F.col(value)).otherwise(0))
+    entered, expired = F.col("entered"), F.col("expired")
+    return (window_changes(df.select(ts, value), ts, length, slide).groupBy("window_start")
+            .agg(F.count_if(entered).alias("entered_count"), total(entered).alias("entered_amt"),
+                 F.count_if(expired).alias("expired_count"), total(expired).alias("expired_amt"),
+                 total(~expired).alias("win_sum"))
+            .select("window_start", "entered_count", "entered_amt", "expired_count", "expired_amt",
+                    (F.col("entered_amt") - F.col("expired_amt")).alias("delta"), "win_sum"))

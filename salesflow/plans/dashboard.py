@@ -21,6 +21,7 @@ from salesflow.operators.lookups import (
 )
 from salesflow.operators.parse import parse_shop_orders
 from salesflow.operators.ranking import sort_records
+from salesflow.operators.silence import silences
 from salesflow.operators.state import merge_batches_skip_replayed, resume_batches
 from salesflow.sources.tables import read_table
 
@@ -96,6 +97,13 @@ def dashboard_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_batches(stored, _batch_deltas(_orders(spark, data_dir)), batches)
 
 
+def shop_silence_alerts(spark: SparkSession, data_dir: str, seconds: int = 600) -> DataFrame:
+    """An alert for every time that a shop stopped selling for more than ten minutes."""
+    ends = read_table(spark, data_dir, "order_msgs").agg(F.max("received_at")).first()[0]
+    found = silences(_orders(spark, data_dir), "shop_id", "received_at", seconds, F.lit(ends).cast("timestamp"))
+    return found.withColumnRenamed("last_at", "last_order_at")
+
+
 def state_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand total row ``kfk-all``: key, value, batch_id."""
     return S.grand_total(_orders(spark, data_dir))

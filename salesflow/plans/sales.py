@@ -102,6 +102,11 @@ def win_sliding_time(spark: SparkSession, data_dir: str, duration: str = "4 seco
     return W.time_windows(accepted_sales(spark, data_dir), "received_at", "amt", duration, slide)
 
 
+def sliding_window_changes(spark: SparkSession, data_dir: str, length: int = 4, slide: int = 3) -> DataFrame:
+    """What enters and what expires as the four-second window moves on, with the sums."""
+    return W.time_window_deltas(accepted_sales(spark, data_dir), "received_at", "amt", length, slide)
+
+
 def grouped_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted message with its city's running revenue after it."""
     acc = accepted_sales(spark, data_dir).select(*ARRIVAL, "city", "amt")

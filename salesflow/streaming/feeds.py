@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from salesflow.operators.ordering import keyed_running_sum
 from salesflow.operators.parse import parse_sales_csv, tokenize_messages
 from salesflow.operators.validation import validate_order_lines
-from salesflow.operators.windows import time_windows
+from salesflow.operators.windows import time_windows, time_window_deltas
 from salesflow.plans.users import enrich_users
 from salesflow.sources.tables import read_table_stream
 from salesflow.sources.text import number_lines, read_log_lines_stream
@@ -268,6 +268,20 @@ def read_time_windows(spark: SparkSession, out: str) -> DataFrame:
     return sinks.latest_per_key(changes, ["window_start", "window_end"]).drop("epoch")
 
 
+def run_window_changes(spark: SparkSession, feed_path: str, checkpoint: str, out: str, length: int = 4, slide: int = 3,
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    """What enters and expires in each sliding window of arrival time, in seconds."""
+    accepted = _sales(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
+
+    def body(df: DataFrame, epoch: int) -> None:
+        sinks.write_epoch(df, f"{out}/window_changes", epoch)
+    return _start(time_window_deltas(accepted, "received_at", "amt", length, slide), body, checkpoint, available_now, "update")
+
+
+def read_window_changes(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.latest_per_key(sinks.read_epochs(spark, f"{out}/window_changes"), ["window_start"]).drop("epoch")
+
+
 def run_running_totals(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Each accepted message with its city's running revenue after it.

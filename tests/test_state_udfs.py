@@ -85,3 +85,12 @@ def test_group_and_window_hooks(spark):
     fn = lambda p: pd.DataFrame({"window_id": [p["window_id"].iloc[0]], "s": [p["amt"].sum()]})
     assert {r.window_id: r.s for r in U.apply_per_window(df, "window_id", fn, schema).collect()} == {1: 30, 2: 5}
     assert U.apply_per_group(df, ["window_id"], fn, schema).count() == 2
+
+
+def test_an_accumulator_sees_a_large_group_batch_by_batch(spark):
+    df = spark.range(60_000).selectExpr("if(id < 50000, 'hot', 'cold') as k", "id as v")
+    update = lambda state, batch: (state[0] + 1, state[1] + sum(batch["v"].to_pylist()))
+    finish = lambda key, state: {"k": key[0], "batches": state[0], "total": state[1]}
+    found = {r.k: r for r in U.aggregate_batches(df, ["k"], lambda: (0, 0), update, finish, "k string, batches long, total long").collect()}
+    assert {k: r.total for k, r in found.items()} == {"hot": sum(range(50_000)), "cold": sum(range(50_000, 60_000))}
+    assert found["hot"].batches > 1
