@@ -108,14 +108,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     raked = cells.withColumn("factor", F.lit(1.0))
+    for margin, target in targets.items():  # joined once, so that a turn has one small join for each margin
+        raked = raked.join(target.select(margin, F.col("target").alias(f"_target_{margin}")), margin, "left")
     factor = F.least("factor", F.lit(highest))
     for turn in range(most_turns):
         raked = raked.withColumn("_off", F.lit(0.0)).withColumn("_before", factor)
-        for margin, target in targets.items():
+        for margin in targets:
             now = raked.groupBy(margin).agg(F.sum(F.col("tokens") * factor).alias("_now"), F.sum("tokens").alias("_has"),
                                             F.sum(F.when(F.col("factor") >= highest, F.col("tokens") * factor).otherwise(0.0)).alias("_fixed"),
-                                            F.min(F.when(F.col("factor") > 0, F.col("factor"))).alias("_least"))
-            wanted = F.coalesce("target", F.lit(0.0)) * total
+                                            F.min(F.when(F.col("factor") > 0, F.col("factor"))).alias("_least"),
+                                            F.max(f"_target_{margin}").alias("_target"))
+            wanted = F.coalesce("_target", F.lit(0.0)) * total
             ratio = F.when(F.col("_now") > 0, wanted / F.col("_now")).otherwise(0.0)
             # cells at the highest factor can't rise, so the others take up the difference; later turns
             # take the plain ratio, which can't overshoot where targets contradict each other
@@ -123,20 +126,19 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 0.0
             able = F.lit(turn < 10) & (wanted > F.col("_fixed")) & (free > F.col("_now") * 1e-9)
             # a category that is wanted whole needs the highest factor in each of its cells
             whole = wanted >= F.col("_has") * F.lit(highest * (1 - 1e-9))
-            step = (now.join(target, margin, "left")
-                    .select(margin, ratio.alias("_ratio"),
-                            F.when(whole & (ratio > 0), F.greatest(F.lit(1.0), F.lit(highest) / F.col("_least")))
-                            .when(able, (wanted - F.col("_fixed")) / free).otherwise(ratio).alias("_step")))
-            raked = (raked.join(step, margin)
-                     .withColumn("factor", F.col("factor") * F.col("_step"))
-                     .withColumn("_off", F.greatest("_off", F.when(F.col("_ratio") > 0, F.abs(F.col("_ratio") - 1)).otherwise(0.0)))
-                     .drop("_step", "_ratio"))
-        raked = stored(raked, "raked-cells")
+            step = now.select(margin, ratio.alias("_ratio"),
+                              F.when(whole & (ratio > 0), F.greatest(F.lit(1.0), F.lit(highest) / F.col("_least")))
+                              .when(able, (wanted - F.col("_fixed")) / free).otherwise(ratio).alias("_step"))
+            # written after each margin: the next one reads it twice, and plans would double with every margin
+            raked = stored(raked.join(step, margin)
+                           .withColumn("factor", F.col("factor") * F.col("_step"))
+                           .withColumn("_off", F.greatest("_off", F.when(F.col("_ratio") > 0, F.abs(F.col("_ratio") - 1)).otherwise(0.0)))
+                           .drop("_step", "_ratio"), "raked-cells")
         off, moved = raked.agg(F.max("_off"), F.max(F.when(F.col("_before") > 0, F.abs(factor / F.col("_before") - 1)))).first()
         raked = raked.drop("_off", "_before")
         if (off or 0.0) <= tolerance or (moved or 0.0) <= tolerance / 10:
             break
-    return raked.withColumn("factor", factor)
+    return raked.withColumn("factor", factor).drop(*[f"_target_{m}" for m in targets])
 
 
 def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None, powers: dict[str, float] = POWERS,
