@@ -144,7 +144,9 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     space.  A null text has no words.  Rows without a ``doc_id`` keep all words
     and are no one's source.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select("doc_id", "text")
+    if dict(rows.dtypes)["doc_id"] != "bigint":  # a cast in the plan would deal the texts once more
+        rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = rows.where("doc_id is not null").repartition("doc_id")  # dealt once; all steps read this exchange
     spans = _compacted(_repeated_edges(texts, window), window)
     removable = (_with_source_words(spans, texts).groupBy("doc_id")
