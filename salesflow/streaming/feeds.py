@@ -5,14 +5,14 @@
 * ``run_daily_sales``: sales feed -> revenue and order count per day key,
   upserted per micro-batch; rejected messages go to quarantine.
 * ``run_sales_orders``: sales feed -> one orders-table row per distinct
-  accepted message, written per epoch so a replayed batch replaces itself.
+  accepted message.
 * ``run_user_enrichment``: user stream joined to the department bridge and
   departments (static tables, reloaded before the stream starts).
 
 * ``run_line_count``: every line of arriving log files under one global number.
 * ``run_order_validation``: order log files -> accepted orders and dead letters.
-* ``run_count_windows``, ``run_time_windows``, ``run_running_totals``: windows
-  and running revenue per city over the accepted sales.
+* ``run_count_windows``, ``run_time_windows``, ``run_window_changes``: windows
+  over the accepted sales.
 
 Each message (topic_partition, msg_offset) counts once, however late it or a
 repeated delivery of it arrives.
@@ -22,39 +22,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salesflow.operators.ordering import keyed_running_sum
 from salesflow.operators.parse import parse_sales_csv, tokenize_messages
 from salesflow.operators.validation import validate_order_lines
 from salesflow.operators.windows import time_windows, time_window_deltas
 from salesflow.plans.users import enrich_users
 from salesflow.sources.tables import read_table_stream
 from salesflow.sources.text import number_lines, read_log_lines_stream
-from salesflow.session import use_rocksdb_state
 from salesflow.streaming import sinks
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
-ARRIVAL = ["received_at", *MESSAGE_KEY]
-
-
-# What earlier epochs leave behind for later ones.
-LINE_TOTALS = T.StructType().add("lines", "long").add("epoch", "long")
-ROW_TOTALS = T.StructType().add("rows", "long").add("epoch", "long")
-CITY_TOTALS = T.StructType().add("city", "string").add("total", "long").add("epoch", "long")
-TAIL = T.StructType().add("rn", "long").add("amt", "long").add("epoch", "long")
-
-
-def _start(stream: DataFrame, body, checkpoint: str, available_now: bool,
-           output_mode: str = "append"):
-    use_rocksdb_state(stream.sparkSession)
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(body)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
 
 
 def _once(rows: DataFrame) -> DataFrame:
@@ -66,7 +43,7 @@ def _once(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(MESSAGE_KEY)
 
 
-def _sales(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+def read_sales_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     """The parsed sales feed, with each accepted and each rejected message once."""
     parsed = parse_sales_csv(read_table_stream(spark, path, "sales_msgs", max_files))
     return (parsed.withColumn("_good", F.col("reason").isNull())
@@ -87,14 +64,13 @@ def run_word_count(spark: SparkSession, feed_path: str, checkpoint: str, out: st
               .groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count")))
 
     def body(df: DataFrame, epoch: int) -> None:
-        sinks.write_epoch(df, f"{out}/word_counts", epoch)
-    return _start(counts, body, checkpoint, available_now, "update")
+        sinks.append_epoch(df, f"{out}/word_counts", epoch)
+    return sinks.for_each_epoch(counts, body, checkpoint, available_now, "update")
 
 
 def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current stored count of every word."""
-    changes = sinks.read_epochs(spark, f"{out}/word_counts")
-    return sinks.latest_per_key(changes, ["word"]).select("word", "count")
+    return sinks.newest_rows(spark, f"{out}/word_counts", ["word"])
 
 
 def run_daily_sales(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
@@ -105,50 +81,36 @@ def run_daily_sales(spark: SparkSession, feed_path: str, checkpoint: str, out: s
     Two queries share the de-duplicated feed: one appends rejected messages
     to quarantine, the other keeps the per-day totals in state and writes the
     days each batch changed.  Late messages count toward their own day."""
-    parsed = _sales(spark, feed_path, max_files_per_trigger)
+    parsed = read_sales_stream(spark, feed_path, max_files_per_trigger)
     rejected = parsed.where(F.col("reason").isNotNull())
     days = (parsed.where(F.col("reason").isNull()).groupBy("day")
             .agg(F.sum("amt").alias("amt_sum"), F.count(F.lit(1)).alias("order_count")))
 
-    def write_rejects(df: DataFrame, epoch: int) -> None:
-        sinks.write_epoch(df, f"{out}/quarantine", epoch)
-
     def write_days(df: DataFrame, epoch: int) -> None:
-        sinks.write_epoch(df, f"{out}/daily_sales", epoch)
+        sinks.append_epoch(df, f"{out}/daily_sales", epoch)
 
-    q1 = _start(rejected, write_rejects, f"{checkpoint}/quarantine", available_now)
-    q2 = _start(days, write_days, f"{checkpoint}/daily", available_now, "update")
+    q1 = sinks.append_rows(rejected, f"{out}/quarantine", f"{checkpoint}/quarantine", available_now)
+    q2 = sinks.for_each_epoch(days, write_days, f"{checkpoint}/daily", available_now, "update")
     return q1, q2
 
 
 def read_daily_sales(spark: SparkSession, out: str) -> DataFrame:
-    changes = sinks.read_epochs(spark, f"{out}/daily_sales")
-    return sinks.latest_per_key(changes, ["day"]).select("day", "amt_sum", "order_count")
+    return sinks.newest_rows(spark, f"{out}/daily_sales", ["day"])
 
 
 def run_sales_orders(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True):
-    """Append one row per distinct accepted sales message to the orders
-    table; the batch id travels with the rows so a replay replaces them."""
-    parsed = _sales(spark, feed_path, max_files_per_trigger)
-
-    def body(df: DataFrame, epoch: int) -> None:
-        df.persist()
-        try:
-            sinks.write_epoch(df.where(F.col("reason").isNotNull()), f"{out}/quarantine", epoch)
-            rows = df.where(F.col("reason").isNull()).select(
-                "topic_partition", "msg_offset", F.col("day").alias("order_date"),
-                F.col("amt").alias("order_amt"), "batch_id")
-            sinks.write_epoch(rows, f"{out}/orders", epoch)
-        finally:
-            df.unpersist()
-    return _start(parsed, body, checkpoint, available_now)
+    """Append each accepted sales message to the orders table and each rejected
+    one to quarantine."""
+    parsed = read_sales_stream(spark, feed_path, max_files_per_trigger)
+    orders = parsed.where(F.col("reason").isNull()).select(*MESSAGE_KEY, F.col("day").alias("order_date"), F.col("amt").alias("order_amt"))
+    return (sinks.append_rows(parsed.where(F.col("reason").isNotNull()), f"{out}/quarantine", f"{checkpoint}/quarantine", available_now),
+            sinks.append_rows(orders, f"{out}/orders", f"{checkpoint}/orders", available_now))
 
 
 def read_sales_orders(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_epochs(spark, f"{out}/orders").select(
-        "topic_partition", "msg_offset", "order_date", "order_amt")
+    return spark.read.parquet(f"{out}/orders")
 
 
 def run_user_enrichment(spark: SparkSession, users_path: str, bridge: DataFrame,
@@ -163,14 +125,11 @@ def run_user_enrichment(spark: SparkSession, users_path: str, bridge: DataFrame,
     dept_t = spark.read.parquet(sinks.write_fresh(departments, f"{out}/dimensions", "department"))
     users = read_table_stream(spark, users_path, "app_users", max_files_per_trigger)
 
-    def body(df: DataFrame, epoch: int) -> None:
-        sinks.write_epoch(enrich_users(df, bridge_t, dept_t), f"{out}/users", epoch)
-    return _start(users, body, checkpoint, available_now)
+    return sinks.append_rows(enrich_users(users, bridge_t, dept_t), f"{out}/users", checkpoint, available_now)
 
 
 def read_enriched_users(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_epochs(spark, f"{out}/users").select(
-        "user_id", "user_name", "dept_name", "create_date")
+    return spark.read.parquet(f"{out}/users")
 
 
 def run_line_count(spark: SparkSession, folder: str, checkpoint: str, out: str,
@@ -180,26 +139,24 @@ def run_line_count(spark: SparkSession, folder: str, checkpoint: str, out: str,
     Each run picks up the files added since the last run; their lines are
     numbered in (file name, line) order after every line counted before,
     which is the global order when log files are rotated under increasing
-    names.  The running total is kept per epoch next to the lines."""
+    names.  The number of lines so far is kept next to them."""
     from salesflow.operators.ordering import numbered_rows
 
     stream = read_log_lines_stream(spark, folder, max_files_per_trigger)
 
     def body(df: DataFrame, epoch: int) -> None:
         lines = number_lines(df.withColumn("_mid", F.monotonically_increasing_id()))
-        totals_path = f"{out}/line_totals"
-        prior = sinks.read_epochs(spark, totals_path, LINE_TOTALS).where(F.col("epoch") < epoch)
-        offset = prior.agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+        offset = sinks.previous_epoch(spark, f"{out}/line_totals", epoch, "lines long").agg(F.coalesce(F.max("lines"), F.lit(0))).first()[0]
         numbered, total = numbered_rows(lines, ["file_name", "line_no"], name="_n")
         result = numbered.select("file_name", "line_no", "line",
                                  (F.col("_n") + F.lit(int(offset))).alias("num"))
-        sinks.write_epoch(result, f"{out}/lines", epoch)
-        sinks.write_epoch(spark.createDataFrame([(int(total),)], "lines long"), totals_path, epoch)
-    return _start(stream, body, checkpoint, available_now)
+        sinks.append_epoch(result, f"{out}/lines", epoch)
+        sinks.append_epoch(spark.createDataFrame([(offset + total,)], "lines long"), f"{out}/line_totals", epoch)
+    return sinks.for_each_epoch(stream, body, checkpoint, available_now)
 
 
 def read_numbered_lines(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_epochs(spark, f"{out}/lines").select("file_name", "line_no", "line", "num")
+    return sinks.newest_rows(spark, f"{out}/lines", ["file_name", "line_no"])
 
 
 def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
@@ -217,18 +174,15 @@ def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out:
     from salesflow.operators.ordering import numbered_rows
     from salesflow.operators.windows import count_window_deltas
 
-    parsed = _sales(spark, feed_path, max_files_per_trigger)
+    parsed = read_sales_stream(spark, feed_path, max_files_per_trigger)
     accepted = parsed.where(F.col("reason").isNull()).select(
         "received_at", "topic_partition", "msg_offset", "amt")
     # a window needs its last `length` rows and its delta the previous window's
     keep = length + slide - 1
 
     def body(df: DataFrame, epoch: int) -> None:
-        totals_path, tail_path = f"{out}/row_totals", f"{out}/tail"
-        prior = sinks.read_epochs(spark, totals_path, ROW_TOTALS).where(F.col("epoch") < epoch)
-        offset = prior.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-        tail = (sinks.read_epochs(spark, tail_path, TAIL).where(F.col("epoch") < epoch)
-                .select("rn", "amt").where(F.col("rn") > F.lit(offset - keep)))
+        tail = sinks.previous_epoch(spark, f"{out}/tail", epoch, "rn long, amt long")
+        offset = tail.agg(F.coalesce(F.max("rn"), F.lit(0))).first()[0]
         numbered, total = numbered_rows(df, ["received_at", "topic_partition", "msg_offset"])
         rows = numbered.select((F.col("rn") + F.lit(int(offset))).alias("rn"), "amt")
         frame = tail.unionByName(rows)
@@ -237,15 +191,14 @@ def run_count_windows(spark: SparkSession, feed_path: str, checkpoint: str, out:
         emitted = windows.where(F.col("window_id") >= F.lit(first_new))
         if int(offset) == 0:
             emitted = windows
-        sinks.write_epoch(emitted, f"{out}/windows", epoch)
-        sinks.write_epoch(frame.where(F.col("rn") > F.lit(int(offset) + total - keep)),
-                          tail_path, epoch)
-        sinks.write_epoch(spark.createDataFrame([(int(total),)], "rows long"), totals_path, epoch)
-    return _start(accepted, body, checkpoint, available_now)
+        sinks.append_epoch(emitted, f"{out}/windows", epoch)
+        sinks.append_epoch(frame.where(F.col("rn") > F.lit(int(offset) + total - keep)),
+                           f"{out}/tail", epoch)
+    return sinks.for_each_epoch(accepted, body, checkpoint, available_now)
 
 
 def read_count_windows(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_epochs(spark, f"{out}/windows").select("window_id", "win_sum", "delta")
+    return sinks.newest_rows(spark, f"{out}/windows", ["window_id"])
 
 
 def run_time_windows(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
@@ -255,61 +208,30 @@ def run_time_windows(spark: SparkSession, feed_path: str, checkpoint: str, out:
 
     Each micro-batch writes the windows it changed, so a late message still
     counts toward its own windows."""
-    accepted = _sales(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
+    accepted = read_sales_stream(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
     windows = time_windows(accepted, "received_at", "amt", duration, slide)
 
     def body(df: DataFrame, epoch: int) -> None:
-        sinks.write_epoch(df, f"{out}/time_windows", epoch)
-    return _start(windows, body, checkpoint, available_now, "update")
+        sinks.append_epoch(df, f"{out}/time_windows", epoch)
+    return sinks.for_each_epoch(windows, body, checkpoint, available_now, "update")
 
 
 def read_time_windows(spark: SparkSession, out: str) -> DataFrame:
-    changes = sinks.read_epochs(spark, f"{out}/time_windows")
-    return sinks.latest_per_key(changes, ["window_start", "window_end"]).drop("epoch")
+    return sinks.newest_rows(spark, f"{out}/time_windows", ["window_start", "window_end"])
 
 
 def run_window_changes(spark: SparkSession, feed_path: str, checkpoint: str, out: str, length: int = 4, slide: int = 3,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """What enters and expires in each sliding window of arrival time, in seconds."""
-    accepted = _sales(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
+    accepted = read_sales_stream(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
 
     def body(df: DataFrame, epoch: int) -> None:
-        sinks.write_epoch(df, f"{out}/window_changes", epoch)
-    return _start(time_window_deltas(accepted, "received_at", "amt", length, slide), body, checkpoint, available_now, "update")
+        sinks.append_epoch(df, f"{out}/window_changes", epoch)
+    return sinks.for_each_epoch(time_window_deltas(accepted, "received_at", "amt", length, slide), body, checkpoint, available_now, "update")
 
 
 def read_window_changes(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.latest_per_key(sinks.read_epochs(spark, f"{out}/window_changes"), ["window_start"]).drop("epoch")
-
-
-def run_running_totals(spark: SparkSession, feed_path: str, checkpoint: str, out: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Each accepted message with its city's running revenue after it.
-
-    Messages count in the order the stream meets them: by micro-batch, and by
-    arrival within one.  Every micro-batch goes on from the stored totals and
-    writes those of the cities it touched."""
-    accepted = _sales(spark, feed_path, max_files_per_trigger).where(F.col("reason").isNull())
-
-    def body(df: DataFrame, epoch: int) -> None:
-        changes = sinks.read_epochs(spark, f"{out}/city_totals", CITY_TOTALS, upto=epoch - 1)
-        before = sinks.latest_per_key(changes, ["city"]).select(F.col("city").alias("_city"), F.col("total").alias("_before"))
-        running = keyed_running_sum(df.select(*ARRIVAL, "city", "amt"), ["city"], ARRIVAL, "amt")
-        rows = (running.join(before, F.col("city").eqNullSafe(F.col("_city")), "left")
-                .withColumn("running_total", F.col("running_total") + F.coalesce("_before", F.lit(0)))
-                .select("topic_partition", "msg_offset", "city", "amt", "running_total", "_before").persist())
-        try:
-            sinks.write_epoch(rows.drop("_before"), f"{out}/running_totals", epoch)
-            totals = rows.groupBy("city").agg(
-                (F.sum("amt") + F.coalesce(F.first("_before"), F.lit(0))).alias("total"))
-            sinks.write_epoch(totals, f"{out}/city_totals", epoch)
-        finally:
-            rows.unpersist()
-    return _start(accepted, body, checkpoint, available_now)
-
-
-def read_running_totals(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_epochs(spark, f"{out}/running_totals").drop("epoch")
+    return sinks.newest_rows(spark, f"{out}/window_changes", ["window_start"])
 
 
 def run_order_validation(spark: SparkSession, folder: str, checkpoint: str, out: str, max_attempts: int = 3,
@@ -326,8 +248,16 @@ def run_order_validation(spark: SparkSession, folder: str, checkpoint: str, out:
             accepted = checked.where("status = 'accepted'").select("file_name", "line_no", "amount")
             dead = (checked.where("status = 'dead'").select("file_name", "line_no", "reason", "attempts")
                     .join(lines, ["file_name", "line_no"]))
-            sinks.write_epoch(accepted, f"{out}/accepted_orders", epoch)
-            sinks.write_epoch(dead, f"{out}/dead_letters", epoch)
+            sinks.append_epoch(accepted, f"{out}/accepted_orders", epoch)
+            sinks.append_epoch(dead, f"{out}/dead_letters", epoch)
         finally:
             lines.unpersist()
-    return _start(stream, body, checkpoint, available_now)
+    return sinks.for_each_epoch(stream, body, checkpoint, available_now)
+
+
+def read_accepted_orders(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.newest_rows(spark, f"{out}/accepted_orders", ["file_name", "line_no"])
+
+
+def read_dead_letters(spark: SparkSession, out: str) -> DataFrame:
+    return sinks.newest_rows(spark, f"{out}/dead_letters", ["file_name", "line_no"])

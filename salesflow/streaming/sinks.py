@@ -1,109 +1,68 @@
-"""Replay-safe sinks for micro-batches, without deleting anything.
+"""Parquet tables that streams append to.
 
-``foreachBatch`` may run an epoch again after a failure.  Every write here
-goes to a fresh folder (``.../run=<id>``) and is then recorded in an
-append-only commit log next to the table; readers take, for each epoch, the
-last run recorded for it.  A replayed epoch therefore replaces its earlier
-result for every reader, no file is ever overwritten or removed, and a
-crashed attempt leaves only an unreferenced folder behind.
+``append_rows`` hands a stream to Spark's own file sink, which writes every
+micro-batch exactly once.  It takes streams whose rows are final.
 
-* ``write_epoch`` / ``read_epochs``: a table kept as per-epoch row sets.
-* ``latest_per_key``: the newest row of each key from per-epoch changes,
-  which is an upsert without rewriting files.
-
-Paths are plain Hadoop paths, so the same code works on a local folder, HDFS
-or an object store.
+A stream that has to work on its micro-batch as a whole, or that updates earlier rows,
+appends with ``append_epoch`` to a table with a key.  After a failure Spark runs a
+micro-batch again, and the same rows are appended once more; ``newest_rows`` reads
+the newest row of each key, so repeats and updates need no rewriting or removing.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-COMMIT_LOG = "_commits"
-_COMMIT_SCHEMA = "epoch long, run string, committed_ms long"
-
-
-def _run_id() -> str:
-    return uuid.uuid4().hex
-
-
-def _log_commit(spark: SparkSession, root: str, epoch: int, run: str) -> None:
-    row = spark.createDataFrame([(int(epoch), run, int(time.time() * 1000))], _COMMIT_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMIT_LOG}")
-
 
-def _log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """A log's rows, or None if it was never written.  Any other failure to
-    read it is raised: taken for an empty log, it would drop history."""
-    try:
-        return spark.read.schema(schema).json(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+from salesflow.session import use_rocksdb_state
 
 
-def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
-    return _log(spark, f"{root.rstrip('/')}/{COMMIT_LOG}", _COMMIT_SCHEMA)
+def _run(writer, checkpoint: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
-def _commits(spark: SparkSession, root: str, upto: int | None = None) -> list[tuple[int, str]]:
-    """(epoch, run) of the last commit of every epoch up to ``upto``, oldest
-    first; the range is applied before anything reaches the driver."""
-    log = _commit_log(spark, root)
-    if log is None:
-        return []
-    if upto is not None:
-        log = log.where(F.col("epoch") <= upto)
-    rows = (log.groupBy("epoch").agg(F.max(F.struct("committed_ms", "run")).alias("_c"))
-            .select("epoch", F.col("_c.run").alias("run")).collect())
-    return sorted((r.epoch, r.run) for r in rows)
+def append_rows(rows: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Start a query that appends the rows of a stream to ``table``."""
+    use_rocksdb_state(rows.sparkSession)
+    return _run(rows.writeStream.format("parquet").option("path", table), checkpoint, available_now)
 
 
-def epoch_path(table: str, epoch: int, run: str) -> str:
-    return f"{table.rstrip('/')}/epoch={int(epoch):012d}/run={run}"
+def for_each_epoch(rows: DataFrame, body, checkpoint: str, available_now: bool = True, output_mode: str = "append"):
+    """Start a query that calls ``body(rows, epoch)`` for every micro-batch."""
+    use_rocksdb_state(rows.sparkSession)
+    return _run(rows.writeStream.outputMode(output_mode).foreachBatch(body), checkpoint, available_now)
 
 
-def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
-    """Write the rows of one epoch to a new folder and record it."""
-    run = _run_id()
-    df.write.mode("errorifexists").parquet(epoch_path(table, epoch, run))
-    _log_commit(df.sparkSession, table, epoch, run)
+def append_epoch(rows: DataFrame, table: str, epoch: int) -> None:
+    """Append the rows of one micro-batch to ``table``."""
+    rows.write.mode("append").parquet(f"{table}/epoch={epoch}")
 
 
-def read_epochs(spark: SparkSession, table: str, schema: T.StructType | None = None,
-                upto: int | None = None) -> DataFrame:
-    """Rows of every committed epoch (the last run of each), with ``epoch``."""
-    root = table.rstrip("/")
-    commits = _commits(spark, table, upto)
-    if not commits:
-        if schema is None:
-            raise FileNotFoundError(f"no committed epochs under {table}")
+def previous_epoch(spark: SparkSession, table: str, epoch: int, schema: str) -> DataFrame:
+    """What the micro-batch before ``epoch`` left in ``table``; nothing before the first."""
+    if epoch == 0:
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        data = [f for f in schema.fields if f.name not in ("epoch", "run")]
-        reader = reader.schema(T.StructType(data + [T.StructField("epoch", T.LongType()), T.StructField("run", T.StringType())]))
-    return reader.parquet(*[epoch_path(table, e, r) for e, r in commits]).drop("run")
+    return spark.read.schema(schema).parquet(f"{table}/epoch={epoch - 1}").distinct()
 
 
-def latest_per_key(changes: DataFrame, keys: list[str], order: str = "epoch") -> DataFrame:
-    """The newest change of each key from a table of per-epoch changes."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return (changes.withColumn("_rk", F.row_number().over(w))
-            .where(F.col("_rk") == 1).drop("_rk"))
+def newest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key."""
+    rows = spark.read.parquet(table)
+    others = [F.col(c) for c in rows.columns if c not in (*keys, "epoch")]
+    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc(), *others)
+    return rows.withColumn("_row", F.row_number().over(newest)).where("_row = 1").drop("_row", "epoch")
 
 
 def write_fresh(df: DataFrame, root: str, name: str) -> str:
     """Write a table to a new folder under ``root`` and return its path
     (for inputs reloaded at each start, such as dimension tables)."""
-    path = f"{root.rstrip('/')}/run={_run_id()}/{name}"
+    path = f"{root.rstrip('/')}/run={uuid.uuid4().hex}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -1,9 +1,7 @@
 """Damaged copies of messages, late files, and values at the edge of their types."""
 
-import os
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from salesflow.operators.cells import store_with_deletes
@@ -11,7 +9,7 @@ from salesflow.operators.deliveries import committed_orders
 from salesflow.operators.feed import sample_rows
 from salesflow.operators.validation import order_amount
 from salesflow.plans import sales
-from salesflow.streaming import feeds, sinks
+from salesflow.streaming import feeds
 
 NOON = datetime(2026, 11, 2, 12)
 
@@ -43,19 +41,6 @@ def test_samples_do_not_depend_on_partitions(spark):
     assert one == many and 300 < len(one) < 500
 
 
-def test_an_unreadable_commit_log_is_an_error(spark, tmp_path):
-    table = str(tmp_path / "t")
-    assert sinks.read_epochs(spark, table, feeds.TAIL).count() == 0
-    sinks.write_epoch(spark.range(3), table, 0)
-    log = os.path.join(table, sinks.COMMIT_LOG)
-    os.chmod(next(os.path.join(log, f) for f in os.listdir(log) if f.endswith(".json")), 0o600)
-    path = next(os.path.join(log, f) for f in os.listdir(log) if f.endswith(".json"))
-    with open(path, "ab") as f:
-        f.write(b" ")  # no longer matches its checksum: damaged on purpose
-    with pytest.raises(Exception):
-        sinks.read_epochs(spark, table).count()
-
-
 def test_a_file_that_arrives_days_late_counts(spark, odd_dir, tmp_path):
     feed = spark.read.parquet(f"{odd_dir}/sales_msgs.parquet")
     cut = feed.agg(F.expr("percentile_approx(received_at, 0.1)")).first()[0]
@@ -66,7 +51,7 @@ def test_a_file_that_arrives_days_late_counts(spark, odd_dir, tmp_path):
     feed.where(F.col("received_at") <= F.lit(cut)).coalesce(1).write.mode("append").parquet(folder)
     run()
     key = ["topic_partition", "msg_offset"]
-    found = sinks.read_epochs(spark, str(tmp_path / "out" / "orders"))
+    found = feeds.read_sales_orders(spark, str(tmp_path / "out"))
     want = sales.sales_orders_append(spark, odd_dir)
     assert found.count() == found.select(key).distinct().count() == want.count()
     assert found.select(key).exceptAll(want.select(key)).isEmpty()

@@ -1,30 +1,25 @@
-"""Replay-safe sinks: a replayed epoch replaces its earlier write for
-readers, and nothing already written is removed."""
+"""Tables that streams append to: repeated micro-batches change nothing."""
 
-import os
+import pytest
 
 from salesflow.streaming import sinks
 
 
-def parquet_files(root):
-    return sorted(os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if f.endswith(".parquet"))
-
-
-def test_replayed_epoch_replaces_earlier_write(spark, tmp_path):
+def test_a_repeated_micro_batch_changes_nothing(spark, tmp_path):
     table = str(tmp_path / "t")
-    sinks.write_epoch(spark.createDataFrame([(1, "a")], "k int, v string"), table, 0)
-    sinks.write_epoch(spark.createDataFrame([(2, "b")], "k int, v string"), table, 1)
-    before = parquet_files(table)
-    # epoch 1 runs again after a failure and produces a different result
-    sinks.write_epoch(spark.createDataFrame([(3, "c")], "k int, v string"), table, 1)
-    rows = sorted((r.k, r.v, r.epoch) for r in sinks.read_epochs(spark, table).collect())
-    assert rows == [(1, "a", 0), (3, "c", 1)]
-    assert set(before) <= set(parquet_files(table))
-    assert [r.k for r in sinks.read_epochs(spark, table, upto=0).collect()] == [1]
-
-
-def test_latest_per_key(spark):
-    changes = spark.createDataFrame([("w", 1, 0), ("w", 4, 2), ("x", 2, 1)],
-                                    "word string, count long, epoch long")
-    got = {r.word: r["count"] for r in sinks.latest_per_key(changes, ["word"]).collect()}
-    assert got == {"w": 4, "x": 2}
+    rows = lambda *r: spark.createDataFrame(r, "k int, v string")
+    sinks.append_epoch(rows((1, "a"), (2, "a")), table, 0)
+    for _ in range(2):
+        sinks.append_epoch(rows((2, "b"), (None, "c")), table, 1)
+    sinks.append_epoch(rows(), table, 10)
+    found = sinks.newest_rows(spark, table, ["k"])
+    assert found.columns == ["k", "v"]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a"), (2, "b"), (None, "c")]
+    assert sorted(r.v for r in sinks.previous_epoch(spark, table, 2, "k int, v string").collect()) == ["b", "c"]
+
+
+def test_missing_history_is_an_error(spark, tmp_path):
+    table = str(tmp_path / "t")
+    assert sinks.previous_epoch(spark, table, 0, "rn long").isEmpty()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        sinks.previous_epoch(spark, table, 1, "rn long").count()

@@ -9,7 +9,7 @@ import pytest
 
 from salesflow.plans import sales, users, words
 from salesflow.sources.tables import read_table
-from salesflow.streaming import feeds, sinks
+from salesflow.streaming import feeds, running_totals
 from tests.oracle import spark_rows, _key
 
 
@@ -118,12 +118,22 @@ def test_running_totals_and_time_windows_match_batch_for_any_split(spark, sf_sma
     feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
     split_feed(os.path.join(sf_small, "sales_msgs.parquet"), feed,
                ["received_at", "topic_partition", "msg_offset"], parts)
-    feeds.run_running_totals(spark, feed, str(tmp_path / "ckpt1"), out, max_files_per_trigger=1)
-    same_rows(feeds.read_running_totals(spark, out), sales.grouped_running_totals(spark, sf_small))
+    running_totals.run_running_totals(spark, feed, str(tmp_path / "ckpt1"), out, max_files_per_trigger=1)
+    same_rows(running_totals.read_running_totals(spark, out), sales.grouped_running_totals(spark, sf_small))
     feeds.run_time_windows(spark, feed, str(tmp_path / "ckpt2"), out, "4 seconds", "3 seconds", max_files_per_trigger=1)
     same_rows(feeds.read_time_windows(spark, out), sales.win_sliding_time(spark, sf_small))
 
 
+def test_running_totals_follow_arrival_when_files_come_late(spark, sf_small, tmp_path):
+    source, feed, out = (str(tmp_path / n) for n in ("source", "feed", "out"))
+    files = split_feed(os.path.join(sf_small, "sales_msgs.parquet"), source, ["received_at"], 3)
+    os.makedirs(feed)
+    for i in (2, 0, 1):  # the last file comes first, each in a run of its own
+        os.link(files[i], os.path.join(feed, os.path.basename(files[i])))
+        running_totals.run_running_totals(spark, feed, str(tmp_path / "ckpt"), out, slot_seconds=86_400)
+    same_rows(running_totals.read_running_totals(spark, out), sales.grouped_running_totals(spark, sf_small))
+
+
 def test_order_validation_stores_accepted_orders_and_dead_letters(spark, tmp_path):
     folder, out = tmp_path / "logs", str(tmp_path / "out")
     folder.mkdir()
@@ -131,9 +141,9 @@ def test_order_validation_stores_accepted_orders_and_dead_letters(spark, tmp_pat
     (folder / "a.log").write_text("o1\t20.505\t2026-11-02 10:00:00\tp\tu\no2\t100.01\t2026-11-02 10:00:00\tp\tu\no3\n")
     (folder / "b.log").write_text("o4\t5\t3026-11-02 10:00:00\tp\tu\no5\t-1\t2026-11-02 10:00:00\tp\tu\n")
     feeds.run_order_validation(spark, str(folder), str(tmp_path / "ckpt"), out, max_files_per_trigger=1)
-    accepted = sinks.read_epochs(spark, f"{out}/accepted_orders").collect()
+    accepted = feeds.read_accepted_orders(spark, out).collect()
     assert sorted((os.path.basename(r.file_name), r.line_no, str(r.amount)) for r in accepted) == [
         ("a.log", 1, "20.51"), ("b.log", 2, "-1.00")]
-    dead = sinks.read_epochs(spark, f"{out}/dead_letters").collect()
+    dead = feeds.read_dead_letters(spark, out).collect()
     assert sorted((r.line.split("\t")[0], r.reason, r.attempts) for r in dead) == [
         ("o2", "amount", 3), ("o3", "short", 3), ("o4", "date", 3)]
