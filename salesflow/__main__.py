@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from salesflow.plans import cells, dashboard, logs, orders, sales, users, words
+from salesflow.plans import cells, dashboard, delivery, logs, orders, panels, sales, users, words
 
-MODULES = [orders, dashboard, sales, words, cells, logs, users]
+MODULES = [orders, dashboard, panels, delivery, sales, words, cells, logs, users]
 
 
 def plan_names() -> dict:

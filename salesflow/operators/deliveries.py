@@ -31,13 +31,27 @@ def committed_deliveries(msgs: DataFrame) -> DataFrame:
     return dedupe_deliveries(latest_attempts(msgs))
 
 
-def accepted_orders(msgs: DataFrame) -> DataFrame:
-    """Shop orders of the feed, each message once in each delivery.
+def commit_times(msgs: DataFrame, block: int = 10_000) -> DataFrame:
+    """batch_id, committed_at: when the last row of a batch's committed attempt was read,
+    but never before a batch with a smaller id.
+
+    The running maximum is taken in blocks of ids, and over one row per block."""
+    read = (msgs.groupBy("batch_id").agg(F.max(F.struct("attempt", "received_at")).alias("_last"))
+            .select("batch_id", F.col("_last.received_at").alias("_read"), F.floor(F.col("batch_id") / block).alias("_block")))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = read.groupBy("_block").agg(F.max("_read").alias("_all")).select("_block", F.max("_all").over(earlier).alias("_before"))
+    within = F.max("_read").over(Window.partitionBy("_block").orderBy("batch_id"))
+    return (read.withColumn("_within", within).join(blocks, "_block")
+            .select("batch_id", F.greatest("_within", "_before").alias("committed_at")))
+
+
+def accepted_orders(msgs: DataFrame, *more: str) -> DataFrame:
+    """Shop orders of the feed, each message once in each delivery, with the columns ``more``.
 
     Copies are parsed before one is chosen, so a damaged copy never hides a
     good one."""
     parsed = parse_shop_orders(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
-                                           "received_at", "value"), keep_body=True)
+                                           "received_at", "value", *more), keep_body=True)
     return dedupe_deliveries(parsed.where(F.col("reason").isNull()).drop("reason")).drop("value")
 
 
@@ -58,13 +72,14 @@ def dedupe_deliveries(msgs: DataFrame) -> DataFrame:
 def pick_copy(msgs: DataFrame, keys: list[str], cols: list[str],
               order: tuple[str, ...] = ("received_at",)) -> DataFrame:
     """One row per ``keys``: the copy with a non-null ``value`` first, then
-    the smallest ``order`` columns, then the smallest value.
+    the smallest ``order`` columns, then the smallest value, then the smallest
+    other columns that aren't null.
 
     ``row_number() == 1`` over the key is planned with a per-partition group
     limit before the shuffle, so repeated copies of a hot key are trimmed on
     the map side, and only one sort is needed."""
     lead = [F.col(c).asc() for c in order if c in cols]
-    tail = [F.col(c).asc() for c in cols if c not in order and c != "value"]
+    tail = [F.col(c).asc_nulls_last() for c in cols if c not in order and c != "value"]
     if "value" in cols:
         lead = [F.col("value").isNull().asc()] + lead
         tail = [F.col("value").asc()] + tail
@@ -74,13 +89,13 @@ def pick_copy(msgs: DataFrame, keys: list[str], cols: list[str],
             .where(F.col("_copy") == 1).drop("_copy"))
 
 
-def committed_orders(msgs: DataFrame) -> DataFrame:
+def committed_orders(msgs: DataFrame, *more: str) -> DataFrame:
     """Accepted shop orders of the committed deliveries.
 
     Columns: topic_partition, msg_offset, batch_id, attempt, received_at,
-    shop_id, amt.
+    shop_id, amt and ``more``, such as produced_at.
     """
-    return accepted_orders(latest_attempts(msgs))
+    return accepted_orders(latest_attempts(msgs), *more)
 
 
 def first_touch_deltas(msgs: DataFrame) -> DataFrame:

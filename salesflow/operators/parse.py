@@ -42,7 +42,7 @@ def parse_shop_orders(msgs: DataFrame, keep_body: bool = False) -> DataFrame:
     the raw ``value`` travels along, for quarantine tables.
     """
     keep = [c for c in ("topic_partition", "msg_offset", "batch_id", "attempt",
-                        "received_at") if c in msgs.columns]
+                        "received_at", "produced_at") if c in msgs.columns]
     if keep_body:
         keep.append("value")
     # split once; the rules below read the two fields by name

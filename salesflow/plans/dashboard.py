@@ -15,7 +15,7 @@ from salesflow.functions.keys import money_text
 from salesflow.operators import curve as C
 from salesflow.operators import shops as S
 from salesflow.operators.cells import store_puts
-from salesflow.operators.deliveries import committed_orders, first_touch_deltas
+from salesflow.operators.deliveries import commit_times, committed_orders, first_touch_deltas
 from salesflow.operators.lookups import (
     asof_latest, attach_names, lagged_second, lookup_left, request_tokens,
 )
@@ -23,6 +23,7 @@ from salesflow.operators.parse import parse_shop_orders
 from salesflow.operators.ranking import sort_records
 from salesflow.operators.silence import silences
 from salesflow.operators.state import merge_batches_skip_replayed, resume_batches
+from salesflow.session import ensure_checkpoint_dir
 from salesflow.sources.tables import read_table
 
 CURVE_LAG_MS = 2000
@@ -213,8 +214,8 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
                            lag_ms: int = CURVE_LAG_MS) -> DataFrame:
     """Dashboard polls answered against what was committed when they arrived.
 
-    A batch is committed when the last message of its committed (highest)
-    attempt has been read.  The grand total after each commit time is a
+    A batch is committed when the last row of its committed (highest) attempt
+    has been read, and never before an earlier batch.  The grand total after each commit time is a
     prefix sum over the commit series (one row per commit time), and each
     poll takes the latest commit at or before its arrival through an as-of
     lookup, so the work is linear in polls plus batches.
@@ -231,12 +232,9 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     top ten at every polled batch is found once, without pairing polls with
     shops.
     """
-    from salesflow.operators.deliveries import committed_deliveries
     from salesflow.operators.ordering import prefix_sum_by_bucket
     msgs = read_table(spark, data_dir, "order_msgs")
-    rows = committed_deliveries(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
-                                            "received_at", "value"))
-    commits = rows.groupBy("batch_id").agg(F.max("received_at").alias("committed_at"))
+    commits = commit_times(msgs)
     orders = committed_orders(msgs)
     per_batch = orders.groupBy("batch_id").agg(F.sum("amt").alias("_amt"))
     per_time = (commits.join(per_batch, "batch_id", "left")
@@ -274,10 +272,23 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
                       F.when(is_ranking, F.coalesce("ranking", F.lit("[]"))).alias("ranking"))
 
 
-def _rankings_as_of(orders: DataFrame, names: DataFrame, batches: DataFrame, batch_range: tuple,
-                    n: int = 10) -> DataFrame:
-    """committed_batch, ranking: the top ``n`` shops as of each batch, as a
-    compact JSON array in rank order."""
+def ranking_as_of_poll(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ranking panel as each ranking poll found it: the top shops over all batches
+    committed by then."""
+    msgs = read_table(spark, data_dir, "order_msgs")
+    commits = commit_times(msgs).groupBy("committed_at").agg(F.max("batch_id").alias("committed_batch"))
+    polls = read_table(spark, data_dir, "poll_requests").where("function_name = 'shop_ranking'").select("request_id", "requested_at")
+    seen = asof_latest(polls, "requested_at", commits, "committed_at", ["committed_batch"]).where("committed_batch is not null")
+    ensure_checkpoint_dir(spark)
+    seen = seen.select("request_id", "committed_batch").checkpoint()
+    batch_range = tuple(msgs.agg(F.min("batch_id"), F.max("batch_id")).first())
+    top = _top_as_of(committed_orders(msgs), seen.select("committed_batch").distinct(), batch_range, n)
+    return (attach_names(seen.join(top, "committed_batch"), _names(spark, data_dir))
+            .select("request_id", "rank", "shop_id", "shop_name", "amt_sum"))
+
+
+def _top_as_of(orders: DataFrame, batches: DataFrame, batch_range: tuple, n: int) -> DataFrame:
+    """committed_batch, rank, shop_id, amt_sum: the top ``n`` shops as of each batch."""
     from salesflow.operators.ranking import top_k_as_of
     per_batch = orders.groupBy("shop_id", "batch_id").agg(F.sum("amt").alias("_d"))
     # one row per (shop, batch): the window per shop is bounded by batches
@@ -289,10 +300,17 @@ def _rankings_as_of(orders: DataFrame, names: DataFrame, batches: DataFrame, bat
                                                   F.lit(2 ** 62).cast("long")))
                  .select("shop_id", "amt_sum", F.col("batch_id").alias("_from"), "_until"))
     probes = batches.where(F.col("committed_batch").isNotNull()).withColumnRenamed("committed_batch", "_at")
-    top = top_k_as_of(intervals, "_from", "_until",
-                      [F.col("amt_sum").desc(), F.col("shop_id").asc()], probes, "_at", n,
-                      point_range=batch_range if batch_range[0] is not None else None)
+    return top_k_as_of(intervals, "_from", "_until",
+                       [F.col("amt_sum").desc(), F.col("shop_id").asc()], probes, "_at", n,
+                       point_range=batch_range if batch_range[0] is not None else None
+                       ).select(F.col("_at").alias("committed_batch"), "rank", "shop_id", "amt_sum")
+
+
+def _rankings_as_of(orders: DataFrame, names: DataFrame, batches: DataFrame, batch_range: tuple, n: int = 10) -> DataFrame:
+    """committed_batch, ranking: the top ``n`` shops as of each batch, as a
+    compact JSON array in rank order."""
+    top = _top_as_of(orders, batches, batch_range, n)
     arr = F.sort_array(F.collect_list(F.struct("rank", "shop_id", "shop_name", "amt_sum")))
     body = F.to_json(F.transform(arr, lambda x: F.struct(x["shop_id"].alias("shop_id"), x["shop_name"].alias("shop_name"),
                                                          x["amt_sum"].alias("amt_sum"))), {"ignoreNullFields": "false"})
-    return attach_names(top, names).groupBy(F.col("_at").alias("committed_batch")).agg(body.alias("ranking"))
+    return attach_names(top, names).groupBy("committed_batch").agg(body.alias("ranking"))

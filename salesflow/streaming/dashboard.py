@@ -5,11 +5,11 @@ through Spark's own file sink, which writes every micro-batch exactly once:
 
 * ``changes``: which orders count, keyed by feed batch.  The state holds the orders of
   each batch that count.  When a batch is retried, revised or completed, the stream
-  writes what that changes per shop and second, as signed sums.
+  writes what that changes per shop, second and interval of order time, as signed sums.
 * ``shop_totals``: keyed by shop, from those changes.  The state holds what each batch
   brought the shop.  Shops that change get a new row; the newest one holds.
 
-Leaderboard, grand total and curve are read from these tables.  Rejected messages go
+Leaderboard, grand total, curve and sales trend are read from these tables.  Rejected messages go
 to ``quarantine`` with their reason.  State is never dropped, so a retry counts
 however late it comes.
 """
@@ -31,9 +31,12 @@ from salesflow.operators.shops import GRAND_TOTAL_KEY
 from salesflow.session import use_rocksdb_state
 from salesflow.sources.tables import read_table_stream
 
-ORDER = "attempt int, topic_partition int, msg_offset long, at long, value string, shop_id string, amt long"
+ORDER = "attempt int, topic_partition int, msg_offset long, at long, made long, value string, shop_id string, amt long"
 ORDER_COLUMNS = [c.split()[0] for c in ORDER.split(", ")]
-CHANGE = "batch_id long, shop_id string, at_second long, amt long, orders long"
+CHANGE = "batch_id long, shop_id string, at_second long, interval_start long, amt long, orders long"
+SUMMED = ["shop_id", "at_second", "interval_start"]
+INTERVAL = 300  # seconds of order time in one point of the sales trend
+UNKNOWN = 2**63 - 1  # sorts after every known order time
 TOTAL = "key string, value long, prev_value long, batch_id long, orders long, version long"
 NO_SHOP = ""  # stands for the rejected messages of an attempt, which can replace an earlier attempt too
 
@@ -53,7 +56,7 @@ class CountedOrders(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         before = pd.DataFrame(list(self.orders.get()), columns=ORDER_COLUMNS)
-        now = pd.concat([before, *(r[ORDER_COLUMNS] for r in rows)]).sort_values(["at", "value"])
+        now = pd.concat([before, *(r[ORDER_COLUMNS] for r in rows)]).sort_values(["at", "value", "made"])
         now = now.drop_duplicates(["attempt", "topic_partition", "msg_offset"])
         counted = now.groupby("shop_id")["attempt"].transform("min") if self.first_touch else now["attempt"].max()
         now = now[now["attempt"] == counted]
@@ -62,12 +65,14 @@ class CountedOrders(StatefulProcessor):
         signed = pd.concat([before.assign(orders=-1), now.assign(orders=1)])
         signed["amt"] *= signed["orders"]
         signed["at_second"] = signed["at"] // 1_000_000
-        sums = signed[signed["shop_id"] != NO_SHOP].groupby(["shop_id", "at_second"], as_index=False)[["amt", "orders"]].sum()
+        made = signed["made"].where(signed["made"] != UNKNOWN, signed["at"])
+        signed["interval_start"] = made // (INTERVAL * 1_000_000) * INTERVAL
+        sums = signed[signed["shop_id"] != NO_SHOP].groupby(SUMMED, as_index=False)[["amt", "orders"]].sum()
         sums = sums[(sums["amt"] != 0) | (sums["orders"] != 0)]
         if before.empty:  # the batch has arrived, even if nothing of it counts
-            sums = pd.concat([sums, pd.DataFrame([[NO_SHOP, 0, 0, 0]], columns=sums.columns)])
+            sums = pd.concat([sums, pd.DataFrame([[NO_SHOP, 0, 0, 0, 0]], columns=sums.columns)])
         if len(sums):
-            yield sums.assign(batch_id=key[0])[["batch_id", "shop_id", "at_second", "amt", "orders"]]
+            yield sums.assign(batch_id=key[0])[["batch_id", *SUMMED, "amt", "orders"]]
 
     def close(self) -> None:
         pass
@@ -130,7 +135,7 @@ def run_shop_dashboard(spark: SparkSession, feed_path: str, checkpoint: str, out
     accepted = F.col("reason").isNull()
     orders = parsed.select(
         "batch_id", "attempt", *(F.when(accepted, F.col(c)).otherwise(-1).alias(c) for c in ("topic_partition", "msg_offset")),
-        F.unix_micros("received_at").alias("at"), F.when(accepted, F.col("value")).otherwise("").alias("value"),
+        F.unix_micros("received_at").alias("at"), F.coalesce(F.unix_micros("produced_at"), F.lit(UNKNOWN)).alias("made"), F.when(accepted, F.col("value")).otherwise("").alias("value"),
         F.coalesce("shop_id", F.lit(NO_SHOP)).alias("shop_id"), F.coalesce("amt", F.lit(0)).alias("amt"))
     changes = orders.groupBy("batch_id").transformWithStateInPandas(CountedOrders(first_touch), CHANGE, "append", "none")
     queries.append(_run(changes, "changes", checkpoint, out, available_now))
@@ -176,6 +181,14 @@ def read_curve(spark: SparkSession, out: str) -> DataFrame:
     return C.running_total_curve(seconds.select(F.timestamp_seconds("at_second").alias("received_at"), "amt"))
 
 
+def read_sales_trend(spark: SparkSession, out: str) -> DataFrame:
+    """interval_start, amt_sum, order_count, late_amt: revenue per five minutes of order time,
+    and the part of it that arrived after them."""
+    late = F.when(F.col("at_second") >= F.col("interval_start") + INTERVAL, F.col("amt")).otherwise(0)
+    return (_changes(spark, out).where(F.col("shop_id") != NO_SHOP).groupBy(F.timestamp_seconds("interval_start").alias("interval_start"))
+            .agg(F.sum("amt").alias("amt_sum"), F.sum("orders").alias("order_count"), F.sum(late).alias("late_amt")).where("order_count > 0"))
+
+
 def read_resumed_totals(spark: SparkSession, out: str, stored: DataFrame) -> DataFrame:
     """Totals of a dashboard that took up the work of a stopped run: key, value.
 

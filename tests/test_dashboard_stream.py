@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from salesflow.plans import dashboard
+from salesflow.plans import dashboard, panels
 from salesflow.sources.tables import ORDER_MSGS, read_table
 from salesflow.streaming import dashboard as live
 from tests.test_streaming import same_rows, split_feed
@@ -28,6 +28,7 @@ def test_dashboard_equals_the_batch_plans_after_a_restart(spark, request, tmp_pa
     same_rows(live.read_curve(spark, out), dashboard.running_total_curve(spark, data))
     same_rows(live.read_grand_total(spark, out), dashboard.state_grand_total(spark, data))
     same_rows(live.read_leaderboard(spark, out, read_table(spark, data, "shop_names")), dashboard.full_leaderboard(spark, data))
+    same_rows(live.read_sales_trend(spark, out), panels.sales_trend_panel(spark, data))
     stored = read_table(spark, data, "stored_totals").withColumnRenamed("shop_id", "key")
     same_rows(live.read_resumed_totals(spark, out, stored), dashboard.dashboard_restart(spark, data))
     rejected = spark.read.parquet(f"{out}/quarantine")

@@ -18,7 +18,9 @@ rows AS (
     SELECT m.*, row_number() OVER (PARTITION BY m.batch_id, m.attempt, m.topic_partition, m.msg_offset
                                    ORDER BY m.value IS NULL, m.received_at, m.value) AS ck
     FROM order_msgs m JOIN latest USING (batch_id, attempt)) WHERE ck = 1),
-commits AS (SELECT batch_id, max(received_at) AS committed_at FROM rows GROUP BY batch_id),
+commits AS (
+  SELECT batch_id, max(max(received_at)) OVER (ORDER BY batch_id) AS committed_at
+  FROM order_msgs JOIN latest USING (batch_id, attempt) GROUP BY batch_id),
 amts AS (
   SELECT batch_id, TRY_CAST(string_split(value, chr(9))[2] AS BIGINT) AS amt FROM rows
   WHERE value IS NOT NULL AND len(string_split(value, chr(9))) >= 2
