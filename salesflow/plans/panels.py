@@ -57,7 +57,7 @@ def feed_latency_report(spark: SparkSession, data_dir: str, lag_us: int = 2_000_
                       (F.unix_micros("received_at") - F.unix_micros("produced_at")).alias("delay"))
               .groupBy(*group, "delay").agg(F.count(F.lit(1)).alias("n")))
     upto = keyed_running_sum(delays, group, [*group, "delay"], "n", "upto")
-    totals = delays.groupBy(*group).agg(F.sum("n").alias("order_count"), F.sum(F.when(F.col("delay") > lag_us, F.col("n")).otherwise(0)).alias("late_count"))
+    totals = upto.groupBy(*group).agg(F.max("upto").alias("order_count"), F.sum(F.when(F.col("delay") > lag_us, F.col("n")).otherwise(0)).alias("late_count"))
     reached = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("order_count") * percent, F.col("delay"))).alias(f"p{percent}_us")
     return (upto.join(totals, group).groupBy(*group, "order_count", "late_count").agg(reached(50), reached(95), reached(99))
             .select(*group, "order_count", "p50_us", "p95_us", "p99_us", "late_count"))
