@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from salesflow.operators.cell_replay import apply_write, write_columns
-from salesflow.operators.cells import CELL
+from salesflow.operators.cells import CELL, Versions
 from salesflow.session import use_rocksdb_state
 from salesflow.sources.tables import read_table_stream
 
@@ -38,20 +38,20 @@ class StoredCell(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = sorted({w[:2]: w for r in rows for w in r[WRITE_COLUMNS].itertuples(index=False, name=None)}.values())
         versions, *last, change = self.cell.get() if self.cell.exists() else ("{}", -2**63, 0, 0)
-        versions = {int(k): v for k, v in json.loads(versions).items()}
+        versions = Versions({int(k): v for k, v in json.loads(versions).items()})
         late = new[0][:2] <= tuple(last)
         if late:
             known = {tuple(w)[:2]: tuple(w) for w in self.log.get()}
             added = [w for w in new if w[:2] not in known]
             if not added:
                 return
-            new, versions = sorted([*known.values(), *added], key=lambda w: w[:2]), {}
+            new, versions = sorted([*known.values(), *added], key=lambda w: w[:2]), Versions()
             self.log.put(new)
         else:
             self.log.appendList(new)
         rejected = [mutation for _, mutation, *write in new if not apply_write(versions, *write)]
         self.cell.update((json.dumps(versions), new[-1][0], new[-1][1], change + 1))
-        newest = max(versions, default=None)
+        newest = versions.newest()
         yield pd.DataFrame({**{c: [k] for c, k in zip(CELL, key)}, "version": pd.array([newest], "Int64"), "value": [versions.get(newest)],
                             "present": [bool(versions)], "change": [change + 1], "replayed": [late], "rejected": [rejected]})
 
