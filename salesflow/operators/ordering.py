@@ -103,10 +103,10 @@ def keyed_running_sum(df: DataFrame, keys: list[str], order_cols: list, value: s
     totals = chunks.groupBy("_key", "_chunk").agg(F.sum(value).alias("_chunk_sum"))
     before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = totals.select("_key", "_chunk",
-                            F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_carry"))
+    carried = totals.select("_key", "_chunk", F.sum("_chunk_sum").over(before).alias("_carry"))
+    # either part is null where it has no value to add, as in a chunk that begins with nulls
     return (within.join(carried, ["_key", "_chunk"], "inner")
-            .withColumn(name, F.col("_carry") + F.col("_within"))
+            .withColumn(name, F.coalesce(F.col("_carry") + F.col("_within"), "_carry", "_within"))
             .drop("_carry", "_within", "_chunk", "_local", "_key"))
 
 

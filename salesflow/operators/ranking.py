@@ -85,23 +85,15 @@ def top_k_as_of(intervals: DataFrame, start: str, end: str, order: list,
     s = (F.greatest(F.col(start), F.lit(low)) - F.lit(base)).cast("long")
     e = (F.least(F.col(end), F.lit(high)) - F.lit(base)).cast("long")
 
-    def inside(level, node):
-        size = F.lit(1 << level)
-        return (node * size >= s) & ((node + 1) * size <= e)
-
-    blocks = []
-    for level in range(levels):
-        size = 1 << level
-        first = F.ceil(s / F.lit(size)).cast("long")
-        last = (F.floor(e / F.lit(size)) - 1).cast("long")
-        for node, extra in ((first, F.lit(True)), (last, last != first)):
-            parent_inside = inside(level + 1, F.floor(node / 2).cast("long"))
-            keep = inside(level, node) & ~parent_inside & extra
-            blocks.append(F.when(keep, F.struct(F.lit(level).alias("level"), node.alias("node"))))
-    placed = (intervals.withColumn("_blocks", F.filter(F.array(*blocks), lambda b: b.isNotNull()))
-              .select("*", F.explode("_blocks").alias("_b")).drop("_blocks")
-              .select("*", F.col("_b.level").alias("_level"), F.col("_b.node").alias("_node"))
-              .drop("_b"))
+    # At each level the first and the last aligned block can belong to the tiling: the first if
+    # its number is odd, the last if it is even, as their parents then reach beyond the interval.
+    # Levels are rows, as an expression with all of them is too long to be compiled.
+    node = F.when(F.col("_side") == 0, F.expr("-shiftright(-_s, _level)")).otherwise(F.expr("shiftright(_e, _level) - 1"))
+    placed = (intervals.withColumns({"_s": s, "_e": e}).where("_s < _e")
+              .select("*", F.explode(F.expr("sequence(0, 2 * length(bin(_e - _s)) - 1)")).alias("_i"))
+              .withColumns({"_level": F.expr("shiftright(_i, 1)"), "_side": F.expr("_i & 1")}).withColumn("_node", node)
+              .where("(_node & 1) != _side and shiftleft(_node, _level) >= _s and shiftleft(_node + 1, _level) <= _e")
+              .drop("_s", "_e", "_i", "_side"))
     per_block = top_k_per_group(placed, ["_level", "_node"], order_cols, k, "_block_rank")
 
     p = (F.col(point) - F.lit(base)).cast("long")

@@ -235,7 +235,9 @@ def dashboard_poll_service(spark: SparkSession, data_dir: str,
     from salesflow.operators.ordering import prefix_sum_by_bucket
     msgs = read_table(spark, data_dir, "order_msgs")
     commits = commit_times(msgs)
-    orders = committed_orders(msgs)
+    ensure_checkpoint_dir(spark)
+    # totals, curve points and rankings all read the orders: parse and choose copies once
+    orders = committed_orders(msgs).select("batch_id", "shop_id", "received_at", "amt").checkpoint()
     per_batch = orders.groupBy("batch_id").agg(F.sum("amt").alias("_amt"))
     per_time = (commits.join(per_batch, "batch_id", "left")
                 .groupBy("committed_at")

@@ -5,8 +5,11 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesflow.operators import curve
+from salesflow.operators.ordering import keyed_running_sum
+from salesflow.operators.ranking import top_k_as_of
 from salesflow.plans import dashboard
 from tests.conftest import data_root
 from tests.oracle import duck
@@ -122,3 +125,23 @@ def test_ranking_polls_see_the_top_ten_as_committed(spark):
         want = [{"shop_id": s, "shop_name": name, "amt_sum": a}
                 for s, name, a in con.execute(TOP_TEN, [r.committed_batch]).fetchall()]
         assert json.loads(r.ranking) == want, r.request_id
+
+
+def test_running_sum_holds_over_nulls_in_later_chunks(spark):
+    rows = [("a", 0, None), ("a", 1, 5), *(("a", i, None) for i in range(2, 40)), ("a", 40, 2)]
+    df = spark.createDataFrame(rows, "k string, at long, v long")
+    got = keyed_running_sum(df, ["k"], ["at"], "v", "total", num_chunks=8).orderBy("at").collect()
+    assert [r.total for r in got] == [None, *[5] * 39, 7]
+
+
+def test_top_k_as_of_over_a_wide_range(spark):
+    rnd, wide = random.Random(8), 2**20
+    held = [(i, rnd.randrange(99), *sorted(rnd.randrange(-9, wide + 9) for _ in "se")) for i in range(300)]
+    held += [(300, 50, 0, wide), (301, 99, 7, 7), (302, 99, 8, 9), (303, 60, wide - 1, 2**62)]
+    points = [0, 7, 8, 9, wide - 1, *(rnd.randrange(wide) for _ in range(40))]
+    top = top_k_as_of(spark.createDataFrame(held, "id long, amt long, s long, e long"), "s", "e", [F.desc("amt"), F.asc("id")],
+                      spark.createDataFrame([(p,) for p in sorted(set(points))], "p long"), "p", 3, point_range=(0, wide - 1))
+    got = {(r.p, r["rank"]): r.id for r in top.collect()}
+    assert got == {(p, n): i for p in points for n, (_, i) in enumerate(sorted((-a, i) for i, a, s, e in held if s <= p < e)[:3], 1)}
+    # generated code for longer expressions isn't compiled, and runs many times slower
+    assert len(top._jdf.queryExecution().optimizedPlan().toString()) < 20_000
