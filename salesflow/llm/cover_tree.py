op11_hard_negatives: queries descend a cover tree together

Symptom: Mining hard negatives spent nine tenths of its CPU in Python, 1916 of 2157 CPU seconds per GB of vectors.
Evidence: Each query searched its tree alone and copied most rows before it scored them; trees had fallen into about 1400 nodes for 7400 rows, most of them single rows.
Fix: 64 queries descend a tree together and share one matrix product per node, without copies; a node stays whole where its parts would be tiny.
Effect: at 0.6 GB of input CPU 294 -> 228 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9368 -> 4143 s, shuffle 2.79 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 302 -> 130 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 0.6 GB of input CPU 186 -> 235 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF = 64  # rows up to which a node is not split
+LEAF = 256  # rows up to which a node is not split
+PART = 32  # least mean size of a node's parts; a node that would fall into smaller ones is scanned whole
 SHRINK = 0.8  # covering angle of a level, as a share of the level above
 SLACK = 1e-7  # of the largest possible inner product, for rounding
 
@@ -49,62 +50,79 @@ def build(vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> CoverTree
         start, end, angle = node[:3]
         if end - start <= LEAF or angle < 1e-6:
             continue
-        rows = order[start:end].copy()
-        node[3] = len(nodes)
-        while len(rows):
+        rows, parts = order[start:end], []
+        while len(rows) and len(parts) * PART <= end - start:
             away = _angles(unit[rows], unit[rows[0]])
             near = away <= angle * SHRINK
-            size = int(near.sum())
-            order[start:start + size] = rows[near]
-            nodes.append([start, start + size, float(away[near].max()), 0, 0])
-            start, rows = start + size, rows[~near]
-        node[4] = len(nodes) - node[3]
+            parts.append((rows[near], float(away[near].max())))
+            rows = rows[~near]
+        if len(parts) * PART > end - start:
+            continue
+        node[3:] = len(nodes), len(parts)
+        order[start:end] = np.concatenate([part for part, _ in parts])
+        for part, reach in parts:
+            nodes.append([start, start + len(part), reach, 0, 0])
+            start += len(part)
     start, end, angle, child, children = (np.array(c) for c in zip(*nodes))
     labels = labels[order]
     changes = np.concatenate([[0], np.cumsum(labels[1:] != labels[:-1])])
     return CoverTree(vectors[order], ids[order], labels, norm, start, end, angle, child, children, changes[start] == changes[end - 1])
 
 
-def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """All numbers of the runs of ``size`` from ``start``."""
-    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+def _placed(group: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorts by ``group``, then by ``order``; the place of each sorted row in its group."""
+    rows = np.lexsort((*order[::-1], group))
+    return rows, np.arange(len(rows)) - np.searchsorted(group[rows], group[rows])
 
 
-def best_in_window(tree: CoverTree, query: np.ndarray, count: int, label: int, same_label: bool, besides: int,
-                   least: float = -np.inf, most: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
-    """Inner products and ids of the ``count`` best rows from ``least`` to ``most``,
-    higher ones first, ties by id.  Rows have ``label``, or with ``same_label`` false
-    another one, and not the id ``besides``.
+def best_in_window(tree: CoverTree, queries: np.ndarray, count: int, label: np.ndarray, same_label: bool, besides: np.ndarray,
+                   least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of ``queries``, the ``count`` best rows from ``least`` to ``most``, higher
+    ones first, ties by id: number of the query, id and inner product.  Rows have the
+    query's ``label``, or with ``same_label`` false another one, and not its id ``besides``.
 
-    Descends best first, in growing steps: the nodes with the highest bounds are opened
-    until no other can hold a better row.  Nodes outside the window are skipped.
+    Each query descends best first, in growing steps: its nodes with the highest bounds
+    are opened until no other can hold a better row.  Nodes outside the window are
+    skipped.  Queries that open a node in the same step share one matrix product.
     """
-    scale = tree.norm * float(np.sqrt(query @ query))
-    nodes, bounds = np.zeros(1, int), np.full(1, np.inf)
-    scores, ids = np.empty(0), np.empty(0, "i8")
+    scale = tree.norm * np.sqrt(np.square(queries).sum(axis=1))
+    asked, nodes, bounds = np.arange(len(queries)), np.zeros(len(queries), int), np.full(len(queries), np.inf)
+    best = np.empty(0, int), np.empty(0, "i8"), np.empty(0)
+    least = least.copy()  # rises to the last of the best
     step = 8
-    while len(nodes):
-        first = np.argsort(-bounds, kind="stable")
-        now, nodes, bounds = nodes[first[:step]], nodes[first[step:]], bounds[first[step:]]
+    while len(asked):
+        first, place = _placed(asked, -bounds)
+        now, later = first[place < step], first[place >= step]
+        now = now[np.argsort(nodes[now], kind="stable")]
+        found, opened = [best], [(asked[later], nodes[later], bounds[later])]
         step *= 2
-        leaf = tree.children[now] == 0
-        rows = _runs(tree.start[now[leaf]], (tree.end - tree.start)[now[leaf]])
-        if len(rows):
-            rows = rows[((tree.labels[rows] == label) == same_label) & (tree.ids[rows] != besides)]
-            found = tree.vectors[rows] @ query
-            fits = (found >= least) & (found <= most)
-            scores, ids = np.concatenate([scores, found[fits]]), np.concatenate([ids, tree.ids[rows[fits]]])
-            best = np.lexsort((ids, -scores))[:count]
-            scores, ids = scores[best], ids[best]
-        if not leaf.all():
-            below = _runs(tree.child[now[~leaf]], tree.children[now[~leaf]])
-            cosine = tree.vectors[tree.start[below]] @ query / (scale or 1)
-            angle, reach = np.arccos(np.clip(cosine, -1, 1)), tree.angle[below]
-            upper = scale * (np.cos(np.maximum(angle - reach, 0)) + SLACK)
-            lower = scale * (np.cos(np.minimum(angle + reach, np.pi)) - SLACK)
-            useful = (upper >= least) & (lower <= most)
-            useful &= ~tree.pure[below] | ((tree.labels[tree.start[below]] == label) == same_label)
-            nodes, bounds = np.concatenate([nodes, below[useful]]), np.concatenate([bounds, upper[useful]])
-        if len(scores) == count:
-            nodes, bounds = nodes[bounds >= scores[-1]], bounds[bounds >= scores[-1]]
-    return scores, ids
+        for together in np.split(now, np.flatnonzero(np.diff(nodes[now])) + 1):
+            node, who = nodes[together[0]], asked[together]
+            if tree.children[node] == 0:
+                rows = slice(tree.start[node], tree.end[node])
+                scores = queries[who] @ tree.vectors[rows].T
+                fits = (scores >= least[who, None]) & (scores <= most[who, None])
+                fits &= ((tree.labels[rows] == label[who, None]) == same_label) & (tree.ids[rows] != besides[who, None])
+                if np.count_nonzero(fits) > count * len(who):
+                    fits &= scores >= np.partition(np.where(fits, scores, -np.inf), -count, axis=1)[:, -count, None]
+                query, row = np.nonzero(fits)
+                found.append((who[query], tree.ids[rows][row], scores[fits]))
+            else:
+                below = np.arange(tree.child[node], tree.child[node] + tree.children[node])
+                size, reach = scale[who, None], tree.angle[below]
+                angle = np.arccos(np.clip(queries[who] @ tree.vectors[tree.start[below]].T / np.where(size, size, 1), -1, 1))
+                upper = size * (np.cos(np.maximum(angle - reach, 0)) + SLACK)
+                lower = size * (np.cos(np.minimum(angle + reach, np.pi)) - SLACK)
+                useful = (upper >= least[who, None]) & (lower <= most[who, None])
+                useful &= ~tree.pure[below] | ((tree.labels[tree.start[below]] == label[who, None]) == same_label)
+                query, child = np.nonzero(useful)
+                opened.append((who[query], below[child], upper[useful]))
+        query, ids, scores = (np.concatenate(c) for c in zip(*found))
+        first, place = _placed(query, -scores, ids)
+        first, last = first[place < count], first[place == count - 1]
+        best = query[first], ids[first], scores[first]
+        least[query[last]] = scores[last]
+        asked, nodes, bounds = (np.concatenate(c) for c in zip(*opened))
+        open_still = bounds >= least[asked]
+        asked, nodes, bounds = asked[open_still], nodes[open_still], bounds[open_still]
+    return best

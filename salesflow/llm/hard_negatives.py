@@ -12,6 +12,7 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from salesflow.llm.storage import stored
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096  # queries that meet a shard in one task
+TOGETHER = 64  # queries that descend a tree together
 
 
 def usable_vectors(rows: DataFrame, vector_id: Column, vector: Column, label: Column, scale: int = 256) -> DataFrame:
@@ -37,7 +39,7 @@ def usable_vectors(rows: DataFrame, vector_id: Column, vector: Column, label: Co
 
 def _matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
     """Rows of equal width; missing components at the end are 0."""
-    sizes = np.array([len(v) for v in vectors])
+    sizes = pc.list_value_length(vectors).to_numpy()
     out = np.zeros((len(sizes), max(width, sizes.max(initial=0))))
     out[np.arange(out.shape[1]) < sizes[:, None]] = np.concatenate([c.flatten().to_numpy() for c in vectors.chunks] or [np.empty(0)])
     return out
@@ -60,10 +62,13 @@ def _search(trees: DataFrame, shards: int, queries: DataFrame, count: int, same_
         if asked.num_rows and planted.num_rows:
             tree = pickle.loads(planted["tree"][0].as_py())
             width = tree.vectors.shape[1]
-            limits = (asked[c].to_numpy() for c in ("vec_id", "label", "least", "most"))
-            for query, vector, vec_id, label, least, most in zip(asked["query"].to_numpy(), _matrix(asked["vector"], width), *limits):
-                scores, ids = cover_tree.best_in_window(tree, vector[:width], count, label, same_label, vec_id, least, most)
-                found.append((np.full(len(ids), query), ids, scores))
+            vectors = _matrix(asked["vector"], width)[:, :width]
+            query, vec_id, label, least, most = (asked[c].to_numpy() for c in ("query", "vec_id", "label", "least", "most"))
+            for start in range(0, len(query), TOGETHER):
+                some = slice(start, start + TOGETHER)
+                which, ids, scores = cover_tree.best_in_window(
+                    tree, vectors[some], count, label[some], same_label, vec_id[some], least[some], most[some])
+                found.append((query[some][which], ids, scores))
         columns = [np.concatenate([np.empty(0), *c]).astype("i8") for c in zip(*found)] or [np.empty(0, "i8")] * 3
         return pa.table(dict(zip(("query", "found_id", "score"), columns)))
 

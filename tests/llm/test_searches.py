@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.llm import cuckoo, hard_negatives, line_index, ranked_search
+from salesflow.llm import cover_tree, cuckoo, hard_negatives, line_index, ranked_search
 from tests.llm.conftest import prose
 
 
@@ -68,6 +68,29 @@ def test_hard_negatives_of_an_empty_table(spark):
     assert hard_negatives.mine_hard_negatives(usable, F.col("vec_id") % 100 == 0).count() == 0
 
 
+@pytest.mark.parametrize("spread", [True, False])
+def test_queries_that_descend_a_tree_together_find_what_each_would_alone(spread):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(12, 48))
+    vectors = np.floor(100 * (rng.normal(size=(3000, 48)) if spread else centres[np.arange(3000) % 12] + 0.1 * rng.normal(size=(3000, 48))))
+    vectors[:40] = vectors[0]  # equal scores
+    vectors[40] = 0
+    ids, labels = rng.permutation(3000), np.arange(3000) % 12 // 3
+    tree = cover_tree.build(vectors, ids, labels)
+    split = tree.children > 0  # only where that leaves parts worth opening
+    assert split[0] and ((tree.end - tree.start)[split] >= cover_tree.PART * tree.children[split]).all()
+    asked = np.arange(0, 3000, 40)
+    least, most = np.where(asked % 3, -np.inf, 1000.0), np.where(asked % 7, np.inf, 30_000.0)
+    for same in (True, False):
+        query, found, score = cover_tree.best_in_window(tree, vectors[asked], 6, labels[asked], same, ids[asked], least, most)
+        want = []
+        for k, i in enumerate(asked):
+            rows = [(-s, n) for s, n, label in zip(vectors @ vectors[i], ids, labels)
+                    if (label == labels[i]) == same and n != ids[i] and least[k] <= s <= most[k]]
+            want += [(k, n, -s) for s, n in sorted(rows)[:6]]
+        assert list(zip(query, found, score)) == want
+
+
 # --- ranked search
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
