feed_latency_report: only delays near a percentile are put in order

Symptom: The report on a 0.06 GB order feed wrote 213 MB of shuffle data and read 267 MB.
Evidence: Delays in microseconds hardly repeat, so nearly every order was shuffled four more times after its copies had been resolved: to count equal delays, to sort them, for running counts and to join the totals.
Fix: Delays are first counted in bands two percent wide; only those in the bands that hold a percentile are put in order. The list of these bands is broadcast only if it has at most 100,000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 690 -> 445 s, shuffle 2.37 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 571 -> 303 MB; at 6 GB of input CPU 3100 -> 1872 s, shuffle 14.98 -> 10.38 GB, spill 1.40 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1177 -> 303 MB; with hot keys, at 1 GB of input CPU 629 -> 436 s, shuffle 1.97 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 538 -> 303 MB.

@@ -9,9 +9,11 @@ from salesflow.functions.text import SIGNED_DIGITS, split_keep_empty, strict_big
 from salesflow.operators.deliveries import committed_orders, latest_attempts, pick_copy
 from salesflow.operators.ordering import keyed_running_sum
 from salesflow.operators.ranking import top_k
+from salesflow.session import ensure_checkpoint_dir
 from salesflow.sources.tables import read_table
 
 PROVINCES = 100  # 'P' and two digits
+BROADCAST_BANDS = 100_000  # of 56 bytes
 MESSAGE = ["batch_id", "topic_partition", "msg_offset"]
 
 
@@ -49,17 +51,30 @@ def feed_latency_report(spark: SparkSession, data_dir: str, lag_us: int = 2_000_
     """How long orders take from the producer to the dashboard, per topic partition and
     hour, and how many take longer than the lag with which the dashboard reads its curve.
 
-    Percentiles are exact: equal delays are counted first, and their running counts are
-    split over tasks, so an hour with much of the feed is no single task's work."""
+    Percentiles are exact.  Delays are first counted in bands two percent wide; only those
+    in the bands that hold a percentile are put in order.  Their running counts are split
+    over tasks, so an hour with much of the feed is no single task's work."""
     group = ["topic_partition", "hour"]
+    delay = F.unix_micros("received_at") - F.unix_micros("produced_at")
+    ensure_checkpoint_dir(spark)
     delays = (_timed_orders(spark, data_dir).where(F.col("produced_at").isNotNull())
-              .select("topic_partition", F.date_trunc("hour", "received_at").alias("hour"),
-                      (F.unix_micros("received_at") - F.unix_micros("produced_at")).alias("delay"))
-              .groupBy(*group, "delay").agg(F.count(F.lit(1)).alias("n")))
-    upto = keyed_running_sum(delays, group, [*group, "delay"], "n", "upto")
-    totals = upto.groupBy(*group).agg(F.max("upto").alias("order_count"), F.sum(F.when(F.col("delay") > lag_us, F.col("n")).otherwise(0)).alias("late_count"))
-    reached = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("order_count") * percent, F.col("delay"))).alias(f"p{percent}_us")
-    return (upto.join(totals, group).groupBy(*group, "order_count", "late_count").agg(reached(50), reached(95), reached(99))
+              .select("topic_partition", F.date_trunc("hour", "received_at").alias("hour"), delay.alias("delay")).checkpoint())
+    band = (F.signum("delay") * F.floor(F.log1p(F.abs("delay")) * 50)).cast("int")  # grows with the delay
+    bands = delays.groupBy(*group, band.alias("band")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("delay") > lag_us).alias("late"))
+    whole = Window.partitionBy(*group)
+    bands = bands.select("*", F.sum("n").over(whole.orderBy("band")).alias("upto"), F.sum("n").over(whole).alias("order_count"),
+                         F.sum("late").over(whole).alias("late_count"))
+    reaches = lambda percent: F.col("upto") * 100 >= F.col("order_count") * percent
+    holds = lambda percent: reaches(percent) & ((F.col("upto") - F.col("n")) * 100 < F.col("order_count") * percent)
+    wanted = bands.where(holds(50) | holds(95) | holds(99)).select(
+        *group, "band", "order_count", "late_count", (F.col("upto") - F.col("n")).alias("before")).checkpoint()
+    if wanted.count() <= BROADCAST_BANDS:  # most delays are then dropped where they are read
+        wanted = F.broadcast(wanted)
+    near = delays.withColumn("band", band).join(wanted, [*group, "band"])
+    counts = near.groupBy(*group, "band", "order_count", "late_count", "before", "delay").agg(F.count(F.lit(1)).alias("n"))
+    ranked = keyed_running_sum(counts, [*group, "band"], [*group, "delay"], "n", "upto").withColumn("upto", F.col("before") + F.col("upto"))
+    percentile = lambda percent: F.min(F.when(reaches(percent), F.col("delay"))).alias(f"p{percent}_us")
+    return (ranked.groupBy(*group, "order_count", "late_count").agg(percentile(50), percentile(95), percentile(99))
             .select(*group, "order_count", "p50_us", "p95_us", "p99_us", "late_count"))
 
 
