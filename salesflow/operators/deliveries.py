@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.operators.parse import parse_shop_orders
+from salesflow.operators.parse import is_shop_order, parse_shop_orders
 
 
 def latest_attempts(msgs: DataFrame) -> DataFrame:
@@ -48,11 +48,10 @@ def commit_times(msgs: DataFrame, block: int = 10_000) -> DataFrame:
 def accepted_orders(msgs: DataFrame, *more: str) -> DataFrame:
     """Shop orders of the feed, each message once in each delivery, with the columns ``more``.
 
-    Copies are parsed before one is chosen, so a damaged copy never hides a
-    good one."""
-    parsed = parse_shop_orders(msgs.select("topic_partition", "msg_offset", "batch_id", "attempt",
-                                           "received_at", "value", *more), keep_body=True)
-    return dedupe_deliveries(parsed.where(F.col("reason").isNull()).drop("reason")).drop("value")
+    Only good copies are chosen from, so a damaged copy never hides a good one.
+    Copies are shuffled with their raw body alone, which is parsed once one is chosen."""
+    good = msgs.select("topic_partition", "msg_offset", "batch_id", "attempt", "received_at", "value", *more).where(is_shop_order(F.col("value")))
+    return parse_shop_orders(dedupe_deliveries(good)).drop("reason")
 
 
 def dedupe_deliveries(msgs: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Damaged copies of messages, late files, and values at the edge of their types."""
 
+import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from salesflow.operators.cells import store_with_deletes
+from salesflow.operators import deliveries
 from salesflow.operators.deliveries import committed_orders
 from salesflow.operators.feed import sample_rows
 from salesflow.operators.validation import order_amount
@@ -20,6 +23,28 @@ def test_a_damaged_copy_does_not_hide_a_good_order(spark):
     assert [(r.shop_id, r.amt) for r in committed_orders(msgs).collect()] == [("1007", 5)]
 
 
+def test_a_shop_keeps_the_first_attempt_that_touched_it(spark):
+    rng = random.Random(6)
+    # bodies invented for this test; equal amounts are written in several ways
+    bodies = ["7\t5", "7\t+5", "7\t05\tx", "07\t5", "8\t-3", "8\t40", "9\t1", "9", "x\t1", "9\t1.5", "", None]
+    rows = [(rng.randrange(2), rng.randrange(9), rng.randrange(30), rng.choice([1, 1, 2, 5, None]), NOON + timedelta(seconds=rng.randrange(2)), rng.choice(bodies))
+            for _ in range(3000)]
+    msgs = spark.createDataFrame(rows, "topic_partition int, msg_offset long, batch_id long, attempt int, received_at timestamp, value string")
+
+    copies, sums = defaultdict(list), defaultdict(lambda: defaultdict(int))
+    for partition, offset, batch, attempt, at, body in rows:
+        if body in bodies[:7]:
+            copies[partition, offset, batch, attempt].append((at, body))
+    for (_, _, batch, attempt), found in copies.items():
+        shop, amount = min(found)[1].split("\t")[:2]
+        sums[shop, batch][attempt or 0] += int(amount)  # one without a number comes first
+
+    deltas = deliveries.first_touch_deltas(msgs)
+    plan = deltas._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "shop_id" not in plan[-1]  # copies are shuffled before their bodies are parsed
+    assert {(r.shop_id, r.batch_id): r.delta for r in deltas.collect()} == {k: v[min(v)] for k, v in sums.items()}
+
+
 def test_large_versions_come_back_unchanged(spark):
     version = 2**53 + 1
     rows = [(1, "put", version, "a"), (2, "put", 5, "b"), (3, "delete", 5, None), (4, "put", 9, "c"), (5, "delete", None, None)]
