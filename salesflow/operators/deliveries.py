@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.parse import is_shop_order, parse_shop_orders
 
+FEW_ATTEMPTS = 4  # that get a column each
+
 
 def latest_attempts(msgs: DataFrame) -> DataFrame:
     """Rows of the committed (highest) attempt of each batch.
@@ -104,9 +106,17 @@ def first_touch_deltas(msgs: DataFrame) -> DataFrame:
     stamped with a batch ignores any later delivery of that batch.  So each
     shop keeps, for each batch, the delta of the lowest attempt that touched
     it; within a delivery each message counts once.
+
+    While the feed has few different attempt numbers, each is summed in a column
+    of its own, so that orders are shuffled by shop and batch only once.
     """
-    per_delivery = (accepted_orders(msgs).groupBy("shop_id", "batch_id", "attempt")
-                    .agg(F.sum("amt").alias("delta")))
+    orders = accepted_orders(msgs)
+    attempts = [r[0] for r in msgs.select("attempt").distinct().limit(FEW_ATTEMPTS + 1).collect()]
+    if attempts and len(attempts) <= FEW_ATTEMPTS:
+        attempts.sort(key=lambda a: (a is not None, a))
+        deltas = [F.sum(F.when(F.col("attempt").eqNullSafe(a), F.col("amt"))) for a in attempts]
+        return orders.groupBy("shop_id", "batch_id").agg(F.coalesce(*deltas).alias("delta"))
+    per_delivery = orders.groupBy("shop_id", "batch_id", "attempt").agg(F.sum("amt").alias("delta"))
     first = F.min(F.struct("attempt", "delta"))
     return (per_delivery.groupBy("shop_id", "batch_id").agg(first.alias("_f"))
             .select("shop_id", "batch_id", F.col("_f.delta").alias("delta")))

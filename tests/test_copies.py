@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesflow.operators.cells import store_with_deletes
@@ -23,7 +24,8 @@ def test_a_damaged_copy_does_not_hide_a_good_order(spark):
     assert [(r.shop_id, r.amt) for r in committed_orders(msgs).collect()] == [("1007", 5)]
 
 
-def test_a_shop_keeps_the_first_attempt_that_touched_it(spark):
+@pytest.mark.parametrize("few_attempts, shuffles", [(4, 2), (2, 3)])
+def test_a_shop_keeps_the_first_attempt_that_touched_it(spark, monkeypatch, few_attempts, shuffles):
     rng = random.Random(6)
     # bodies invented for this test; equal amounts are written in several ways
     bodies = ["7\t5", "7\t+5", "7\t05\tx", "07\t5", "8\t-3", "8\t40", "9\t1", "9", "x\t1", "9\t1.5", "", None]
@@ -39,8 +41,10 @@ def test_a_shop_keeps_the_first_attempt_that_touched_it(spark):
         shop, amount = min(found)[1].split("\t")[:2]
         sums[shop, batch][attempt or 0] += int(amount)  # one without a number comes first
 
+    monkeypatch.setattr(deliveries, "FEW_ATTEMPTS", few_attempts)
     deltas = deliveries.first_touch_deltas(msgs)
     plan = deltas._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert len(plan) == shuffles + 1
     assert "shop_id" not in plan[-1]  # copies are shuffled before their bodies are parsed
     assert {(r.shop_id, r.batch_id): r.delta for r in deltas.collect()} == {k: v[min(v)] for k, v in sums.items()}
 
